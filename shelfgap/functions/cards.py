@@ -103,7 +103,7 @@ def _cards_udf(markup: Markup):
 
 def _as_udf(cards):
     ship_code_with_tasks()
-    udf = F.arrow_udf(cards, from_arrow_type(_CARDS_TYPE), F.ArrowUDFType.SCALAR)
+    udf = F.arrow_udf(cards, from_arrow_type(_CARDS_TYPE))
     # Otherwise the optimiser copies the call into filters and every page is scanned twice.
     return udf.asNondeterministic()
 

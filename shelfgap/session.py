@@ -6,12 +6,15 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", memory: str = "8g", settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session for one machine. On a cluster, use the one that ``spark-submit`` configures.
 
     No job depends on these settings for its result.
     """
     defaults = {
+        "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
