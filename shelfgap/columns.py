@@ -27,6 +27,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_columns(names: Iterable[str]) -> str:
+    """The schema of string columns with these names."""
+    return ", ".join(f"{name} string" for name in names)
+
+
 def require_columns(table: DataFrame, names: Iterable[str], role: str) -> None:
     """Fail before any work is done if ``table`` lacks one of ``names``."""
     present = set(table.columns)

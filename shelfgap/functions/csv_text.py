@@ -3,42 +3,39 @@
 Fields are separated by commas and lines end in LF or CRLF. A field that starts with a double quote
 runs to the closing quote and may hold commas, line breaks and doubled quotes. All repetition in
 the patterns is possessive, so matching takes linear time and no stack, however long a file is.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return SQL text, so that they can be used inside a lambda.
+"""
 
 _BETWEEN_QUOTES = r'(?:[^"]++|"")*+'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_PLAIN = r"[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+"
 _FIELD = rf'(?:"{_BETWEEN_QUOTES}"|(?!")){_PLAIN}'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"\r?+(?:\n|\z)"
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 
 
-def without_byte_order_mark(content: Column | str) -> Column:
-    """The text without the mark that some editors put at its start."""
-    return F.regexp_replace(content, r"\A\uFEFF", "")
-
+def csv_records(content: str) -> str:
+    """The text of each record, header included, without empty lines or a byte-order mark.
 
-def quotes_are_closed(content: Column | str) -> Column:
-    """Whether every quoted field has its closing quote."""
-    return F.rlike(content, F.lit(rf"\A(?:{_RECORD}{_LINE_END})*+\z"))
+    After a quote that is never closed, the rest of the text is the last record.
+    """
+    record = rf'[^"\r\n]*+|{_RECORD}|(?s:.++)'
+    pattern = rf"\G{_BYTE_ORDER_MARK}({record}){_LINE_END}"
+    return f"array_remove(regexp_extract_all({content}, r'{pattern}', 1), '')"
 
 
-def csv_records(content: Column | str) -> Column:
-    """The text of each record, the header included and empty lines left out."""
-    lines = F.regexp_extract_all(content, F.lit(rf"\G({_RECORD}){_LINE_END}"))
-    return F.array_remove(lines, "")
+def quotes_are_closed(record: str) -> str:
+    """Whether every quoted field of a record has its closing quote."""
+    return rf"({record} RLIKE r'\A{_RECORD}\z')"
 
 
-def csv_fields(record: Column) -> Column:
+def csv_fields(record: str) -> str:
     """The values of one record, unquoted and untrimmed."""
-
-    def unquoted(field: Column) -> Column:
-        parts = rf'(?s)\A"({_BETWEEN_QUOTES})"(.*)'
-        inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-        whole = F.concat(inside, F.regexp_extract(field, parts, 2))
-        return F.when(field.startswith('"'), whole).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    parts = rf'(?s)\A"({_BETWEEN_QUOTES})"(.*)'
+    unquoted = f"""replace(regexp_extract(field, r'{parts}', 1), '""', '"')
+                   || regexp_extract(field, r'{parts}', 2)"""
+    return f"""
+        CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+             ELSE transform(regexp_extract_all({record} || ',', r'({_FIELD}),', 1),
+                            field -> if(startswith(field, '"'), {unquoted}, field)) END"""

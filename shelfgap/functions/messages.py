@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfgap.columns import text_columns
+
 # The value by which the service knows where titles come from.
 REQUEST_SOURCE = "1c"
 REQUEST_SCHEMA = "source string, data array<struct<title string, day string>>"
@@ -13,11 +15,17 @@ REQUEST_SCHEMA = "source string, data array<struct<title string, day string>>"
 # The fields in which an item repeats the title it was made for, most reliable first.
 ECHO_FIELDS = ["raw_item", "title"]
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
+# For callers that only count items: the reader skips all fields but this short one.
+FEWEST_FIELDS = ["day"]
+
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                     'columnNameOfCorruptRecord', 'malformed')"""
+
+# The JSON reader keeps a repeated name in a map twice, where the last one should win.
+_LAST_OF_EACH_NAME = """
+    if(size(array_distinct(map_keys(item))) = size(item), item,
+       map_from_entries(filter(map_entries(item), (entry, i) ->
+           NOT array_contains(slice(map_keys(item), i + 2, size(item)), entry.key))))"""
 
 
 def request_body(titles: Column | str, day: date | None = None) -> Column:
@@ -35,35 +43,25 @@ def reply_items(body: str = "body", fields: Sequence[str] | None = None) -> Colu
     absent, which means no items. An item is a struct of ``fields``, or a map of all its fields if
     none are named. Strings come decoded, other values as JSON text.
     """
-    item = f"struct<{', '.join(f'{f}: string' for f in fields)}>" if fields else "map<string,string>"
-    schema = f"replies array<struct<processed_data: array<{item}>>>, closed boolean, malformed string"
+    items = "parsed.replies[0].processed_data"
+    if fields:
+        item, cleaned = f"struct<{text_columns(fields)}>", items
+    else:
+        item, cleaned = "map<string, string>", f"transform({items}, item -> {_LAST_OF_EACH_NAME})"
     # The JSON reader stops after the first value. Inside an envelope, text after it is an error.
-    envelope = F.concat(F.lit('{"replies":['), body, F.lit('],"closed":true}'))
-
-    def items_of(parsed: Column) -> Column:
-        is_json = parsed["closed"] & parsed["malformed"].isNull() & (F.size(parsed["replies"]) == 1)
-        items = F.get(parsed["replies"], 0)["processed_data"]
-        all_objects = F.forall(items, lambda item: item.isNotNull())
-        is_absent = ~F.array_contains(F.json_object_keys(body), "processed_data")
-        return F.when(
-            is_json & all_objects, items if fields else F.transform(items, _last_of_each_name)
-        ).when(is_json & is_absent, F.array())
-
+    envelope = f"""concat('{{"replies":[', {body}, '],"closed":true}}')"""
+    schema = f"replies array<struct<processed_data array<{item}>>>, closed boolean, malformed string"
     # Passing the parsed body through a lambda parses it once, however often it is used.
-    return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), items_of)[0]
+    return F.expr(
+        f"""transform(array(from_json({envelope}, '{schema}', {_STRICT_JSON})), parsed ->
+            CASE WHEN parsed.closed AND parsed.malformed IS NULL AND size(parsed.replies) = 1 THEN
+                CASE WHEN forall({items}, item -> item IS NOT NULL) THEN {cleaned}
+                     WHEN NOT array_contains(json_object_keys({body}), 'processed_data') THEN array()
+                END
+            END)[0]"""
+    )
 
 
 def echoed_title(item: str = "item") -> Column:
     """The title that an item says it was made for."""
-    return F.coalesce(*[F.col(item)[field] for field in ECHO_FIELDS])
-
-
-def _last_of_each_name(item: Column) -> Column:
-    """The JSON reader keeps a repeated name in a map twice, where the last one should win."""
-    names = F.map_keys(item)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(item)), entry["key"])
-
-    without_repeats = F.map_from_entries(F.filter(F.map_entries(item), is_last))
-    return F.when(F.size(F.array_distinct(names)) == F.size(item), item).otherwise(without_repeats)
+    return F.coalesce(*[f"{item}.{field}" for field in ECHO_FIELDS])

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.columns import REPLY_FIELDS, quoted
+from shelfgap.columns import REPLY_FIELDS, quoted, text_columns
 from shelfgap.sources.exports import read_csv, read_json, write_csv, write_json
-from shelfgap.sources.tables import text_columns
 
 # The most columns that Spark's CSV reader accepts by default.
 MAX_CSV_COLUMNS = 20_480

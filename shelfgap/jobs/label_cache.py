@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.columns import CALL, LABELS
+from shelfgap.columns import CALL, LABELS, text_columns
 from shelfgap.functions.messages import ECHO_FIELDS, echoed_title
 from shelfgap.operators.call_log import returned_items
 from shelfgap.operators.latest import latest_rows
 from shelfgap.sources.stored import StoredTable
-from shelfgap.sources.tables import text_columns
 
 _SCHEMA = (
     f"title string, answered_at timestamp_ntz, origin string, {text_columns(LABELS)}, "

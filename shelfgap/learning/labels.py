@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfgap.columns import KEY, MACHINE
 from shelfgap.functions.keys import key_text
 from shelfgap.learning.title_votes import TitleVotes
-from shelfgap.learning.words import title_features
+from shelfgap.learning.words import with_features
 from shelfgap.operators.labels import latest_labels
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.exports import write_json, write_table
@@ -71,18 +71,16 @@ def doubt_labels(sightings: DataFrame, title_labels: DataFrame) -> DataFrame:
     """
     votes = materialise(TitleVotes.fit(_examples(title_labels, KEY), KEY).votes, "votes")
     claim = ["title", *KEY]
-    claims = sightings.where("title <> '' AND group0 <> ''").select("sighting_id", "title", *key_text())
-
-    def features(rows: DataFrame) -> DataFrame:
-        return rows.select(*claim, F.explode(title_features("title")).alias("feature"))
-
+    classified = sightings.where("title <> '' AND group0 <> ''")
+    claims = classified.select("sighting_id", "title", *key_text())
     ballots = salted_join(
-        features(claims.select(claim).distinct()),
+        with_features(claims.select(claim).distinct()),
         votes.withColumnsRenamed({level: f"voted_{level}" for level in KEY}),
         ["feature"],
         "left",
         salt_by=claim,
-        sampled_from=features(claims),
+        sampled_from=claims,
+        expanded_by=with_features,
     )
     agrees = [f"{level} = voted_{level}" for level in KEY]
     broad = f"sum(if({' AND '.join(agrees[:-1])}, broad_weight, 0)) / sum(broad_weight)"

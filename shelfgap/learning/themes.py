@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.columns import KEY
-from shelfgap.learning.words import title_words, word_pairs
+from shelfgap.learning.words import words_of
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.workspace import materialise
 
@@ -27,7 +27,7 @@ def unclassified_themes(sightings: DataFrame, min_titles: int = 3) -> DataFrame:
         sightings.where("trim(title) <> ''")
         .groupBy("title")
         .agg(F.expr(f"count(DISTINCT if({unclassified}, sighting_id, NULL)) AS n_sightings"))
-        .withColumn("words", title_words("title")),
+        .withColumn("words", words_of("title")),
         "titles",
     )
     themes = (
@@ -54,7 +54,7 @@ def unclassified_themes(sightings: DataFrame, min_titles: int = 3) -> DataFrame:
 
 def _phrases(titles: DataFrame) -> DataFrame:
     """Each title with each distinct word and pair of words in it, numbers and short words aside."""
-    words = F.col("words")
-    named = titles.withColumn("words", F.filter(words, lambda word: word.rlike(r"^\D{3}")))
-    phrases = F.array_union(words, word_pairs(words))
-    return named.select("title", "n_sightings", F.explode_outer(phrases).alias("theme"))
+    named = titles.withColumn("words", F.expr(r"filter(words, word -> word RLIKE r'^\D{3}')"))
+    pairs = "transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))"
+    phrase = f"explode_outer(array_union(words, {pairs})) AS theme"
+    return named.selectExpr("title", "n_sightings", phrase)

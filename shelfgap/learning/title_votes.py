@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.learning.words import title_features, title_words
+from shelfgap.learning.words import with_features, words_of
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.exports import write_table
 
@@ -30,7 +30,7 @@ class TitleVotes:
         *broad, fine = labels
         label = ", ".join(labels)
         favourites = (
-            examples.select(*labels, F.explode(title_features("title")).alias("feature"))
+            with_features(examples.select("title", *labels))
             .groupBy("feature", *labels)
             .agg(F.expr("count(*) AS n"))
             .groupBy("feature", *broad)
@@ -65,13 +65,18 @@ class TitleVotes:
         return [name for name in self.votes.columns if name not in ("feature", *_WEIGHTS)]
 
     def tally(self, titles: DataFrame) -> DataFrame:
-        """The votes per title and label. ``titles`` holds each ``title`` once and is read twice."""
-        features = titles.select("title", F.explode(title_features("title")).alias("feature"))
-        return (
-            salted_join(features, self.votes, ["feature"], salt_by=["title"])
-            .groupBy("title", *self.labels)
-            .agg(*[F.expr(f"sum({weight}) AS {weight}") for weight in _WEIGHTS])
+        """The votes per title and label. ``titles`` is a stored table with each ``title`` once."""
+        titles = titles.select("title")
+        ballots = salted_join(
+            with_features(titles),
+            self.votes,
+            ["feature"],
+            salt_by=["title"],
+            sampled_from=titles,
+            expanded_by=with_features,
         )
+        sums = [F.expr(f"sum({weight}) AS {weight}") for weight in _WEIGHTS]
+        return ballots.groupBy("title", *self.labels).agg(*sums)
 
     def predict(self, titles: DataFrame, fine_is_spelled: bool = False) -> DataFrame:
         """Each title with its ``predicted_`` labels; no rows if the model had no examples.
@@ -81,12 +86,12 @@ class TitleVotes:
         *broad, fine = self.labels
         tally = self.tally(titles)
         if fine_is_spelled:
-            letters = [F.array_join(title_words(text), "") for text in ("title", fine)]
-            is_spelled = (letters[1] != "") & F.contains(*letters)
+            letters = [F.array_join(words_of(text), "") for text in ("title", fine)]
+            tally = tally.withColumn("spelled", F.expr(f"{fine} <> ''") & F.contains(*letters))
             tally = tally.withColumns(
                 {
-                    fine: F.when(is_spelled, F.col(fine)).otherwise(""),
-                    "fine_weight": F.when(is_spelled, F.col("fine_weight")).otherwise(0),
+                    fine: F.expr(f"if(spelled, {fine}, '')"),
+                    "fine_weight": F.expr("if(spelled, fine_weight, 0)"),
                 }
             )
         winners = (

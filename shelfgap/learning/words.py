@@ -1,36 +1,33 @@
 """The words of a title, in the forms that the models learn from."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LETTER = r"[\p{L}\p{M}]"
+_NUMBER = r"\p{Nd}+"
+_WORD = rf"{_LETTER}+|{_NUMBER}"
 # Sellers abbreviate words to about five letters, and endings change with grammar.
-_STEM_LETTERS = 5
+_STEM = rf"(?<!{_LETTER}){_LETTER}{{1,5}}|{_NUMBER}"
 
 
-def title_words(title: Column | str) -> Column:
+def words_of(text: str) -> Column:
     """The lower-case runs of letters and of digits, so ``ZZN-448`` and ``zzn448`` read alike."""
-    plain = F.translate(F.lower(title), "ё", "е")
-    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]+|\p{Nd}+"), 0)
+    return _matches(text, _WORD)
 
 
-def word_pairs(words: Column) -> Column:
-    """Each word with the next one, separated by a space."""
-    following = F.slice(words, 2, F.size(words))
-    return F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
+def with_features(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every distinct ``feature`` of its whole ``title``.
 
-
-def title_features(title: Column | str) -> Column:
-    """The distinct words, stems and pairs of neighbouring stems of a whole title.
-
-    Every title also has the feature ``''``, which learns what to say when nothing else is known.
+    The features are the hashes of its words, their stems and pairs of neighbouring stems. Every
+    title also has the feature 0, which learns what to say when nothing else is known.
     """
+    features = """array_distinct(concat(
+        array(0L),
+        transform(concat(words, stems), word -> xxhash64(word)),
+        transform(stems, (stem, i) -> xxhash64(stem, get(stems, i + 1)))))"""
+    split = rows.withColumns({"words": words_of("title"), "stems": _matches("title", _STEM)})
+    return split.selectExpr(*rows.columns, f"explode({features}) AS feature")
 
-    def stem(word: Column) -> Column:
-        return F.when(word.rlike(r"^\d"), word).otherwise(F.left(word, F.lit(_STEM_LETTERS)))
-
-    def features(words: Column) -> Column:
-        stems = F.transform(words, stem)
-        return F.array_distinct(F.concat(F.array(F.lit("")), words, stems, word_pairs(stems)))
 
-    # Passing the words through a lambda splits the title once, however often they are used.
-    return F.transform(F.array(title_words(title)), features)[0]
+def _matches(text: str, pattern: str) -> Column:
+    return F.expr(f"regexp_extract_all(replace(lower({text}), 'ё', 'е'), r'{pattern}', 0)")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.columns import CALL
-from shelfgap.functions.messages import reply_items
+from shelfgap.functions.messages import FEWEST_FIELDS, reply_items
 from shelfgap.functions.numbers import percentage
 from shelfgap.operators.skew import salted_join
 from shelfgap.service.policy import (
@@ -44,7 +44,7 @@ def aborted_runs(calls: DataFrame) -> DataFrame:
 def judge_calls(calls: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """Replace each call's body by its ``outcome``, ``n_returned``, ``wait_seconds`` and ``next_step``."""
     named = " ".join(f"WHEN status = {code} THEN '{name}'" for code, name in NAMED_STATUSES.items())
-    n_items = F.when(F.col("status") == 200, F.array_size(reply_items("body", ["day"])))
+    n_items = F.when(F.col("status") == 200, F.array_size(reply_items("body", FEWEST_FIELDS)))
     judged = (
         calls.withColumn("n_items", n_items)
         .drop("body")

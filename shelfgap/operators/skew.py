@@ -9,7 +9,7 @@ the result is.
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,9 @@ _MIN_SLICES = 4
 # Larger tables get larger slices, which keeps the sample and the cut points small.
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
+_MAX_SAMPLES = 1_000_000
+
+Expansion = Callable[[DataFrame], DataFrame]
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -53,22 +56,31 @@ def sort_position(group: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def find_hot_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str] = ()
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str] = (),
+    expanded_by: Expansion | None = None,
 ) -> HotGroups | None:
     """Sample ``rows`` for groups too large for one task; ``None`` if there are none.
 
     This counts the rows and, if they are many, scans the named columns once, so give it a stored
-    table or a cheap projection of one.
+    table or a cheap projection of one. Where the groups only appear after a costly step, such as
+    splitting titles into words, pass that step as ``expanded_by`` to run it on the sample alone.
     """
     n_rows = rows.count()
     n_slices = min(n_rows // slice_rows(rows.sparkSession), _MAX_SLICES)
     if n_slices <= _MIN_SLICES:
         return None
-    fraction = min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows)
-    stride = min(_SAMPLES_PER_SLICE, n_rows // n_slices)
-    sample = rows.select(sort_position(group, order).alias("position")).sample(fraction, seed=1)
-    cuts = sample.selectExpr(
-        f"filter(sort_array(collect_list(position)), (cut, i) -> i % {stride} = 0) AS cuts"
+    per_slice = min(_SAMPLES_PER_SLICE, n_rows // n_slices)
+    sample = rows.sample(n_slices * per_slice / n_rows, seed=1)
+    if expanded_by:
+        sample = expanded_by(sample)
+    stride = f"greatest({per_slice}, ceil(size(sample) / {_MAX_SLICES}))"
+    cuts = (
+        sample.select(sort_position(group, order).alias("position"))
+        .limit(_MAX_SAMPLES)
+        .selectExpr("sort_array(collect_list(position)) AS sample")
+        .selectExpr(f"filter(sample, (cut, i) -> i % {stride} = 0) AS cuts")
     )
     as_text = cuts.select(F.to_json("cuts")).first()[0]
     cuts_per_group = Counter(cut["group_hash"] for cut in json.loads(as_text))
@@ -87,16 +99,18 @@ def salted_join(
     *,
     salt_by: Sequence[str],
     sampled_from: DataFrame | None = None,
+    expanded_by: Expansion | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
 
     The rows of a hot key are dealt out by a hash of ``salt_by``, so a repeated task deals them the
     same way, and that key's lookup rows are copied to each share. ``sampled_from`` names a table
-    with the same hot keys that is cheaper to scan than ``rows``.
+    with the same hot keys that is cheaper to scan than ``rows``; see :func:`find_hot_groups`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows more than once")
-    hot = find_hot_groups(rows if sampled_from is None else sampled_from, on)
+    source = rows if sampled_from is None else sampled_from
+    hot = find_hot_groups(source, on, expanded_by=expanded_by)
     if hot is None:
         return rows.join(lookup, list(on), how)
     shares = ", ".join(f"{group_hash}L, {n}" for group_hash, n in hot.slices.items())

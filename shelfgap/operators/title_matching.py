@@ -84,9 +84,11 @@ def _profiles(listings: DataFrame, catalog: DataFrame, least: Fraction) -> DataF
     )
     rarest_first = "sort_array(collect_list(struct(n_pairs, xxhash64(token) AS token))).token"
     needed = f"(size * {least.numerator}L + {least.denominator - 1}) DIV {least.denominator}"
+    shared = salted_join(
+        once, on_both_sides, ["token"], salt_by=["id"], sampled_from=titles, expanded_by=mentions
+    )
     return (
-        salted_join(once, on_both_sides, ["token"], salt_by=["id"], sampled_from=mentions(titles))
-        .groupBy("id", "wanted", "size")
+        shared.groupBy("id", "wanted", "size")
         .agg(F.expr(f"{rarest_first} AS shared"))
         .withColumn("slack", F.expr(f"int(size(shared) - {needed})"))
         .where("slack >= 0")
@@ -102,10 +104,15 @@ def _by_remainder(profiles: DataFrame) -> DataFrame:
         .groupBy("remainder")
         .agg(F.expr(f"min_by(id, {by_size_then_id}) AS partner"), F.expr("min(size) AS partner_size"))
     )
-    wanted = _remainders(profiles.where("wanted"))
-    return salted_join(wanted, shortest.hint("merge"), ["remainder"], salt_by=["id"]).selectExpr(
-        "id", "partner", "kept / (size + partner_size - kept) AS similarity"
-    )
+    wanted = profiles.where("wanted")
+    return salted_join(
+        _remainders(wanted),
+        shortest.hint("merge"),
+        ["remainder"],
+        salt_by=["id"],
+        sampled_from=wanted,
+        expanded_by=_remainders,
+    ).selectExpr("id", "partner", "kept / (size + partner_size - kept) AS similarity")
 
 
 def _remainders(profiles: DataFrame) -> DataFrame:

@@ -4,20 +4,14 @@ Every file has its own header, and one bad file must not stop the others, so the
 Spark expressions where it is read.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.columns import KEY, LABELS, MACHINE
-from shelfgap.functions.csv_text import (
-    csv_fields,
-    csv_records,
-    quotes_are_closed,
-    without_byte_order_mark,
-)
+from shelfgap.columns import KEY, LABELS, MACHINE, text_columns
+from shelfgap.functions.csv_text import csv_fields, csv_records, quotes_are_closed
 from shelfgap.functions.keys import key_text
 from shelfgap.operators.coverage import REASON, distinct_keys
 from shelfgap.operators.skew import salted_join
-from shelfgap.sources.tables import text_columns
 
 CATALOG_COLUMNS = ["title", *LABELS]
 RECORDS_TYPE = f"array<struct<record_no int, surplus string, {text_columns(CATALOG_COLUMNS)}>>"
@@ -31,64 +25,49 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     has its text in ``surplus``.
     """
     about = [name for name in files.columns if name != "content"]
-    split = (
-        files.withColumn("content", without_byte_order_mark("content"))
-        .select(*about, quotes_are_closed("content").alias("closed"), csv_records("content"))
-        .toDF(*about, "closed", "lines")
-        # As a generator, this step keeps later filters from splitting the file a second time.
-        .select("*", F.explode(F.array(csv_fields(F.get("lines", 0)))).alias("header"))
-    )
-    rejection = (
-        F.when(~F.col("closed"), "unclosed_quote")
-        .when(F.col("header").isNull(), "empty_file")
-        .when(F.size(F.array_except(F.lit(KEY), "header")) > 0, "missing_key_column")
-    )
-    lines = F.expr("slice(lines, 2, size(lines))")
-    records = F.transform(F.transform(lines, csv_fields), _record)
+    has_key = " AND ".join(f"array_contains(header, '{name}')" for name in KEY)
+    rejection = f"""
+        CASE WHEN header IS NULL THEN 'empty_file'
+             WHEN NOT {quotes_are_closed("element_at(lines, -1)")} THEN 'unclosed_quote'
+             WHEN NOT ({has_key}) THEN 'missing_key_column' END"""
+    places = [f"int(array_position(header, '{n}')) - 1 AS place_of_{n}" for n in CATALOG_COLUMNS]
+    values = ", ".join(f"nullif(get(fields, place_of_{n}), '') AS {n}" for n in CATALOG_COLUMNS)
+    records = f"""
+        transform(transform(slice(lines, 2, size(lines)), line -> {csv_fields("line")}),
+                  (fields, i) -> struct(
+                      i + 1 AS record_no,
+                      if(size(fields) > size(header), lines[i + 1], NULL) AS surplus,
+                      {values}))"""
     return (
-        split.withColumn("rejection", rejection)
-        .selectExpr("*", *[f"int(array_position(header, '{n}')) AS {n}" for n in CATALOG_COLUMNS])
-        .select(*about, "header", "rejection", F.when(F.col("rejection").isNull(), records))
-        .toDF(*about, "header", "rejection", "records")
-    )
-
-
-def _record(fields: Column, index: Column) -> Column:
-    """One record, given columns that hold each catalog column's place in the header."""
-    text = F.get("lines", index + 1)
-    return F.struct(
-        (index + 1).alias("record_no"),
-        F.when(F.size(fields) > F.size("header"), text).alias("surplus"),
-        *[_or_null(F.get(fields, F.expr(f"{n} - 1"))).alias(n) for n in CATALOG_COLUMNS],
+        files.selectExpr(*about, f"{csv_records('content')} AS lines")
+        # As a generator, this step keeps later filters from splitting the file a second time.
+        .selectExpr("*", f"explode(array({csv_fields('get(lines, 0)')})) AS header")
+        .selectExpr("*", f"{rejection} AS rejection", *places)
+        .selectExpr(*about, "header", "rejection", f"if(rejection IS NULL, {records}, NULL) records")
     )
 
 
-def _or_null(value: Column) -> Column:
-    return F.when(value != "", value)
-
-
 def accepted_records(uploads: DataFrame, *file_columns: str) -> DataFrame:
     """One row per sound record of the parsed ``uploads``, with the named columns of its file."""
-    return _all_records(uploads, *file_columns).where("surplus IS NULL").drop("surplus")
+    # The plain generator would add a filter on the array's size, and so build the array twice.
+    records = uploads.selectExpr(*file_columns, "inline_outer(records)")
+    return records.where("record_no IS NOT NULL AND surplus IS NULL").drop("surplus")
 
 
 def rejects(uploads: DataFrame) -> DataFrame:
     """The files (without a ``record_no``) and records that cannot be read, with the ``reason``."""
-    about = ["file_id", "file_name"]
-    return uploads.selectExpr(
-        *about, "rejection", "explode_outer(filter(records, r -> r.surplus IS NOT NULL)) AS record"
-    ).selectExpr(
-        *about,
-        "record.record_no",
-        "if(record IS NULL, rejection, 'surplus_fields') AS reason",
-        "record.surplus AS text",
-    ).where("reason IS NOT NULL")
-
-
-def _all_records(uploads: DataFrame, *file_columns: str) -> DataFrame:
-    # The plain generator would add a filter on the array's size, and so build the array twice.
-    records = uploads.selectExpr(*file_columns, "inline_outer(records)")
-    return records.where("record_no IS NOT NULL")
+    too_long = "filter(records, record -> record.surplus IS NOT NULL)"
+    return (
+        uploads.withColumn("record", F.explode_outer(F.expr(too_long)))
+        .selectExpr(
+            "file_id",
+            "file_name",
+            "record.record_no",
+            "if(record IS NULL, rejection, 'surplus_fields') AS reason",
+            "record.surplus AS text",
+        )
+        .where("reason IS NOT NULL")
+    )
 
 
 def gaps_per_upload(uploads: DataFrame, listings: DataFrame) -> DataFrame:

@@ -6,25 +6,25 @@ from shelfgap.jobs.uploads import UploadedCatalog, analyse_uploads, load_uploads
 from shelfgap.operators import part_numbers
 from shelfgap.operators.title_matching import best_title_matches
 from shelfgap.operators.validation import catalog_faults
-from shelfgap.sources.tables import read_table, read_tables
+from shelfgap.sources.tables import read_table, read_tables, spread
 from shelfgap.sources.workspace import new_folder
 
 
 def read_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all uploaded CSV catalogs, with what cannot be read set aside."""
-    return load_uploads(read_table(spark, data_dir, "catalog_files"), new_folder(spark, "uploads"))
+    return load_uploads(_files(spark, data_dir), new_folder(spark, "uploads"))
 
 
 def coverage_gaps_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps of every uploaded CSV catalog."""
-    files, sightings = read_tables(spark, data_dir, "catalog_files", "enriched_ads")
-    return analyse_uploads(files, sightings, new_folder(spark, "upload-analysis"))
+    sightings = read_table(spark, data_dir, "enriched_ads")
+    return analyse_uploads(_files(spark, data_dir), sightings, new_folder(spark, "upload-analysis"))
 
 
 def catalog_upload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current version of each uploaded catalog, and show what it changed."""
     catalog = UploadedCatalog(spark, new_folder(spark, "uploaded-catalog"))
-    catalog.merge(read_table(spark, data_dir, "catalog_files"))
+    catalog.merge(_files(spark, data_dir))
     return catalog.changes()
 
 
@@ -48,5 +48,9 @@ def catalog_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_title_matches(*_inputs(spark, data_dir))
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "catalog_files"))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "enriched_ads", "target_catalog")

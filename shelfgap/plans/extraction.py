@@ -42,4 +42,4 @@ def page_yield_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     pages = read_table(spark, data_dir, "page_snapshots")
-    return spread(pages.select("snapshot_id", *columns, "html"), "snapshot_id")
+    return spread(pages.select("snapshot_id", *columns, "html"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgap.columns import LISTING_FIELDS
-from shelfgap.sources.tables import read_table, read_tables, stream_table, text_columns
+from shelfgap.columns import LISTING_FIELDS, text_columns
+from shelfgap.sources.tables import read_table, read_tables, stream_table
 from shelfgap.sources.workspace import new_folder
 from shelfgap.streaming.deliveries import follow
 from shelfgap.streaming.lookups import CacheEnrichment, LookupHealth, ReplyMatcher

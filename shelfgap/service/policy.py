@@ -54,7 +54,7 @@ class CallPolicy:
     backoff_seconds: float = 1
     pause_seconds: float = 0.5
     requests_per_second: int | None = MAX_REQUESTS_PER_SECOND
-    senders: int | None = 4
+    senders: int | None = MAX_REQUESTS_PER_SECOND
     batches_per_commit: int | None = 2_000
 
     def __post_init__(self) -> None:
@@ -63,8 +63,17 @@ class CallPolicy:
         for name in ("max_attempts", "requests_per_second", "senders", "batches_per_commit"):
             if (limit := getattr(self, name)) is not None and limit < 1:
                 raise ValueError(f"{name} must be at least 1")
-        if self.requests_per_second and not self.senders:
-            raise ValueError("A request rate can only be shared among a fixed number of senders")
+        if self.requests_per_second and not 0 < (self.senders or 0) <= self.requests_per_second:
+            raise ValueError("senders must be between 1 and requests_per_second")
+
+    @property
+    def spacing_seconds(self) -> float:
+        """The least time between two requests of one sender.
+
+        Each sender keeps to a whole number of requests per second, so the limit holds in every
+        second without the senders sharing any state, not even a clock.
+        """
+        return 1 / (self.requests_per_second // self.senders) if self.requests_per_second else 0
 
     def next_step(self, outcome: str, attempt: int) -> str:
         """``accept``, ``abort``, ``retry``, ``give_up`` or ``drop``. Attempts count from 0."""

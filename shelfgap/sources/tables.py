@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfgap.columns import LABELS, LISTING_FIELDS, REPLY_FIELDS
-
-
-def text_columns(names: Iterable[str]) -> str:
-    """The schema of string columns with these names."""
-    return ", ".join(f"{name} string" for name in names)
-
+from shelfgap.columns import LABELS, LISTING_FIELDS, REPLY_FIELDS, text_columns
 
 SCHEMAS = {
     "page_snapshots": (
@@ -72,11 +66,11 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to keep half of the cores busy with parsing.
 
     Text compresses so well that one split can hold a great deal of work. A table with enough splits
     is left alone, so large inputs are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

@@ -6,13 +6,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.columns import CALL, KEY, LABELS
+from shelfgap.columns import CALL, KEY, LABELS, text_columns
 from shelfgap.functions.messages import ECHO_FIELDS, echoed_title
 from shelfgap.operators.call_log import returned_items
 from shelfgap.operators.labels import label_from_cache
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.stored import StoredTable
-from shelfgap.sources.tables import text_columns
 from shelfgap.streaming.deliveries import Ledger, cached
 
 

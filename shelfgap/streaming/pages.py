@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfgap.columns import KEY
+from shelfgap.columns import KEY, text_columns
 from shelfgap.functions.cards import STANDARD_MARKUP, Markup
 from shelfgap.operators.coverage import distinct_keys, key_coverage, summarise_coverage
 from shelfgap.operators.extraction import extract_listings
 from shelfgap.operators.labels import latest_labels
 from shelfgap.sources.exports import write_json, write_table
 from shelfgap.sources.stored import StoredTable
-from shelfgap.sources.tables import text_columns
+from shelfgap.sources.tables import spread
 from shelfgap.streaming.deliveries import follow, start
 
 
@@ -51,9 +51,10 @@ class GapWatch:
         return write_table(coverage.where("NOT covered").drop("covered"), f"{self.out_dir}/gaps")
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        """The titles on the pages."""
-        return extract_listings(pages.select("html"), self._markup).select("title")
+        """The only column that is needed."""
+        return pages.select("html")
 
-    def apply(self, titles: DataFrame, number: int) -> None:
-        """Remember the keys of the titles; an unknown title has the all-empty key."""
-        self._seen_keys.add(titles.distinct().join(self._labels, "title", "left"), number)
+    def apply(self, pages: DataFrame, number: int) -> None:
+        """Remember the keys of the pages' titles; an unknown title has the all-empty key."""
+        titles = extract_listings(spread(pages), self._markup).select("title").distinct()
+        self._seen_keys.add(titles.join(self._labels, "title", "left"), number)

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfgap.columns import AD, KEY, MACHINE
+from shelfgap.columns import AD, KEY, MACHINE, text_columns
 from shelfgap.functions.keys import key_text
 from shelfgap.operators.coverage import key_frequency
 from shelfgap.operators.latest import latest_rows
 from shelfgap.sources.stored import StoredTable
-from shelfgap.sources.tables import SCHEMAS, text_columns
+from shelfgap.sources.tables import SCHEMAS
 from shelfgap.streaming.deliveries import Ledger
 
 
