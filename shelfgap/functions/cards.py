@@ -183,7 +183,7 @@ class _OpenElements:
             self._cards.append((depth, card))
 
     def add_text(self, raw: str) -> None:
-        text = unescape(raw).strip()
+        text = _decoded(raw).strip()
         for _, card, field in self.fields:
             card[field] += text
 
@@ -211,4 +211,12 @@ def _attributes(inside_tag: str) -> dict[str, str]:
 def _decode_in_attribute(entity: re.Match) -> str:
     """Decode whole entities only, so that ``&region=5`` in a link does not become ``®ion=5``."""
     is_entity = entity[1].startswith("#") or entity[1] in html5
-    return unescape(entity[0]) if is_entity else entity[0]
+    return _decoded(entity[0]) if is_entity else entity[0]
+
+
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to convert a character number that has thousands of digits.
+        return text

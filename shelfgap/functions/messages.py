@@ -62,6 +62,6 @@ def reply_items(body: str = "body", fields: Sequence[str] | None = None) -> Colu
     )
 
 
-def echoed_title(item: str = "item") -> Column:
+def echoed_title(item: Column) -> Column:
     """The title that an item says it was made for."""
-    return F.coalesce(*[f"{item}.{field}" for field in ECHO_FIELDS])
+    return F.coalesce(*[item[field] for field in ECHO_FIELDS])

@@ -1,13 +1,20 @@
 """A stored cache of the latest labels per title, so that no title is looked up twice."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.columns import CALL, LABELS, text_columns
 from shelfgap.functions.messages import ECHO_FIELDS, echoed_title
+from shelfgap.jobs.enrichment import classify
 from shelfgap.operators.call_log import returned_items
+from shelfgap.operators.labels import titles_to_look_up
 from shelfgap.operators.latest import latest_rows
+from shelfgap.operators.skew import salted_join
+from shelfgap.service.client import Service
 from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.workspace import materialise
 
 _SCHEMA = (
     f"title string, answered_at timestamp_ntz, origin string, {text_columns(LABELS)}, "
@@ -35,7 +42,7 @@ class LabelCache:
     def merge_replies(self, calls: DataFrame) -> None:
         """Upsert every returned item under the title that it echoes, with origin ``reply``."""
         answers = returned_items(calls, [*ECHO_FIELDS, *LABELS]).select(
-            echoed_title().alias("title"),
+            echoed_title(F.col("item")).alias("title"),
             F.col("sent_at").alias("answered_at"),
             F.lit("reply").alias("origin"),
             *[f"item.{name}" for name in LABELS],
@@ -46,3 +53,20 @@ class LabelCache:
     def read(self) -> DataFrame:
         """The cache as of the last merge that finished."""
         return self._table.read().drop("tie_break")
+
+
+def enrich_with_cache(
+    listings: DataFrame,
+    cache: LabelCache,
+    service: Service,
+    expiry: datetime,
+    day: date | None = None,
+) -> DataFrame:
+    """Add the cache's labels to every listing, after asking the service for what it lacks.
+
+    The service answers a thousand titles a second at best, so on a large crawl this is the way to
+    enrich: a title is sent once, and only if it has no answer from ``expiry`` on.
+    """
+    lacking = titles_to_look_up(listings, cache.read(), expiry).select("title")
+    cache.merge_replies(classify(materialise(lacking, "titles"), service, day=day).calls)
+    return salted_join(listings, cache.read(), ["title"], "left", salt_by=["row_id"])

@@ -8,17 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.columns import KEY, LISTING_FIELDS, REPLY_FIELDS, require_columns
+from shelfgap.columns import KEY, LISTING_FIELDS, require_columns
 from shelfgap.functions.cards import STANDARD_MARKUP, Markup
 from shelfgap.jobs.analysis import run_analysis
-from shelfgap.jobs.enrichment import classify
-from shelfgap.jobs.exports import export_wide_csv
+from shelfgap.jobs.enrichment import enrich_to_csv
 from shelfgap.jobs.extraction import run_extraction
-from shelfgap.operators.call_log import lookup_stats
 from shelfgap.operators.coverage import coverage_gaps
 from shelfgap.service.client import Service
 from shelfgap.sources.exports import holds_output, write_csv, write_json
-from shelfgap.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -61,15 +58,10 @@ def run_pages_to_gaps(
     summary = {"n_listings": listings.count()}
 
     if summary["n_listings"]:
-        page_order = [name for name in listings.columns if name not in LISTING_FIELDS]
-        classified = classify(listings, service, log_dir=log_dir, order_by=page_order, day=day)
-        columns = [*LISTING_FIELDS, *REPLY_FIELDS, "extra"]
-        enriched = materialise(classified.enriched().select(columns), "enriched")
-        export_wide_csv(enriched, f"{out_dir}/enriched")
+        enriched, statistics = enrich_to_csv(listings, service, out_dir, log_dir=log_dir, day=day)
         analysis = run_analysis(spark, enriched, catalog, out_dir, keys)
         gaps = analysis.gaps
-        summary |= lookup_stats(classified.calls, by=(), policy=service.policy).first().asDict()
-        summary |= analysis.report.first().asDict()
+        summary |= statistics | analysis.report.first().asDict()
     else:
         log.warning("No page has a listing; stopping after extraction")
         gaps = coverage_gaps(catalog, catalog, keys).limit(0)

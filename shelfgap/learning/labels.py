@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.columns import KEY, MACHINE
 from shelfgap.functions.keys import key_text
-from shelfgap.learning.title_votes import TitleVotes
-from shelfgap.learning.words import with_features
+from shelfgap.learning.title_votes import TitleVotes, with_features
 from shelfgap.operators.labels import latest_labels
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.exports import write_json, write_table

@@ -1,60 +1,90 @@
 """Group the titles that the service could not classify into themes for new categories.
 
-A theme is a phrase of one or two words that several unclassified titles share. It is stronger the
-more of them have it, and the less it occurs in titles that were classified: "in stock" is
-everywhere and says nothing. Each title joins the strongest phrase in it, so the number of themes
-follows from the data and every theme has a name that a category manager can read.
+A theme is a phrase of one or two words that says what is offered. Such a phrase is known by its
+titles, which mostly share one subcategory or are mostly unclassified, whereas brands and "in stock"
+occur everywhere. Each title joins the strongest such phrase in it. So the number of themes follows
+from the data, and every theme has a name that a category manager can read.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.columns import KEY
-from shelfgap.learning.words import words_of
+from shelfgap.functions.keys import key_text
+from shelfgap.functions.words import words_of
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.workspace import materialise
 
 
-def unclassified_themes(sightings: DataFrame, min_titles: int = 3) -> DataFrame:
+def unclassified_themes(sightings: DataFrame, min_titles: int = 2) -> DataFrame:
     """One row per title that was seen unclassified, with its ``theme`` or null if it has none.
 
     ``n_sightings`` counts the title's unclassified sightings and ``theme_titles`` the titles in its
-    theme. ``novelty`` is the share of all titles with that phrase which are unclassified: near 1
-    for a kind of offer that the categories lack, low for mere slips of the service.
+    theme. A theme ``is_new``, and so a proposal for a category, if its phrase is mostly left
+    unclassified. Otherwise the service has slipped, and usually files the phrase under
+    ``usual_group0`` and ``usual_group1``.
     """
-    unclassified = f"concat_ws('', {', '.join(KEY)}) = ''"
-    titles = materialise(
-        sightings.where("trim(title) <> ''")
-        .groupBy("title")
-        .agg(F.expr(f"count(DISTINCT if({unclassified}, sighting_id, NULL)) AS n_sightings"))
-        .withColumn("words", words_of("title")),
-        "titles",
-    )
-    themes = (
-        _phrases(titles)
-        .groupBy("theme")
-        .agg(F.expr("count_if(n_sightings > 0) AS support"), F.expr("count(*) AS n_titles"))
-        .where(F.col("support") >= min_titles)
-        .withColumn("novelty", F.expr("support / n_titles"))
+    titles = materialise(_titles(sightings), "titles")
+    unclassified = titles.where("n_sightings > 0")
+    choices = salted_join(
+        _with_phrases(unclassified),
+        _themes(titles, min_titles),
+        ["theme"],
+        "left",
+        salt_by=["title"],
+        sampled_from=unclassified,
+        expanded_by=_with_phrases,
     )
     # Of equally strong phrases the longer one wins, as it makes the better name.
-    strength = "struct(novelty * ln(support), length(theme), theme)"
-    members = (
-        salted_join(_phrases(titles.where("n_sightings > 0")), themes, ["theme"], "left", salt_by=["title"])
-        .groupBy("title", "n_sightings")
-        .agg(F.expr(f"max_by(struct(theme, novelty), if(support > 0, {strength}, NULL)) AS best"))
-        .select("title", "n_sightings", "best.*")
+    rank = "if(strength IS NULL, NULL, struct(strength, length(theme), theme))"
+    placed = choices.groupBy("title", "n_sightings").agg(
+        F.expr(f"max_by(struct(theme, usual), {rank}) AS best")
     )
-    members = materialise(members, "themed-titles")
+    members = materialise(placed.select("title", "n_sightings", "best.*"), "themed-titles")
     sizes = members.groupBy("theme").agg(F.expr("count(*) AS theme_titles"))
-    return salted_join(members, sizes, ["theme"], "left", salt_by=["title"]).select(
-        "title", "n_sightings", "theme", "theme_titles", "novelty"
+    return salted_join(members, sizes, ["theme"], "left", salt_by=["title"]).selectExpr(
+        "title",
+        "n_sightings",
+        "theme",
+        "theme_titles",
+        "theme IS NOT NULL AND usual IS NULL AS is_new",
+        "usual.group0 AS usual_group0",
+        "usual.group1 AS usual_group1",
+    )
+
+
+def _titles(sightings: DataFrame) -> DataFrame:
+    """Each title with its words, its unclassified sightings, and a subcategory if it ever got one."""
+    unclassified = f"concat({', '.join(KEY)}) = ''"
+    return (
+        sightings.where("trim(title) <> ''")
+        .select("sighting_id", "title", *key_text())
+        .groupBy("title")
+        .agg(
+            F.expr(f"count(DISTINCT if({unclassified}, sighting_id, NULL)) AS n_sightings"),
+            F.expr(f"max(if({unclassified}, NULL, struct(group0, group1))) AS subcategory"),
+        )
+        .withColumn("words", words_of("title"))
+    )
+
+
+def _themes(titles: DataFrame, min_titles: int) -> DataFrame:
+    """The phrases on whose ``usual`` subcategory most titles agree, and their ``strength``."""
+    return (
+        _with_phrases(titles)
+        .groupBy("theme", "subcategory")
+        .agg(F.expr("count(*) AS n"))
+        .groupBy("theme")
+        .agg(F.expr("sum(n) AS n_titles"), F.expr("max(struct(n, subcategory)) AS top"))
+        .where(f"top.n >= {min_titles:d} AND 2 * top.n > n_titles")
+        .selectExpr("theme", "top.subcategory AS usual", "top.n / n_titles * ln(top.n) AS strength")
     )
 
 
-def _phrases(titles: DataFrame) -> DataFrame:
-    """Each title with each distinct word and pair of words in it, numbers and short words aside."""
-    named = titles.withColumn("words", F.expr(r"filter(words, word -> word RLIKE r'^\D{3}')"))
+def _with_phrases(titles: DataFrame) -> DataFrame:
+    """Each title with its words and pairs of neighbours, without numbers and very short words."""
+    long_words = r"filter(words, word -> word RLIKE r'^(\p{Nd}|...)')"
     pairs = "transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))"
-    phrase = f"explode_outer(array_union(words, {pairs})) AS theme"
-    return named.selectExpr("title", "n_sightings", phrase)
+    phrases = rf"filter(array_union(words, {pairs}), phrase -> phrase NOT RLIKE r'\p{{Nd}}')"
+    shortened = titles.withColumn("words", F.expr(long_words))
+    return shortened.withColumn("theme", F.explode_outer(F.expr(phrases))).drop("words")

@@ -11,13 +11,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.learning.words import with_features, words_of
+from shelfgap.functions.words import stems_of, words_of
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.exports import write_table
 
 _WEIGHTS = ["broad_weight", "fine_weight"]
 
 
+def with_features(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every distinct ``feature`` of its whole ``title``.
+
+    The features are the hashes of its words, their stems and pairs of neighbouring stems. Every
+    title also has the feature 0, whose faint vote decides only when no other feature is known.
+    """
+    features = """array_distinct(concat(
+        array(0L),
+        transform(concat(words, stems), word -> xxhash64(word)),
+        transform(stems, (stem, i) -> xxhash64(stem, get(stems, i + 1)))))"""
+    split = rows.withColumns({"words": words_of("title"), "stems": stems_of("title")})
+    return split.selectExpr(*rows.columns, f"explode({features}) AS feature")
+
+
 @dataclass(frozen=True)
 class TitleVotes:
     """The model: one row per ``feature``, with the labels it votes for and its two weights."""
@@ -45,7 +59,7 @@ class TitleVotes:
         # The added title discounts features seen once, and the cube silences common words. Whole
         # numbers add up the same in any order, which makes predictions repeatable.
         weights = [
-            f"ceil(1e6 * pow(top.{n} / (n_titles + 1), 3)) AS {weight}"
+            f"if(feature = 0, 1, ceil(1e6 * pow(top.{n} / (n_titles + 1), 3))) AS {weight}"
             for n, weight in zip(("n_broad", "n_fine"), _WEIGHTS)
         ]
         return cls(favourites.selectExpr("feature", *[f"top.{name}" for name in labels], *weights))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.columns import CALL
+from shelfgap.columns import CALL, REPLY_FIELDS
 from shelfgap.functions.messages import FEWEST_FIELDS, reply_items
 from shelfgap.functions.numbers import percentage
 from shelfgap.operators.skew import salted_join
@@ -41,11 +41,11 @@ def aborted_runs(calls: DataFrame) -> DataFrame:
     return calls.where("status = 401").groupBy("run_id").agg(F.min("sent_at").alias("refused_at"))
 
 
-def judge_calls(calls: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
+def call_outcomes(calls: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """Replace each call's body by its ``outcome``, ``n_returned``, ``wait_seconds`` and ``next_step``."""
     named = " ".join(f"WHEN status = {code} THEN '{name}'" for code, name in NAMED_STATUSES.items())
     n_items = F.when(F.col("status") == 200, F.array_size(reply_items("body", FEWEST_FIELDS)))
-    judged = (
+    outcomes = (
         calls.withColumn("n_items", n_items)
         .drop("body")
         .distinct()
@@ -59,7 +59,7 @@ def judge_calls(calls: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFram
             "coalesce(n_items, 0) AS n_returned",
         )
     )
-    return judged.withColumn("rule", _rule(policy)).select(*judged.columns, "rule.*")
+    return outcomes.withColumn("rule", _rule(policy)).select(*outcomes.columns, "rule.*")
 
 
 def _rule(policy: CallPolicy) -> Column:
@@ -81,7 +81,7 @@ def lookup_stats(
 ) -> DataFrame:
     """Titles sent, answered and lost, errors, retries and the success rate; overall if ``by=()``."""
     sums = [F.expr(f"coalesce(sum({added}), 0) AS {name}") for name, added in _COUNTERS.items()]
-    counted = judge_calls(calls, policy).groupBy(*by).agg(*sums)
+    counted = call_outcomes(calls, policy).groupBy(*by).agg(*sums)
     return counted.withColumn("success_rate", percentage("total_success", "total_sent"))
 
 
@@ -95,10 +95,25 @@ def returned_fields(calls: DataFrame) -> DataFrame:
     """One row per field of each returned item, whatever fields the service chose to send."""
     once = calls.select(*CALL, "sent_at", "status", "body").distinct()
     return returned_items(once).selectExpr(
-        *CALL, "item_pos", "explode(item) AS (field, field_value)"
+        *CALL, "sent_at", "item_pos", "explode(item) AS (field, field_value)"
     )
 
 
+def field_profile(calls: DataFrame) -> DataFrame:
+    """Per returned field: how many items have and fill it, and from when to when it was sent.
+
+    The service changes its replies without notice. A field that is not ``declared`` is new, and a
+    declared one with an early ``last_sent_at`` has been dropped or renamed.
+    """
+    profile = returned_fields(calls).groupBy("field").agg(
+        F.expr("count(*) AS n_items"),
+        F.expr("count_if(field_value <> '') AS n_filled"),
+        F.expr("min(sent_at) AS first_sent_at"),
+        F.expr("max(sent_at) AS last_sent_at"),
+    )
+    return profile.withColumn("declared", F.col("field").isin(["title", *REPLY_FIELDS]))
+
+
 def calls_per_second(calls: DataFrame) -> DataFrame:
     """Each call with the calls in the second that ends with it: of all runs, and of its own."""
     counted = once = calls.select(*CALL, "sent_at", "status").distinct()
@@ -121,8 +136,8 @@ def pacing_report(calls: DataFrame, policy: CallPolicy) -> DataFrame:
     rates = calls_per_second(calls).select(
         *CALL, "sent_at", (F.col("calls_in_second") <= policy.requests_per_second).alias("within_rate")
     )
-    judged = judge_calls(calls, policy)
-    return judged.join(rates, [*CALL, "sent_at"]).select(
+    outcomes = call_outcomes(calls, policy)
+    return outcomes.join(rates, [*CALL, "sent_at"]).select(
         *CALL, "sender", "n_titles", "outcome", "n_returned", "within_rate"
     )
 

@@ -46,7 +46,7 @@ def key_coverage(listings: DataFrame, catalog: DataFrame, keys: Sequence[str] =
     listed = listings.select(*key_text(keys), F.expr("false AS wanted"))
     return (
         wanted.union(listed)
-        .groupBy(*keys)
+        .groupBy(*map(quoted, keys))
         .agg(F.expr("count_if(wanted) AS frequency"), F.expr("bool_or(NOT wanted) AS covered"))
         .where("frequency > 0")
     )

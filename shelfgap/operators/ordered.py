@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfgap.columns import quoted
 from shelfgap.operators.skew import find_hot_groups, sort_position
 
 
@@ -89,7 +90,8 @@ class OrderedGroups:
 
     def __init__(self, group: Sequence[str], order: Sequence[str], sampled_from: DataFrame):
         self._group = list(group)
-        self._order = list(order)
+        self._order = [quoted(name) for name in order]
+        self._position = sort_position(group, order)
         self._hot = find_hot_groups(sampled_from, group, order)
 
     def with_columns(self, rows: DataFrame, **functions: Running) -> DataFrame:
@@ -110,11 +112,10 @@ class OrderedGroups:
 
     def _slice_number(self) -> Column:
         """For a row of a hot group, the number of cuts up to it, found by binary search."""
-        position = sort_position(self._group, self._order)
         steps = [1 << bit for bit in reversed(range(self._hot.n_cuts.bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:
-            reaches = F.get(self._hot.cuts, passed + step - 1) <= position
+            reaches = F.get(self._hot.cuts, passed + step - 1) <= self._position
             return F.when(reaches, passed + step).otherwise(passed)
 
         found = F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgap.columns import quoted
+
 SLICE_ROWS_SETTING = "spark.shelfgap.sliceRows"
 BROADCAST_ROWS_SETTING = "spark.shelfgap.broadcastRows"
 
@@ -47,12 +49,16 @@ class HotGroups:
 
     def contain(self, group: Sequence[str]) -> Column:
         """Whether a row belongs to one of the hot groups."""
-        return F.xxhash64(*group).isin(list(self.slices))
+        return _hash(group).isin(list(self.slices))
 
 
 def sort_position(group: Sequence[str], order: Sequence[str]) -> Column:
     """A value that sorts rows by the hash of their group, and by ``order`` within it."""
-    return F.struct(F.xxhash64(*group).alias("group_hash"), *order)
+    return F.struct(_hash(group).alias("group_hash"), *map(quoted, order))
+
+
+def _hash(group: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, group))
 
 
 def find_hot_groups(
@@ -114,10 +120,10 @@ def salted_join(
     if hot is None:
         return rows.join(lookup, list(on), how)
     shares = ", ".join(f"{group_hash}L, {n}" for group_hash, n in hot.slices.items())
-    n_salts = F.when(hot.contain(on), F.expr(f"map({shares})")[F.xxhash64(*on)]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), n_salts))
+    n_salts = F.when(hot.contain(on), F.expr(f"map({shares})")[_hash(on)]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, salt_by)), n_salts))
     # Equal keys hash alike only if they have the same type.
-    alike = lookup.withColumns({name: lookup[name].cast(rows.schema[name].dataType) for name in on})
+    alike = lookup.withColumns({n: F.col(quoted(n)).cast(rows.schema[n].dataType) for n in on})
     copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

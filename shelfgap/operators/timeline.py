@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfgap.columns import KEY
 from shelfgap.functions.keys import key_text
 from shelfgap.functions.numbers import percentage
-from shelfgap.operators.coverage import catalog_key_count, distinct_keys
+from shelfgap.operators.coverage import catalog_key_count, distinct_keys, key_frequency
 
 _DAY = "unix_date(to_date(seen_at))"
 
@@ -80,6 +80,31 @@ def gap_spells(sightings: DataFrame, catalog: DataFrame, min_days: int = 14) ->
     )
 
 
+def gap_changes(sightings: DataFrame, catalog: DataFrame, days: int = 7) -> DataFrame:
+    """The gaps that ``opened`` or ``closed`` in the last ``days`` dates, against as many before.
+
+    ``n_ads`` counts the ads that now cover a closed gap, or that used to cover an opened one.
+    """
+    start = _calendar(sightings).stop - days
+
+    def since(day: int) -> str:
+        return f"seen_at >= to_timestamp_ntz(date_from_unix_date({day}))"
+
+    periods = (
+        sightings.where(since(start - days))
+        .groupBy(key_text())
+        .agg(
+            F.expr(f"bool_and({since(start)}) AS only_now"),
+            F.expr(f"NOT bool_or({since(start)}) AS only_before"),
+            F.expr("count(DISTINCT site, ad_id) AS n_ads"),
+            F.expr("max(seen_at) AS last_seen_at"),
+        )
+    )
+    changed = periods.where("only_now OR only_before").join(key_frequency(catalog), KEY)
+    change_kind = "if(only_now, 'closed', 'opened') AS change_kind"
+    return changed.selectExpr(*KEY, "frequency", change_kind, "n_ads", "last_seen_at")
+
+
 def _days_seen(sightings: DataFrame) -> DataFrame:
     return sightings.select(*key_text(), F.expr(f"{_DAY} AS day")).distinct()
 

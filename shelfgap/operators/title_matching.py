@@ -12,9 +12,10 @@ rarest tokens instead. Neither way misses a match.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.functions.words import tokens_of
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.workspace import materialise
 
@@ -24,11 +25,6 @@ _MAX_TOKENS = 16
 _MAX_LEFT_OUT = 4
 
 
-def title_tokens(title: Column | str) -> Column:
-    """The distinct runs of letters and digits in a lower-cased title."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{Nd}]+"), 0))
-
-
 def best_title_matches(listings: DataFrame, catalog: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Per ``entry_id``, the most similar ``listing_title``, if it reaches ``threshold``."""
     if not 0 < threshold <= 1:
@@ -53,7 +49,7 @@ def best_title_matches(listings: DataFrame, catalog: DataFrame, threshold: float
     found = salted_join(materialise(best, "title-matches"), texts, ["partner"], salt_by=["id"])
     entries = catalog.selectExpr("entry_id", "title", "xxhash64(title) AS id")
     # So far titles and tokens were hashes; the similarity reported comes from the texts.
-    ours, theirs = title_tokens("title"), title_tokens("listing_title")
+    ours, theirs = tokens_of("title"), tokens_of("listing_title")
     exact = F.try_divide(F.size(F.array_intersect(ours, theirs)), F.size(F.array_union(ours, theirs)))
     return (
         salted_join(entries, found, ["id"], salt_by=["entry_id"])
@@ -71,7 +67,7 @@ def _profiles(listings: DataFrame, catalog: DataFrame, least: Fraction) -> DataF
     titles = catalog.selectExpr("title", "true AS wanted").union(listings.selectExpr("title", "false"))
 
     def mentions(rows: DataFrame) -> DataFrame:
-        tokenised = rows.select("*", title_tokens("title").alias("tokens"))
+        tokenised = rows.select("*", tokens_of("title").alias("tokens"))
         return tokenised.selectExpr(
             "xxhash64(title) AS id", "wanted", "size(tokens) AS size", "explode_outer(tokens) AS token"
         )

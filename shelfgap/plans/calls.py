@@ -12,15 +12,25 @@ def lookup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_log.lookup_stats(read_table(spark, data_dir, "lookup_calls"))
 
 
+def lookup_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same statistics over all runs together."""
+    return call_log.lookup_stats(read_table(spark, data_dir, "lookup_calls"), by=())
+
+
 def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's outcome, with the wait and next step that the retry rules demand."""
-    judged = call_log.judge_calls(read_table(spark, data_dir, "lookup_calls"))
-    return judged.select(*CALL, "outcome", "n_returned", "wait_seconds", "next_step")
+    outcomes = call_log.call_outcomes(read_table(spark, data_dir, "lookup_calls"))
+    return outcomes.select(*CALL, "outcome", "n_returned", "wait_seconds", "next_step")
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every item that the service returned."""
-    return call_log.returned_fields(read_table(spark, data_dir, "lookup_calls"))
+    return call_log.returned_fields(read_table(spark, data_dir, "lookup_calls")).drop("sent_at")
+
+
+def reply_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the service returns, how often they are filled, and since when."""
+    return call_log.field_profile(read_table(spark, data_dir, "lookup_calls"))
 
 
 def lookup_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,31 @@
 """What the call log queries compute, in DuckDB SQL."""
 
+from shelfgap.columns import REPLY_FIELDS
 from shelfgap.plans.shared_sql import CALLS
 
-LOOKUP_STATS = f"""
-WITH {CALLS},
+_FLAGGED = f"""{CALLS},
 flagged AS (
     SELECT *, coalesce(status IS NULL AND failure = 'timeout', false) AS timed_out,
         coalesce(status = 429 OR status >= 500, false) AS overloaded
     FROM calls
-),
-counts AS (
-    SELECT run_id,
-        sum(n_titles)::BIGINT AS total_sent,
-        sum(coalesce(len(items), 0))::BIGINT AS total_success,
-        sum(if(attempt >= 2 AND (timed_out OR overloaded), n_titles, 0))::BIGINT AS total_failed,
-        count(*) FILTER (status = 429) AS rate_limit_hits,
-        sum(if(timed_out, n_titles, 0))::BIGINT AS timeout_errors,
-        sum(CASE WHEN status = 200 THEN (items IS NULL)::INT
-                 WHEN timed_out OR overloaded THEN 0
-                 ELSE n_titles END)::BIGINT AS other_errors,
-        count(*) FILTER (overloaded OR timed_out AND attempt < 2) AS retry_count
-    FROM flagged GROUP BY run_id
-)
-SELECT *, coalesce(total_success / nullif(total_sent, 0) * 100, 0) AS success_rate FROM counts
-"""
+)"""
+
+_STATISTICS = """
+    coalesce(sum(n_titles), 0)::BIGINT AS total_sent,
+    coalesce(sum(len(items)), 0)::BIGINT AS total_success,
+    coalesce(sum(n_titles) FILTER (attempt >= 2 AND (timed_out OR overloaded)), 0)::BIGINT
+        AS total_failed,
+    count(*) FILTER (status = 429) AS rate_limit_hits,
+    coalesce(sum(n_titles) FILTER (timed_out), 0)::BIGINT AS timeout_errors,
+    coalesce(sum(CASE WHEN status = 200 THEN (items IS NULL)::INT
+                      WHEN NOT (timed_out OR overloaded) THEN n_titles END), 0)::BIGINT
+        AS other_errors,
+    count(*) FILTER (overloaded OR timed_out AND attempt < 2) AS retry_count,
+    coalesce(total_success / nullif(total_sent, 0) * 100, 0) AS success_rate"""
+
+LOOKUP_STATS = f"WITH {_FLAGGED} SELECT run_id, {_STATISTICS} FROM flagged GROUP BY run_id"
+
+LOOKUP_SUCCESS_RATE = f"WITH {_FLAGGED} SELECT {_STATISTICS} FROM flagged"
 
 LOOKUP_OUTCOMES = f"""
 WITH {CALLS},
@@ -58,6 +60,15 @@ SELECT run_id, batch_no, attempt, item_pos, entry.key AS field,
 FROM returned, json_each(item) AS entry GROUP BY ALL
 """
 
+REPLY_FIELD_PROFILE = f"""
+SELECT field, count(*) AS n_items, count(nullif(field_value, '')) AS n_filled,
+    min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,
+    field IN {["title", *REPLY_FIELDS]} AS declared
+FROM ({PARSE_RESPONSES})
+JOIN (SELECT DISTINCT * FROM lookup_calls) USING (run_id, batch_no, attempt)
+GROUP BY field
+"""
+
 LOOKUP_RATE_AUDIT = """
 WITH calls AS (SELECT DISTINCT run_id, batch_no, attempt, sent_at, status FROM lookup_calls)
 SELECT this.*, count(*) AS calls_in_second,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.columns import KEY, MACHINE
 from shelfgap.jobs.analysis import run_analysis
-from shelfgap.operators import breakdowns, closing_plan, coverage, timeline
-from shelfgap.sources.tables import read_tables
+from shelfgap.operators import breakdowns, closing_plan, coverage, searches, timeline
+from shelfgap.sources.tables import read_table, read_tables
 from shelfgap.sources.workspace import new_folder
 
 
@@ -19,6 +19,16 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.coverage_report(*_inputs(spark, data_dir))
 
 
+def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog keys that no listing has, and how much each is wanted."""
+    return coverage.missing_keys(*_inputs(spark, data_dir))
+
+
+def covered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog keys that some listing has, and how much each is wanted."""
+    return coverage.covered_keys(*_inputs(spark, data_dir))
+
+
 def gaps_by_brand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps when brand and model must match too."""
     return coverage.coverage_gaps(*_inputs(spark, data_dir), keys=[*KEY, *MACHINE])
@@ -89,6 +99,17 @@ def gap_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.gap_spells(*_inputs(spark, data_dir))
 
 
+def gap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps that opened or closed in the last week."""
+    return timeline.gap_changes(*_inputs(spark, data_dir))
+
+
+def gap_search_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl has ever searched for each missing key."""
+    pages = read_table(spark, data_dir, "page_snapshots")
+    return searches.gap_search_evidence(*_inputs(spark, data_dir), pages)
+
+
 def gap_closing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty machines whose spares should be listed first."""
     return closing_plan.gap_closing_plan(*_inputs(spark, data_dir))

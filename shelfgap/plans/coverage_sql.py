@@ -33,6 +33,10 @@ SELECT (SELECT count(*) FROM wanted) AS total_combinations,
 FROM wanted SEMI JOIN sightings USING ({KEY})
 """
 
+MISSING_KEYS = f"WITH {COVERAGE} SELECT * FROM missing"
+
+COVERED_KEYS = f"WITH {COVERAGE} SELECT * FROM wanted SEMI JOIN sightings USING ({KEY})"
+
 GAPS_BY_BRAND_MODEL = f"""
 WITH {COVERAGE}
 SELECT *, 'отсутствует' AS reason, count(*) AS frequency
@@ -203,3 +207,35 @@ SELECT {KEY}, min(seen_date) AS first_date, max(seen_date) AS last_date, count(*
          ELSE 'interruption' END AS kind
 FROM unlisted, ends GROUP BY {KEY}, spell, opens, closes HAVING count(*) >= 14
 """
+
+GAP_CHANGES = f"""
+WITH {COVERAGE},
+weekly AS (
+    SELECT {KEY}, frequency,
+        ((SELECT max(seen_at) FROM sightings)::DATE - seen_at::DATE) // 7 AS weeks_ago,
+        count(DISTINCT (site, ad_id)) AS n_ads, max(seen_at) AS last_seen_at
+    FROM sightings JOIN wanted USING ({KEY}) GROUP BY {KEY}, frequency, weeks_ago
+)
+SELECT {KEY}, frequency, if(weeks_ago = 0, 'closed', 'opened') AS change_kind, n_ads, last_seen_at
+FROM weekly WHERE weeks_ago <= 1 QUALIFY count(*) OVER (PARTITION BY {KEY}) = 1
+"""
+
+
+def _spaced_words(text: str) -> str:
+    words = rf"regexp_extract_all(replace(lower({text}), 'ё', 'е'), '[\pL\pM]+|\p{{Nd}}+')"
+    return f"coalesce(array_to_string({words}, ' '), '')"
+
+
+GAP_SEARCH_EVIDENCE = f"""
+WITH {COVERAGE},
+phrased AS (
+    SELECT *, {_spaced_words("coalesce(nullif(group2, ''), nullif(group1, ''), group0)")} AS phrase
+    FROM missing
+),
+searches AS (SELECT site, fetched_at, {_spaced_words("search_text")} AS words FROM page_snapshots)
+SELECT phrased.*, count(site) AS n_pages, count(DISTINCT site) AS n_sites,
+    max(fetched_at) AS last_searched_at
+FROM phrased
+LEFT JOIN searches ON phrase <> '' AND contains(' ' || words || ' ', ' ' || phrase || ' ')
+GROUP BY ALL
+"""

@@ -20,6 +20,8 @@ _OVERLAID = ", ".join(
     for name in LISTING_FIELDS
 )
 
+BATCH_LISTINGS = f"WITH {BATCHED} SELECT row_id, run_id, batch_no, listing_pos FROM batched"
+
 BUILD_REQUESTS = f"""
 WITH {BATCHED}
 SELECT run_id, batch_no, min(row_id) AS first_row_id, list(title ORDER BY row_id) AS titles,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.functions.cards import register_page_cards
 from shelfgap.jobs.extraction import run_extraction
 from shelfgap.jobs.pages_to_gaps import run_pages_to_gaps
 from shelfgap.operators import extraction
@@ -22,6 +23,16 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_extraction(_pages(spark, data_dir), new_folder(spark, "extraction"))
 
 
+def explode_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card with its fields as found, null where absent, by way of the SQL function."""
+    register_page_cards(spark)
+    return spark.sql(
+        """SELECT snapshot_id, card_pos, card.*
+           FROM {pages} LATERAL VIEW posexplode(page_cards(html)) AS card_pos, card""",
+        pages=_pages(spark, data_dir),
+    )
+
+
 def card_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card on the pages, and why extraction keeps or drops it."""
     return extraction.audit_cards(_pages(spark, data_dir))

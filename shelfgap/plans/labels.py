@@ -4,8 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgap.jobs.label_cache import LabelCache
+from shelfgap.columns import LABELS
+from shelfgap.jobs import label_cache
 from shelfgap.operators import labels
+from shelfgap.service.label_table import label_table_service
 from shelfgap.sources.tables import read_table, read_tables
 from shelfgap.sources.workspace import new_folder
 
@@ -14,8 +16,7 @@ CACHE_EXPIRY = datetime(2025, 2, 1)
 
 def label_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cache of labels after the recorded replies have been merged into it."""
-    cache = LabelCache(spark, new_folder(spark, "label-cache"))
-    cache.merge_answers(read_table(spark, data_dir, "title_labels"))
+    cache = _filled_cache(read_table(spark, data_dir, "title_labels"))
     cache.merge_replies(read_table(spark, data_dir, "lookup_calls"))
     return cache.read()
 
@@ -26,6 +27,14 @@ def titles_to_look_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.titles_to_look_up(listings, answers, CACHE_EXPIRY)
 
 
+def enrich_with_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing labelled, with only the new and stale titles sent to the service, once each."""
+    listings, answers = read_tables(spark, data_dir, "raw_ads", "title_labels")
+    cache, service = _filled_cache(answers), label_table_service(answers)
+    enriched = label_cache.enrich_with_cache(listings, cache, service, CACHE_EXPIRY)
+    return enriched.select("row_id", "title", "origin", *LABELS)
+
+
 def enrich_from_cache_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing with the labels that were known when it was seen."""
     return labels.labels_as_of(*read_tables(spark, data_dir, "raw_ads", "title_labels"))
@@ -39,3 +48,10 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that carry different categories in different sightings."""
     return labels.label_conflicts(read_table(spark, data_dir, "enriched_ads"))
+
+
+def _filled_cache(answers: DataFrame) -> label_cache.LabelCache:
+    spark = answers.sparkSession
+    cache = label_cache.LabelCache(spark, new_folder(spark, "label-cache"))
+    cache.merge_answers(answers)
+    return cache

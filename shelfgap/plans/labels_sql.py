@@ -31,6 +31,13 @@ WHERE answered_at IS NULL OR answered_at < TIMESTAMP '2025-02-01'
 GROUP BY ALL
 """
 
+ENRICH_WITH_CACHE = f"""
+WITH {LATEST_LABELS}
+SELECT row_id, title, if(answered_at >= TIMESTAMP '2025-02-01', 'cache', 'reply') AS origin,
+    {_LABELS}
+FROM raw_ads LEFT JOIN latest_labels USING (title)
+"""
+
 ENRICH_FROM_CACHE_AS_OF = f"""
 SELECT row_id, label_id, answered_at, {_LABELS}
 FROM raw_ads LEFT JOIN title_labels ON raw_ads.title = title_labels.title AND answered_at <= seen_at

@@ -14,11 +14,13 @@ except ImportError:
     requests = None
 
 
-def http_service(url: str, api_key: str, policy: CallPolicy = CallPolicy()) -> Service:
+def http_service(
+    url: str, api_key: str, policy: CallPolicy = CallPolicy(), keeps_order: bool = True
+) -> Service:
     """A service that takes each batch as a POST to ``url``, over one connection per task."""
     if requests is None:
         raise ImportError("Calling a service over HTTP needs the requests package")
-    return Service(partial(_connect, url), api_key, policy)
+    return Service(partial(_connect, url), api_key, policy, keeps_order)
 
 
 @contextmanager

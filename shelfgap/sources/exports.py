@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfgap.sources.filesystem import matches_any
+from shelfgap.sources.filesystem import is_file, matches_any
 
 # Standard CSV: quotes are doubled, nothing is trimmed, and an empty value is an empty field.
 _CSV_DIALECT = {
@@ -74,8 +74,8 @@ def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     spark = rows.sparkSession
     if holds_output(spark, path):
         return rows.write.mode("overwrite")
-    if matches_any(spark, f"{path}/*"):
-        raise FileExistsError(f"{path} holds files that are not an earlier output")
+    if is_file(spark, path) or matches_any(spark, f"{path}/*"):
+        raise FileExistsError(f"{path} exists and is not an earlier output")
     return rows.write.mode("append")
 
 

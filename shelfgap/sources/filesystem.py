@@ -13,6 +13,11 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return len(_statuses(spark, pattern)) > 0
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a folder."""
+    return any(status.isFile() for status in _statuses(spark, path))
+
+
 def _statuses(spark: SparkSession, pattern: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []

@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfgap.session import ship_code_with_tasks
 
@@ -34,7 +33,8 @@ def read_html_folder(spark: SparkSession, folder: str, pattern: str = "*.html")
     )
     return files.selectExpr(
         "substring_index(path, '/', -1) AS file_name",
-        "validate_utf8(cast(content AS string)) AS html",
+        """if(is_valid_utf8(string(content)), string(content),
+              raise_error(path || ' is not valid UTF-8')) AS html""",
     )
 
 

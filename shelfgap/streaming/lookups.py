@@ -72,7 +72,7 @@ class ReplyMatcher:
             *CALL,
             "sent_at",
             "item_pos",
-            echoed_title().alias("title"),
+            echoed_title(F.col("item")).alias("title"),
             *[F.expr(f"coalesce(item.{level}, '') AS {level}") for level in KEY],
         )
         asked = listings.select("row_id", "run_id", "title", "seen_at")

@@ -8,6 +8,7 @@ from shelfgap.operators.skew import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
 from shelfgap.session import local_session
 from shelfgap.sources.tables import SCHEMAS
 from tests.support.awkward import awkward_tables
+from tests.support.services import RecordingService
 from tests.support.tables import save_table, settings
 
 # Under these settings a few dozen rows take the same paths as a huge, skewed table.
@@ -22,7 +23,7 @@ AS_IF_HUGE = {
 def spark() -> Iterator[SparkSession]:
     # The clocks of this zone jump within the tables' dates, and no result may notice.
     session = local_session(settings={"spark.sql.session.timeZone": "America/New_York"}, memory="4g")
-    session.sparkContext.setLogLevel("OFF")
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
@@ -65,3 +66,8 @@ def data_dir(request) -> str:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def service(tmp_path) -> RecordingService:
+    return RecordingService(tmp_path)

@@ -198,6 +198,7 @@ class _Maker(Random):
             page = self.choice([whole + "</html>"] * 6 + [whole.removesuffix("</DIV>"), "", None])
             pages.append(
                 {"snapshot_id": snapshot_id, "fetched_at": self.moment(1), "html": page}
+                | {"search_text": self.choice([None, "", "Щётка для севера", "севера 007", "для"])}
                 | self.values("site")
             )
         return pages

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -108,6 +109,11 @@ def key_of(row: dict, columns: Iterable[str] = KEY) -> tuple[str, ...]:
     return tuple(row.get(name) or "" for name in columns)
 
 
+def amount_of(price: str | None) -> int:
+    plain = re.fullmatch("([0-9]{1,12})₽", (price or "").replace(" ", "").replace("\u00a0", ""))
+    return int(plain[1]) if plain else 0
+
+
 def latest(rows: Iterable[dict], group: list[str], order: list[str]) -> dict[tuple, dict]:
     in_order = sorted(rows, key=lambda row: [row[name] for name in order])
     return {tuple(row[name] for name in group): row for row in in_order}

@@ -1,11 +1,13 @@
 """Build, save, load and compare small tables."""
 
 import csv
+import io
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from html import escape
 from pathlib import Path
 
 import pyarrow as pa
@@ -61,6 +63,14 @@ def key(*levels: str | None, **columns) -> dict:
     return {f"group{depth}": level for depth, level in enumerate(levels)} | columns
 
 
+def page(*titles: str) -> str:
+    """A page in the standard markup with one card per title, with ids from 1."""
+    return "".join(
+        f'<div data-item-id="{n}"><a data-marker="item-title" href="/{n}">{escape(title)}</a></div>'
+        for n, title in enumerate(titles, 1)
+    )
+
+
 def reply(*items: dict) -> str:
     """A usable reply body."""
     return json.dumps({"processed_data": list(items)})
@@ -93,6 +103,12 @@ def json_output(folder: str | Path) -> list[dict]:
     return [json.loads(line) for path in parts for line in path.read_bytes().splitlines()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     for name, value in values.items():

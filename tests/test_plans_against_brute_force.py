@@ -49,6 +49,15 @@ def test_stream_extract_listings(spark, data_dir):
     assert bag(streams.stream_extract_listings(spark, data_dir)) == bag(expected)
 
 
+def test_explode_cards(spark, data_dir):
+    expected = [
+        (page["snapshot_id"], position, *card.values())
+        for page in load_rows(data_dir, "page_snapshots")
+        for position, card in enumerate(brute_force.cards(page["html"]))
+    ]
+    assert bag(extraction.explode_cards(spark, data_dir)) == bag(expected)
+
+
 def test_card_audit(spark, data_dir):
     def verdict(card):
         by_title = {None: "no_title", "": "blank_title"}.get(card["title"], "kept")
