@@ -50,13 +50,15 @@ def reply_items(body: str = "body", fields: Sequence[str] | None = None) -> Colu
         item, cleaned = "map<string, string>", f"transform({items}, item -> {_LAST_OF_EACH_NAME})"
     # The JSON reader stops after the first value. Inside an envelope, text after it is an error.
     envelope = f"""concat('{{"replies":[', {body}, '],"closed":true}}')"""
-    schema = f"replies array<struct<processed_data array<{item}>>>, closed boolean, malformed string"
+    reply = f"struct<processed_data array<{item}>>"
+    schema = f"replies array<{reply}>, closed boolean, malformed string"
     # Passing the parsed body through a lambda parses it once, however often it is used.
     return F.expr(
         f"""transform(array(from_json({envelope}, '{schema}', {_STRICT_JSON})), parsed ->
             CASE WHEN parsed.closed AND parsed.malformed IS NULL AND size(parsed.replies) = 1 THEN
                 CASE WHEN forall({items}, item -> item IS NOT NULL) THEN {cleaned}
-                     WHEN NOT array_contains(json_object_keys({body}), 'processed_data') THEN array()
+                     WHEN NOT array_contains(json_object_keys({body}), 'processed_data')
+                         THEN array()
                 END
             END)[0]"""
     )

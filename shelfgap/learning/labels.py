@@ -84,6 +84,8 @@ def doubt_labels(sightings: DataFrame, title_labels: DataFrame) -> DataFrame:
     agrees = [f"{level} = voted_{level}" for level in KEY]
     broad = f"sum(if({' AND '.join(agrees[:-1])}, broad_weight, 0)) / sum(broad_weight)"
     fine = f"sum(if({' AND '.join(agrees)}, fine_weight, 0)) / sum(fine_weight)"
-    doubts = ballots.groupBy(claim).agg(F.expr(f"coalesce(1 - ({broad} + {fine}) / 2, 0.5D) AS doubt"))
-    scored = salted_join(claims.distinct(), doubts, claim, salt_by=["sighting_id"], sampled_from=claims)
+    doubt = F.expr(f"coalesce(1 - ({broad} + {fine}) / 2, 0.5D) AS doubt")
+    doubts = ballots.groupBy(claim).agg(doubt)
+    once = claims.distinct()
+    scored = salted_join(once, doubts, claim, salt_by=["sighting_id"], sampled_from=claims)
     return scored.select("sighting_id", "doubt")

@@ -33,12 +33,13 @@ class PriceModel:
 
     @classmethod
     def fit(cls, ads: DataFrame, path: str) -> "PriceModel":
-        """Learn from a stored table of ads with a positive ``amount``, saving the model at ``path``."""
+        """Learn from a stored table of ads with a positive ``amount``, and save to ``path``."""
         model = cls({})
         for name, columns in _FACTORS.items():
             # One imagined ad without any effect keeps a small group near its wider one.
             trust = "count(*) / (count(*) + 1)" if columns else "1"
-            effect = F.expr(f"percentile_approx(ln(amount) - estimate, 0.5, 1000) * {trust} AS effect")
+            median = "percentile_approx(ln(amount) - estimate, 0.5, 1000)"
+            effect = F.expr(f"{median} * {trust} AS effect")
             fitted = model._with_estimate(ads).groupBy(columns).agg(effect)
             model = cls(model.factors | {name: write_table(fitted, f"{path}/{name}")})
         return model

@@ -54,7 +54,7 @@ def unclassified_themes(sightings: DataFrame, min_titles: int = 2) -> DataFrame:
 
 
 def _titles(sightings: DataFrame) -> DataFrame:
-    """Each title with its words, its unclassified sightings, and a subcategory if it ever got one."""
+    """Each title with its words, its unclassified sightings, and a subcategory if it got one."""
     unclassified = f"concat({', '.join(KEY)}) = ''"
     return (
         sightings.where("trim(title) <> ''")

@@ -40,7 +40,7 @@ class TitleVotes:
 
     @classmethod
     def fit(cls, examples: DataFrame, labels: Sequence[str]) -> "TitleVotes":
-        """Learn from rows with a ``title`` and ``labels`` without nulls, the last being the fine one."""
+        """Learn from rows with a ``title`` and non-null ``labels``, of which the last is fine."""
         *broad, fine = labels
         label = ", ".join(labels)
         favourites = (

@@ -94,7 +94,7 @@ def coverage_by_key_choice(
     columns = sorted({name for keys in choices.values() for name in keys})
     wanted = catalog.select(*key_text(columns), F.expr("true AS wanted"))
     listed = sightings.select(*key_text(columns), F.expr("false AS wanted"))
-    keys = F.create_map(*[c for name, keys in choices.items() for c in (F.lit(name), F.array(*keys))])
+    keys = F.map_from_arrays(F.lit(list(choices)), F.array([F.array(*c) for c in choices.values()]))
     counts = (
         with_blank_row(wanted.union(listed).distinct())
         .select("wanted", F.explode(keys).alias("key_choice", "key"))
@@ -141,7 +141,10 @@ def coverage_by_region(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     covered = (
         salted_join(region_keys, reach, KEY, "left", salt_by=["region"], sampled_from=rows)
         .groupBy("region")
-        .agg(F.expr("count(n_regions) AS covered_keys"), F.expr("count_if(n_regions = 1) AS sole_keys"))
+        .agg(
+            F.expr("count(n_regions) AS covered_keys"),
+            F.expr("count_if(n_regions = 1) AS sole_keys"),
+        )
     )
     ads = rows.groupBy("region").agg(F.expr("count(DISTINCT site, ad_id) AS n_ads"))
     return (
@@ -159,7 +162,7 @@ def coverage_by_region(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def channel_gaps(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per site, the catalog keys that it lacks, by ``priority``, and their supply on other sites."""
+    """Per site, the catalog keys that it lacks, by ``priority``, and their supply elsewhere."""
     site_keys = materialise(
         sightings.groupBy("site", *key_text()).agg(F.expr("count(DISTINCT ad_id) AS n_ads")),
         "site-keys",
@@ -179,7 +182,9 @@ def _lacking(site_keys: DataFrame, catalog: DataFrame, in_group: str) -> DataFra
     """Each catalog key with each site of one group that lacks it; no other pair is ever formed."""
     sites = f"collect_set(if({in_group}, site, NULL))"
     supply = site_keys.groupBy(KEY).agg(
-        F.expr(f"{sites} AS listed_on"), F.expr("count(*) AS n_sites"), F.expr("sum(n_ads) AS n_ads")
+        F.expr(f"{sites} AS listed_on"),
+        F.expr("count(*) AS n_sites"),
+        F.expr("sum(n_ads) AS n_ads"),
     )
     unlisted_on = F.array_except(
         site_keys.selectExpr(sites).scalar(), F.expr("coalesce(listed_on, array())")

@@ -30,7 +30,8 @@ _COUNTERS = {
     "rate_limit_hits": "int(outcome = 'rate_limited')",
     "timeout_errors": "if(outcome = 'timeout', n_titles, 0)",
     "other_errors": (
-        "CASE WHEN outcome = 'bad_body' THEN 1 WHEN next_step IN ('abort', 'drop') THEN n_titles END"
+        "CASE WHEN outcome = 'bad_body' THEN 1 "
+        "WHEN next_step IN ('abort', 'drop') THEN n_titles END"
     ),
     "retry_count": "int(next_step = 'retry' OR outcome IN ('rate_limited', 'server_error'))",
 }
@@ -42,7 +43,7 @@ def aborted_runs(calls: DataFrame) -> DataFrame:
 
 
 def call_outcomes(calls: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
-    """Replace each call's body by its ``outcome``, ``n_returned``, ``wait_seconds`` and ``next_step``."""
+    """Each call with ``outcome``, ``n_returned``, ``wait_seconds`` and ``next_step``; no body."""
     named = " ".join(f"WHEN status = {code} THEN '{name}'" for code, name in NAMED_STATUSES.items())
     n_items = F.when(F.col("status") == 200, F.array_size(reply_items("body", FEWEST_FIELDS)))
     outcomes = (
@@ -79,14 +80,14 @@ def _rule(policy: CallPolicy) -> Column:
 def lookup_stats(
     calls: DataFrame, by: Sequence[str] = ("run_id",), policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
-    """Titles sent, answered and lost, errors, retries and the success rate; overall if ``by=()``."""
+    """Titles sent, answered and lost, errors, retries and success rate; overall if ``by=()``."""
     sums = [F.expr(f"coalesce(sum({added}), 0) AS {name}") for name, added in _COUNTERS.items()]
     counted = call_outcomes(calls, policy).groupBy(*by).agg(*sums)
     return counted.withColumn("success_rate", percentage("total_success", "total_sent"))
 
 
 def returned_items(calls: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``item`` of each usable reply, with ``item_pos``. Repeated calls stay repeated."""
+    """One row per ``item`` of each usable reply, with ``item_pos``; repeated calls repeat them."""
     items = F.posexplode(reply_items("body", fields)).alias("item_pos", "item")
     return calls.where("status = 200").select(*CALL, "sent_at", items)
 
@@ -119,7 +120,8 @@ def calls_per_second(calls: DataFrame) -> DataFrame:
     counted = once = calls.select(*CALL, "sent_at", "status").distinct()
     for name, scope in (("calls_in_second", []), ("own_calls", ["run_id"])):
         counts = _trailing_counts(once, scope).withColumnRenamed("count", name)
-        counted = salted_join(counted, counts, [*scope, "sent_at"], salt_by=CALL, sampled_from=calls)
+        instant = [*scope, "sent_at"]
+        counted = salted_join(counted, counts, instant, salt_by=CALL, sampled_from=calls)
     return counted.select(*once.columns, "calls_in_second", "own_calls")
 
 
@@ -134,7 +136,7 @@ def pacing_report(calls: DataFrame, policy: CallPolicy) -> DataFrame:
     ``within_rate`` is measured from the logged times of all senders together.
     """
     rates = calls_per_second(calls).select(
-        *CALL, "sent_at", (F.col("calls_in_second") <= policy.requests_per_second).alias("within_rate")
+        *CALL, "sent_at", F.expr(f"calls_in_second <= {policy.requests_per_second} AS within_rate")
     )
     outcomes = call_outcomes(calls, policy)
     return outcomes.join(rates, [*CALL, "sent_at"]).select(

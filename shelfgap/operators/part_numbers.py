@@ -60,7 +60,8 @@ def _already_counted(cases: DataFrame, supply: DataFrame) -> DataFrame:
     suspects = salted_join(supply, cases, ["number"], salt_by=AD).selectExpr(
         "number", "more_popular", *AD, "explode(more_popular) AS other"
     )
-    confirmed = suspects.join(supply.selectExpr(*AD, "number AS other"), [*AD, "other"], "left_semi")
+    others = supply.selectExpr(*AD, "number AS other")
+    confirmed = suspects.join(others, [*AD, "other"], "left_semi")
     return confirmed.groupBy("number", "more_popular").agg(
         F.expr("count(DISTINCT site, ad_id) AS n_ads")
     )
@@ -92,7 +93,9 @@ def interchangeable_number_coverage(sightings: DataFrame, catalog: DataFrame) ->
 
     listed = sightings.select(*AD, F.explode(part_numbers()).alias("node"))
     supply = (
-        salted_join(listed.distinct(), components, ["node"], "left", salt_by=AD, sampled_from=listed)
+        salted_join(
+            listed.distinct(), components, ["node"], "left", salt_by=AD, sampled_from=listed
+        )
         .groupBy(F.expr("coalesce(component, node) AS component"))
         .agg(F.expr("count(DISTINCT site, ad_id) AS n_ads"))
     )
@@ -108,7 +111,7 @@ def interchangeable_number_coverage(sightings: DataFrame, catalog: DataFrame) ->
         "number AS part_number",
         "family",
         "family_size",
-        "CASE WHEN is_listed THEN 'directly' WHEN n_ads > 0 THEN 'by_family' ELSE 'no' END AS listed",
+        "if(is_listed, 'directly', if(n_ads > 0, 'by_family', 'no')) AS listed",
         "coalesce(n_ads, 0) AS n_ads",
     )
 

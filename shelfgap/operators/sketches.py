@@ -32,7 +32,7 @@ def weekly_ad_sketches(sightings: DataFrame) -> DataFrame:
 
 
 def estimate_distinct_ads(sketches: DataFrame) -> DataFrame:
-    """``approx_ads`` per ``group0`` and week, and for all weeks together with null ``week_start``."""
+    """``approx_ads`` per ``group0`` and week, and over all weeks with a null ``week_start``."""
     weekly = sketches.selectExpr("group0", "week_start", "sketch")
     overall = sketches.groupBy("group0").agg(F.expr("hll_union_agg(sketch) AS sketch"))
     return weekly.unionByName(overall, allowMissingColumns=True).selectExpr(

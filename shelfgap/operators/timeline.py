@@ -115,7 +115,7 @@ def _calendar(sightings: DataFrame) -> range:
 
 
 def _daily_balance(changes: DataFrame, sightings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per date of the calendar, the keys gained and lost by ``changes`` and their running balance."""
+    """Per date of the calendar, the keys gained and lost by ``changes``, and their balance."""
     calendar = _calendar(sightings)
     quiet_days = changes.sparkSession.range(calendar.start, calendar.stop, numPartitions=1)
     daily = (

@@ -25,7 +25,9 @@ _MAX_TOKENS = 16
 _MAX_LEFT_OUT = 4
 
 
-def best_title_matches(listings: DataFrame, catalog: DataFrame, threshold: float = 0.7) -> DataFrame:
+def best_title_matches(
+    listings: DataFrame, catalog: DataFrame, threshold: float = 0.7
+) -> DataFrame:
     """Per ``entry_id``, the most similar ``listing_title``, if it reaches ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -50,7 +52,7 @@ def best_title_matches(listings: DataFrame, catalog: DataFrame, threshold: float
     entries = catalog.selectExpr("entry_id", "title", "xxhash64(title) AS id")
     # So far titles and tokens were hashes; the similarity reported comes from the texts.
     ours, theirs = tokens_of("title"), tokens_of("listing_title")
-    exact = F.try_divide(F.size(F.array_intersect(ours, theirs)), F.size(F.array_union(ours, theirs)))
+    exact = F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs))
     return (
         salted_join(entries, found, ["id"], salt_by=["entry_id"])
         .select("entry_id", "listing_title", exact.alias("similarity"))
@@ -64,12 +66,16 @@ def _profiles(listings: DataFrame, catalog: DataFrame, least: Fraction) -> DataF
     Tokens that the other side never uses cannot be shared. ``slack`` is how many more the title can
     do without; titles that have already lost too many are left out.
     """
-    titles = catalog.selectExpr("title", "true AS wanted").union(listings.selectExpr("title", "false"))
+    wanted = catalog.selectExpr("title", "true AS wanted")
+    titles = wanted.union(listings.selectExpr("title", "false AS wanted"))
 
     def mentions(rows: DataFrame) -> DataFrame:
         tokenised = rows.select("*", tokens_of("title").alias("tokens"))
         return tokenised.selectExpr(
-            "xxhash64(title) AS id", "wanted", "size(tokens) AS size", "explode_outer(tokens) AS token"
+            "xxhash64(title) AS id",
+            "wanted",
+            "size(tokens) AS size",
+            "explode_outer(tokens) AS token",
         )
 
     once = mentions(titles.distinct())
@@ -88,7 +94,7 @@ def _profiles(listings: DataFrame, catalog: DataFrame, least: Fraction) -> DataF
         .agg(F.expr(f"{rarest_first} AS shared"))
         .withColumn("slack", F.expr(f"int(size(shared) - {needed})"))
         .where("slack >= 0")
-        .withColumn("ordinary", F.expr(f"size(shared) <= {_MAX_TOKENS} AND slack <= {_MAX_LEFT_OUT}"))
+        .selectExpr("*", f"size(shared) <= {_MAX_TOKENS} AND slack <= {_MAX_LEFT_OUT} AS ordinary")
     )
 
 
@@ -98,7 +104,10 @@ def _by_remainder(profiles: DataFrame) -> DataFrame:
     shortest = (
         _remainders(profiles.where("NOT wanted"))
         .groupBy("remainder")
-        .agg(F.expr(f"min_by(id, {by_size_then_id}) AS partner"), F.expr("min(size) AS partner_size"))
+        .agg(
+            F.expr(f"min_by(id, {by_size_then_id}) AS partner"),
+            F.expr("min(size) AS partner_size"),
+        )
     )
     wanted = profiles.where("wanted")
     return salted_join(

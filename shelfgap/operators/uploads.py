@@ -43,7 +43,8 @@ def parse_uploads(files: DataFrame) -> DataFrame:
         # As a generator, this step keeps later filters from splitting the file a second time.
         .selectExpr("*", f"explode(array({csv_fields('get(lines, 0)')})) AS header")
         .selectExpr("*", f"{rejection} AS rejection", *places)
-        .selectExpr(*about, "header", "rejection", f"if(rejection IS NULL, {records}, NULL) records")
+        .withColumn("records", F.expr(f"if(rejection IS NULL, {records}, NULL)"))
+        .select(*about, "header", "rejection", "records")
     )
 
 
@@ -77,7 +78,8 @@ def gaps_per_upload(uploads: DataFrame, listings: DataFrame) -> DataFrame:
     ``uploads`` is read several times, so it should be a stored table.
     """
     details = [F.expr(f"if(array_contains(header, '{n}'), {n}, '') AS {n}") for n in MACHINE]
-    entries = accepted_records(uploads, "file_id", "header").select("file_id", *key_text(), *details)
+    records = accepted_records(uploads, "file_id", "header")
+    entries = records.select("file_id", *key_text(), *details)
     file_key = ["file_id", *KEY]
     wanted = entries.groupBy(file_key).agg(F.expr("count(*) AS frequency"))
     missing = salted_join(

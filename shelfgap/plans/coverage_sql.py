@@ -63,7 +63,8 @@ FROM wanted LEFT JOIN sightings USING ({KEY}) GROUP BY {KEY}, frequency
 COVERAGE_ROLLUP = f"""
 WITH {COVERAGE},
 flagged AS (
-    SELECT wanted.*, missing.frequency IS NULL AS covered FROM wanted LEFT JOIN missing USING ({KEY})
+    SELECT wanted.*, missing.frequency IS NULL AS covered
+    FROM wanted LEFT JOIN missing USING ({KEY})
 )
 SELECT (2 - grouping(group0) - grouping(group1))::INT AS depth, group0, group1,
     count(*) AS total_keys,
@@ -140,7 +141,7 @@ FROM possible ANTI JOIN sightings USING (site, {KEY}) LEFT JOIN supply USING ({K
 TOP_GAPS_PER_CATEGORY = f"""
 WITH {COVERAGE}
 SELECT {KEY},
-    (row_number() OVER (PARTITION BY group0 ORDER BY frequency DESC, group1, group2))::INT AS priority,
+    (row_number() OVER (PARTITION BY group0 ORDER BY frequency DESC, {KEY}))::INT AS priority,
     frequency, count(DISTINCT nullif(marka, '')) AS n_brands
 FROM missing JOIN catalog USING ({KEY}) GROUP BY {KEY}, frequency QUALIFY priority <= 5
 """

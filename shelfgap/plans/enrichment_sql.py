@@ -47,7 +47,9 @@ done AS (
     SELECT run_id, batch_no, arg_min(items, attempt) AS items
     FROM calls WHERE items IS NOT NULL GROUP BY ALL
 ),
-answered AS (SELECT *, items[listing_pos + 1] AS item FROM batched JOIN done USING (run_id, batch_no))
+answered AS (
+    SELECT *, items[listing_pos + 1] AS item FROM batched JOIN done USING (run_id, batch_no)
+)
 SELECT row_id, run_id, batch_no, if(item IS NULL, 'unanswered', 'recorded') AS origin,
     {item_fields(*MACHINE, *KEY_LEVELS)}
 FROM answered

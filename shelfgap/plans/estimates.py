@@ -11,7 +11,8 @@ from shelfgap.sources.workspace import new_folder
 
 def approx_distinct_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ads per top category and week, and for the whole time, from stored sketches."""
-    return summarise_ads(read_table(spark, data_dir, "enriched_ads"), new_folder(spark, "summaries"))
+    sightings = read_table(spark, data_dir, "enriched_ads")
+    return summarise_ads(sightings, new_folder(spark, "summaries"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

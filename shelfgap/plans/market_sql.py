@@ -8,7 +8,8 @@ checked AS (
     SELECT sighting_id, unnest([
         if(regexp_full_match(ad_id, ' *'), 'blank_id', NULL),
         if(regexp_full_match(coalesce(title, ''), ' *'), 'blank_title', NULL),
-        if(url <> '' AND NOT (url ^@ '/' OR url ^@ 'http://' OR url ^@ 'https://'), 'bad_url', NULL),
+        if(url <> '' AND NOT (url ^@ '/' OR url ^@ 'http://' OR url ^@ 'https://'),
+           'bad_url', NULL),
         if(day <> '' AND NOT (regexp_full_match(day, '\d{{4}}-\d\d-\d\d')
                               AND coalesce(try_cast(day AS DATE) >= DATE '0001-01-01', false)),
            'bad_day', NULL),
@@ -30,7 +31,8 @@ runs AS (
     FROM (SELECT * REPLACE ({as_key("price")}) FROM sightings)
 )
 SELECT site, ad_id, (row_number() OVER in_order)::INT AS version_no, price,
-    min(seen_at) AS valid_from, lead(min(seen_at)) OVER in_order AS valid_to, count(*) AS n_sightings
+    min(seen_at) AS valid_from, lead(min(seen_at)) OVER in_order AS valid_to,
+    count(*) AS n_sightings
 FROM runs GROUP BY site, ad_id, price, place - nth
 WINDOW in_order AS (PARTITION BY site, ad_id ORDER BY min(place))
 """

@@ -62,7 +62,9 @@ first_answers AS (
 BATCHED = """
 batched AS (
     SELECT *, place // 200 AS batch_no, (place % 200)::INT AS listing_pos
-    FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY row_id) - 1 AS place FROM raw_ads)
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY row_id) - 1 AS place FROM raw_ads
+    )
 )"""
 
 # The listings of runs without a 401, each with the item in its position.

@@ -16,7 +16,8 @@ def stream_extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = stream_table(spark, data_dir, "page_snapshots")
     out_dir = new_folder(spark, "listing-stream")
     append_listings(pages.select("snapshot_id", "fetched_at", "html"), out_dir)
-    schema = f"snapshot_id bigint, card_pos int, fetched_at timestamp_ntz, {text_columns(LISTING_FIELDS)}"
+    fields = text_columns(LISTING_FIELDS)
+    schema = f"snapshot_id bigint, card_pos int, fetched_at timestamp_ntz, {fields}"
     return spark.read.schema(schema).parquet(f"{out_dir}/listings")
 
 

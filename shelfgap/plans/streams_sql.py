@@ -73,7 +73,8 @@ marked AS (
     FROM sightings
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY site, ad_id ORDER BY seen_at) AS spell
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY site, ad_id ORDER BY seen_at) AS spell
     FROM marked
 )
 SELECT site, ad_id, min(seen_at) AS started_at, max(seen_at) AS ended_at, count(*) AS n_sightings

@@ -26,5 +26,5 @@ def local_session(
 
 
 def ship_code_with_tasks() -> None:
-    """Let Python tasks carry the few helpers they use, so executors need not install the package."""
+    """Let Python tasks carry the few helpers they use, so executors need not install them."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -21,7 +21,7 @@ class DeliveryJob(Protocol):
         """The part of the work that Spark does on the stream itself, such as choosing columns."""
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        """Store one delivery. After a stop, Spark repeats the unfinished one with the same number."""
+        """Store one delivery. After a stop, Spark repeats the unfinished one, number and all."""
 
 
 def follow(job: DeliveryJob, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -71,7 +71,8 @@ class Ledger:
         """Store the rows that no earlier delivery had, and return them, each once."""
         rows = delivery.select(self._columns).distinct()
         if not self._table.is_new():
-            rows = rows.join(self.on_days(self.days_of(delivery), number), self._identity, "left_anti")
+            earlier = self.on_days(self.days_of(delivery), before=number)
+            rows = rows.join(earlier, self._identity, "left_anti")
         weekly = rows.withColumn("week", F.expr(f"int(floor({self._day} / 7))"))
         return self._table.add(weekly.hint("rebalance", "week"), number).drop("week")
 
@@ -83,7 +84,8 @@ class Ledger:
         """The stored rows of those days, as of now or of the time before delivery ``before``."""
         in_weeks = F.col("week").isin({day // 7 for day in days})
         listed = ", ".join(map(str, days)) or "NULL"
-        return self._table.read(before).where(in_weeks).where(f"{self._day} IN ({listed})").drop("week")
+        rows = self._table.read(before).where(in_weeks).drop("week")
+        return rows.where(f"{self._day} IN ({listed})")
 
     def read(self) -> DataFrame:
         """All stored rows."""

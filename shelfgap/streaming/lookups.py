@@ -16,7 +16,7 @@ from shelfgap.streaming.deliveries import Ledger, cached
 
 
 class CacheEnrichment:
-    """Labels arriving listings from the cache at once, and queues unknown titles for the service."""
+    """Labels arriving listings from the cache, and queues unknown titles for the service."""
 
     def __init__(self, title_labels: DataFrame, out_dir: str):
         spark = title_labels.sparkSession
@@ -46,7 +46,7 @@ class ReplyMatcher:
     A call counts if it was sent between the listing's ``seen_at`` and ``max_wait`` later.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, max_wait: timedelta = timedelta(hours=24)):
+    def __init__(self, spark: SparkSession, out_dir: str, max_wait: timedelta = timedelta(days=1)):
         self.out_dir = out_dir
         self._max_wait = max_wait
         item = f"batch_no bigint, attempt bigint, run_id bigint, item_pos int, {text_columns(KEY)}"

@@ -25,7 +25,7 @@ def append_listings(
 class GapWatch:
     """The whole job, run periodically on only the pages that are new.
 
-    All that it keeps of finished pages is the keys their listings had, so a closed gap stays closed.
+    It keeps nothing of finished pages but the keys of their listings, so a closed gap stays closed.
     """
 
     def __init__(

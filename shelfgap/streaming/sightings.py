@@ -137,7 +137,7 @@ class DailyCounts:
 
 
 class ListingSpells:
-    """The spells during which each ad was on the market, split where it paused over ``max_pause``."""
+    """The spells in which each ad was on the market, split where it paused over ``max_pause``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, max_pause: timedelta = timedelta(days=7)):
         self.out_dir = out_dir

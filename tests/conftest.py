@@ -22,7 +22,8 @@ AS_IF_HUGE = {
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # The clocks of this zone jump within the tables' dates, and no result may notice.
-    session = local_session(settings={"spark.sql.session.timeZone": "America/New_York"}, memory="4g")
+    zone = {"spark.sql.session.timeZone": "America/New_York"}
+    session = local_session(memory="4g", settings=zone)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

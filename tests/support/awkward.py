@@ -132,7 +132,7 @@ class _Maker(Random):
     def calls(self, listings: list[dict]) -> list[dict]:
         calls = []
         for run in [*range(42), 99]:
-            in_order = sorted((row["row_id"], row["title"]) for row in listings if row["run_id"] == run)
+            in_order = sorted((r["row_id"], r["title"]) for r in listings if r["run_id"] == run)
             for start in range(0, max(len(in_order), 1), 200):
                 titles = [title for _, title in in_order[start : start + 200]]
                 for attempt in range(self.randint(1, 3)):

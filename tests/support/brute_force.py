@@ -51,7 +51,8 @@ class _Tree(HTMLParser):
 
     def handle_data(self, data):
         children = self.path[-1].children
-        children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
+        continues_text = children and isinstance(children[-1], str)
+        children.append(children.pop() + data if continues_text else data)
 
     def handle_comment(self, data):
         self.path[-1].children.append(_Element("comment", {}))

@@ -138,7 +138,8 @@ def test_hostile_pages_take_linear_time(junk):
 
 def test_absurd_character_number_does_not_fail_the_page():
     absurd = f"&#{'9' * 5_000};"
-    assert only_card(f'<a data-marker="item-title" href="{absurd}">a{absurd}</a>')["title"][0] == "a"
+    card = only_card(f'<a data-marker="item-title" href="{absurd}">Pump{absurd}</a>')
+    assert card["title"].startswith("Pump")
 
 
 _ATTRIBUTES = st.lists(

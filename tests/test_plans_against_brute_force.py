@@ -157,7 +157,7 @@ def test_catalog_title_matches(spark, data_dir):
         for entry in load_rows(data_dir, "target_catalog")
     }
     best = {
-        entry_id: max((brute_force.similarity(ours, theirs) for theirs in listed.values()), default=0)
+        entry_id: max((brute_force.similarity(ours, t) for t in listed.values()), default=0)
         for entry_id, ours in wanted.items()
     }
 

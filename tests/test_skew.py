@@ -46,7 +46,8 @@ def rows(spark):
 
 
 def largest_share_of_hot_group(result) -> float:
-    tasks = [row.task for row in result.withColumn("task", F.spark_partition_id()).collect() if not row.g]
+    placed = result.withColumn("task", F.spark_partition_id()).collect()
+    tasks = [row.task for row in placed if row.g == 0]
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
 

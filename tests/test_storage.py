@@ -25,7 +25,8 @@ def one(spark, name="a"):
 
 
 def test_new_table_is_empty(totals):
-    assert (totals.read().dtypes, totals.read().count()) == ([("name", "string"), ("n", "bigint")], 0)
+    assert totals.read().dtypes == [("name", "string"), ("n", "bigint")]
+    assert totals.read().count() == 0
 
 
 def test_replayed_part_is_stored_once(spark, totals):

@@ -35,7 +35,8 @@ def test_rerun_after_a_stop_replaces_every_output(run, service, out_dir):
     result = run(service.answering(with_extra), page("pump"), page("pump"))
 
     assert first_column(f"{out_dir}/listings") == ["1", "1"]
-    assert [record[-1] for record in csv_output(f"{out_dir}/enriched")] == ["confidence", "0.5", "0.5"]
+    last_column = [record[-1] for record in csv_output(f"{out_dir}/enriched")]
+    assert last_column == ["confidence", "0.5", "0.5"]
     assert first_column(f"{out_dir}/gaps") == ["gear", "seal"]
     assert json_output(f"{out_dir}/summary") == [result.summary]
     expected = {"n_listings": 2, "total_sent": 2, "success_rate": 100, "coverage_percentage": 33.33}
