@@ -5,6 +5,7 @@ import json
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelfgap.columns import KEY
@@ -12,7 +13,7 @@ from shelfgap.jobs.analysis import run_analysis
 from shelfgap.jobs.enrichment import enrich_to_csv
 from shelfgap.jobs.extraction import run_extraction
 from shelfgap.jobs.pages_to_gaps import run_pages_to_gaps
-from shelfgap.service.client import Service
+from shelfgap.service.client import AuthenticationError, Service
 from shelfgap.service.label_table import label_table_service
 from shelfgap.service.remote import http_service
 from shelfgap.sources.exports import read_csv
@@ -28,7 +29,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if getattr(options, "service_url", None) and not os.environ.get(API_KEY_VARIABLE):
         parser.error(f"--service-url needs the API key in {API_KEY_VARIABLE}")
     spark = SparkSession.builder.appName("shelfgap").getOrCreate()
-    print(json.dumps(options.command(spark, options)))
+    try:
+        figures = options.command(spark, options)
+    except (AnalysisException, AuthenticationError, FileExistsError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+    print(json.dumps(figures))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> dict:

@@ -6,7 +6,7 @@ text only inside a field.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, fields
 from html import unescape
 from html.entities import html5
@@ -44,28 +44,29 @@ _CARDS_TYPE = pa.list_(pa.struct([(name, pa.string()) for name in LISTING_FIELDS
 # Elements that HTML defines to have no content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Start tags that end the open element before them, because HTML lets its end tag be left out.
-_ENDS_IMPLIED = {
-    **dict.fromkeys("div dl form h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split(), {"p"}),
-    "li": {"li", "p"},
-    "dd": {"dd", "dt", "p"},
-    "dt": {"dd", "dt", "p"},
-    "td": {"td", "th", "p"},
-    "th": {"td", "th", "p"},
-    "tr": {"tr", "td", "th", "p"},
+# Elements whose end tag HTML lets be left out, with the start tags that end them instead.
+_ENDED_BY = {
+    "p": set("dd div dl dt form h1 h2 h3 h4 h5 h6 hr li ol p pre table td th tr ul".split()),
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
     "option": {"option"},
 }
 
-_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+# A tag, a comment, or a whole element without markup inside; then the text up to the next of these.
+_INSIDE_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _TOKEN = re.compile(
     rf"""<(?:
-        (?P<raw>script|style|textarea|title)(?=[\s/>]){_INSIDE_TAG}
-            (?:(?<=/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
-      | (?P<end>/)?(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_INSIDE_TAG})(?P<whole>>)?
+        (?i:(?P<raw>script|style|textarea|title))(?=[\s/>]){_INSIDE_TAG}
+            (?:(?<=/)>|(?:[^<]++|<(?!/(?i:(?P=raw))[\s/>]))*+[^>]*+>?)
+      | (?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<inside>{_INSIDE_TAG})(?P<whole>>?)
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | [!?/][^>]*+>?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    )(?P<text>[^<]*+(?:<(?![a-zA-Z!?/])[^<]*+)*+)""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])[^\s="']*/\Z""", re.ASCII)
@@ -117,29 +118,24 @@ def scan_cards(html: str | None, markup: Markup = STANDARD_MARKUP) -> list[Card]
     when the page breaks off end there.
     """
     id_attr, field_attr = markup.id_attr.lower(), markup.field_attr.lower()
-    is_marked = re.compile(f"{re.escape(id_attr)}|{re.escape(field_attr)}", re.IGNORECASE).search
+    if not html or not re.search(re.escape(id_attr), html, re.IGNORECASE):
+        return []
     page = _OpenElements(markup)
-    text_start = 0
-    for token in _TOKEN.finditer(html or ""):
-        if page.fields:
-            page.add_text(html[text_start : token.start()])
-        text_start = token.end()
-        _, is_end, name, inside, is_whole = token.groups()
-        if not is_whole:
-            continue
+    for _, is_end, name, inside, is_whole, text in _TOKEN.findall(html):
         name = name.lower()
         if is_end:
             page.close(name)
-            continue
-        page.open(name)
-        if (inside and is_marked(inside)) or (name == "a" and page.fields):
-            attributes = _attributes(inside)
-            link = attributes.get("href", "") if name == "a" else None
-            page.describe(attributes.get(id_attr), attributes.get(field_attr), link)
-        if name in _VOID or (inside.endswith("/") and _SELF_CLOSING.search(inside)):
-            page.close(name)
-    if page.fields:
-        page.add_text(html[text_start:])
+        elif is_whole:
+            page.open(name)
+            lowered = inside.lower()
+            if field_attr in lowered or id_attr in lowered or (name == "a" and page.fields):
+                attributes = _attributes(inside)
+                link = attributes.get("href", "") if name == "a" else None
+                page.describe(attributes.get(id_attr), attributes.get(field_attr), link)
+            if name in _VOID or (inside[-1:] == "/" and _SELF_CLOSING.search(inside)):
+                page.close(name)
+        if text and page.fields:
+            page.add_text(text)
     return page.found
 
 
@@ -150,8 +146,8 @@ class _OpenElements:
         self.found: list[Card] = []
         self.fields: list[tuple[int, Card, str]] = []
         self._cards: list[tuple[int, Card]] = []
-        self._names: list[str] = []
-        self._times_open: Counter[str] = Counter()
+        self._names = ["#document"]
+        self._times_open: dict[str, int] = defaultdict(int)
         self._markers = {
             "title": markup.title_value,
             "region": markup.region_value,
@@ -159,7 +155,7 @@ class _OpenElements:
         }
 
     def open(self, name: str) -> None:
-        while self._names and self._names[-1] in _ENDS_IMPLIED.get(name, ()):
+        while name in _ENDED_BY.get(self._names[-1], ()):
             self.close(self._names[-1])
         self._names.append(name)
         self._times_open[name] += 1
@@ -169,10 +165,12 @@ class _OpenElements:
         depth = len(self._names)
         for field, value in self._markers.items():
             if marker == value:
-                for _, card in self._cards:
-                    if card[field] is None:
-                        card[field] = ""
-                        self.fields.append((depth, card, field))
+                # Once a card has the field, so have all cards around it.
+                for _, card in reversed(self._cards):
+                    if card[field] is not None:
+                        break
+                    card[field] = ""
+                    self.fields.append((depth, card, field))
         if link is not None:
             for _, card, field in self.fields:
                 if field == "title" and card["url"] is None:
@@ -195,17 +193,20 @@ class _OpenElements:
         while closed != name:
             closed = self._names.pop()
             self._times_open[closed] -= 1
-        for started in (self.fields, self._cards):
-            while started and started[-1][0] > len(self._names):
-                started.pop()
+        depth = len(self._names)
+        while self.fields and self.fields[-1][0] > depth:
+            self.fields.pop()
+        while self._cards and self._cards[-1][0] > depth:
+            self._cards.pop()
 
 
 def _attributes(inside_tag: str) -> dict[str, str]:
     """A tag's decoded attributes by lower-case name; the first of a repeated name wins."""
-    return {
-        name.lower(): _ENTITY.sub(_decode_in_attribute, double or single or bare)
-        for name, double, single, bare in reversed(_ATTRIBUTE.findall(inside_tag))
-    }
+    found = reversed(_ATTRIBUTE.findall(inside_tag))
+    values = {name.lower(): double or single or bare for name, double, single, bare in found}
+    if "&" not in inside_tag:
+        return values
+    return {name: _ENTITY.sub(_decode_in_attribute, value) for name, value in values.items()}
 
 
 def _decode_in_attribute(entity: re.Match) -> str:

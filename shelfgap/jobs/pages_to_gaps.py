@@ -17,7 +17,7 @@ from shelfgap.operators.coverage import coverage_gaps
 from shelfgap.service.client import Service
 from shelfgap.sources.exports import holds_output, write_csv, write_json
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def run_pages_to_gaps(
         gaps = analysis.gaps
         summary |= statistics | analysis.report.first().asDict()
     else:
-        log.warning("No page has a listing; stopping after extraction")
+        logger.warning("No page has a listing; stopping after extraction")
         gaps = coverage_gaps(catalog, catalog, keys).limit(0)
         # Outputs of an earlier run must not pass for this one's.
         for name, empty in (("enriched", listings.select(LISTING_FIELDS)), ("gaps", gaps)):
@@ -72,5 +72,5 @@ def run_pages_to_gaps(
 
     figures = [F.lit(figure).alias(name) for name, figure in summary.items()]
     write_json(spark.range(1, numPartitions=1).select(figures), f"{out_dir}/summary")
-    log.info("Finished: %s", summary)
+    logger.info("Finished: %s", summary)
     return GapRun(gaps, summary)

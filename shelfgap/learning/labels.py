@@ -70,15 +70,15 @@ def doubt_labels(sightings: DataFrame, title_labels: DataFrame) -> DataFrame:
     """
     votes = materialise(TitleVotes.fit(_examples(title_labels, KEY), KEY).votes, "votes")
     claim = ["title", *KEY]
-    classified = sightings.where("title <> '' AND group0 <> ''")
-    claims = classified.select("sighting_id", "title", *key_text())
+    keyed = sightings.select("sighting_id", "title", *key_text())
+    claims = keyed.where("title <> '' AND group0 <> ''")
     ballots = salted_join(
         with_features(claims.select(claim).distinct()),
         votes.withColumnsRenamed({level: f"voted_{level}" for level in KEY}),
         ["feature"],
         "left",
         salt_by=claim,
-        sampled_from=claims,
+        sampled_from=keyed,
         expanded_by=with_features,
     )
     agrees = [f"{level} = voted_{level}" for level in KEY]
@@ -87,5 +87,5 @@ def doubt_labels(sightings: DataFrame, title_labels: DataFrame) -> DataFrame:
     doubt = F.expr(f"coalesce(1 - ({broad} + {fine}) / 2, 0.5D) AS doubt")
     doubts = ballots.groupBy(claim).agg(doubt)
     once = claims.distinct()
-    scored = salted_join(once, doubts, claim, salt_by=["sighting_id"], sampled_from=claims)
+    scored = salted_join(once, doubts, claim, salt_by=["sighting_id"], sampled_from=keyed)
     return scored.select("sighting_id", "doubt")

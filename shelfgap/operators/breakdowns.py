@@ -113,17 +113,19 @@ def coverage_by_key_choice(
 
 def coverage_by_brand(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog brand: how many of its keys are listed at all, and how many under that brand."""
-    brand_keys = key_coverage(sightings, catalog, [*KEY, "marka"])
-    listed = distinct_keys(sightings).withColumn("listed", F.lit(True))
+    brand_key = [*KEY, "marka"]
+    listed = distinct_keys(sightings, brand_key).withColumn("same_brand", F.lit(True))
+    any_brand = listed.groupBy(KEY).agg(F.expr("count(*) AS n_brands"))
+    wanted = key_frequency(catalog, brand_key).join(listed, brand_key, "left")
     entries = catalog.select(key_text())
     counts = (
-        salted_join(brand_keys, listed, KEY, "left", salt_by=["marka"], sampled_from=entries)
+        salted_join(wanted, any_brand, KEY, "left", salt_by=["marka"], sampled_from=entries)
         .groupBy("marka")
         .agg(
             F.expr("sum(frequency) AS n_entries"),
             F.expr("count(*) AS total_keys"),
-            F.expr("count(listed) AS covered_any_brand"),
-            F.expr("count_if(covered) AS covered_same_brand"),
+            F.expr("count(n_brands) AS covered_any_brand"),
+            F.expr("count(same_brand) AS covered_same_brand"),
         )
     )
     return counts.withColumn("coverage_percentage", percentage("covered_same_brand", "total_keys"))
@@ -132,14 +134,14 @@ def coverage_by_brand(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
 def coverage_by_region(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per region: its ads, the catalog keys it covers, and those that no other region covers."""
     rows = sightings.select("site", "ad_id", *key_text(["region", *KEY]))
-    region_keys = rows.select("region", *KEY).distinct()
+    region_keys = materialise(rows.select("region", *KEY).distinct(), "region-keys")
     reach = (
         region_keys.groupBy(KEY)
         .agg(F.expr("count(*) AS n_regions"))
         .join(distinct_keys(catalog), KEY)
     )
     covered = (
-        salted_join(region_keys, reach, KEY, "left", salt_by=["region"], sampled_from=rows)
+        salted_join(region_keys, reach, KEY, "left", salt_by=["region"])
         .groupBy("region")
         .agg(
             F.expr("count(n_regions) AS covered_keys"),
@@ -222,18 +224,21 @@ def uncatalogued_keys(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT site, ad_id) AS n_ads"),
         F.expr("max(seen_at) AS last_seen_at"),
     )
-    keys = supply.join(distinct_keys(catalog), KEY, "left_anti")
-    listed = sightings.select(key_text())
+    keys = materialise(supply.join(distinct_keys(catalog), KEY, "left_anti"), "uncatalogued")
     for depth in (2, 1):
         known = distinct_keys(catalog, KEY[:depth]).withColumn(f"shares_{depth}", F.lit(depth))
-        keys = salted_join(keys, known, KEY[:depth], "left", salt_by=KEY, sampled_from=listed)
+        keys = salted_join(keys, known, KEY[:depth], "left", salt_by=KEY)
     return keys.selectExpr(*supply.columns, "coalesce(shares_2, shares_1, 0) AS shared_levels")
 
 
 def near_miss_gaps(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     """False gaps: each missing key with the listed keys that only differ from it in spelling."""
-    spelling = F.array([folded(level) for level in KEY]).alias("spelling")
-    supply = key_supply(sightings)
-    missing = distinct_keys(catalog).join(distinct_keys(sightings), KEY, "left_anti")
-    listed = supply.select(spelling, *[F.col(n).alias(f"listed_{n}") for n in KEY], "n_ads")
-    return missing.select(spelling, *KEY).join(listed, "spelling").drop("spelling")
+    # A key without ads can only have come from the catalog, and so is a missing one.
+    keys = distinct_keys(catalog).join(key_supply(sightings), KEY, "full").drop("last_seen_at")
+    spelling = F.array([folded(level) for level in KEY])
+    keys = materialise(keys.withColumn("spelling", spelling), "folded-keys")
+    listed_key = [f"listed_{level}" for level in KEY]
+    listed = keys.where("n_ads > 0").withColumnsRenamed(dict(zip(KEY, listed_key)))
+    missing = keys.where("n_ads IS NULL").drop("n_ads")
+    pairs = salted_join(listed, missing, ["spelling"], salt_by=listed_key)
+    return pairs.select(*KEY, *listed_key, "n_ads")

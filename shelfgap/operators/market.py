@@ -105,7 +105,7 @@ def repost_clusters(sightings: DataFrame) -> DataFrame:
         .agg(F.expr("min(node) AS other"), F.expr("max(node) AS last"))
         .where("other < last")
     )
-    links = salted_join(offers.distinct(), shared, offer, salt_by=["node"], sampled_from=offers)
+    links = salted_join(offers.distinct(), shared, offer, salt_by=["node"], sampled_from=sightings)
 
     members = connected_components(links)
     clusters = members.groupBy("component").agg(

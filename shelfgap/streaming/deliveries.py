@@ -74,7 +74,7 @@ class Ledger:
             earlier = self.on_days(self.days_of(delivery), before=number)
             rows = rows.join(earlier, self._identity, "left_anti")
         weekly = rows.withColumn("week", F.expr(f"int(floor({self._day} / 7))"))
-        return self._table.add(weekly.hint("rebalance", "week"), number).drop("week")
+        return self._table.add(weekly, number).drop("week")
 
     def days_of(self, rows: DataFrame) -> set[int]:
         """The days, numbered from 1970-01-01, on which ``rows`` fall."""

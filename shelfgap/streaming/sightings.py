@@ -12,7 +12,7 @@ from shelfgap.operators.latest import latest_rows
 from shelfgap.sources.stored import StoredTable
 from shelfgap.sources.tables import SCHEMAS
 from shelfgap.sources.workspace import materialise
-from shelfgap.streaming.deliveries import Ledger
+from shelfgap.streaming.deliveries import Ledger, cached
 
 
 class CoveredKeys:
@@ -113,13 +113,17 @@ class DailyCounts:
         )
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
-        """The sightings with ``is_late``."""
-        return sightings.withColumn("is_late", F.expr("loaded_at - seen_at") > F.lit(self._grace))
+        """The columns that are counted, and the ``whole`` row of a late sighting."""
+        is_late = F.expr("loaded_at - seen_at") > F.lit(self._grace)
+        whole = F.when(is_late, F.struct("*")).alias("whole")
+        counted = ["sighting_id", "seen_at", *AD, "group0"]
+        return sightings.select(*counted, is_late.alias("is_late"), whole)
 
     def apply(self, sightings: DataFrame, number: int) -> None:
         """Count the dates again on which a new sighting falls, since distinct ads do not add up."""
-        self.late.admit(sightings.where("is_late"), number)
-        new = self._sightings.admit(sightings, number)
+        with cached(sightings):
+            self.late.admit(sightings.where("is_late").select("whole.*"), number)
+            new = self._sightings.admit(sightings, number)
         counts = (
             self._sightings.on_days(self._sightings.days_of(new))
             .groupBy(F.to_date("seen_at").alias("seen_date"), *key_text(["group0"]))

@@ -50,10 +50,11 @@ def test_job_without_listings_stops_after_extraction(run, service, out_dir):
     assert {path.name for path in Path(out_dir).iterdir()} == {"listings", "summary"}
 
 
-def test_failing_service_covers_nothing_and_a_barren_rerun_clears_the_gaps(run, service, out_dir):
+def test_failing_service_is_reported_and_a_barren_rerun_clears_gaps(run, service, out_dir, caplog):
     summary = run(service.answering(lambda _: 503), page("pump")).summary
 
     assert (summary["total_failed"], summary["coverage_percentage"]) == (1, 0)
+    assert "1 listings got no labels" in caplog.text
     assert first_column(f"{out_dir}/gaps") == ["gear", "pump", "seal"]
 
     run(service.answering(), "")
@@ -85,6 +86,13 @@ def test_stages_run_alone_give_the_outputs_of_the_whole_job(spark, tmp_path, cap
         assert outputs[0] == outputs[1]
 
 
+def test_command_line_names_a_missing_input(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["extract", f"--pages={tmp_path / 'mistyped'}", f"--out={tmp_path}"])
+
+    assert "mistyped" in capsys.readouterr().err
+
+
 def test_command_line_asks_for_the_key_before_doing_any_work(monkeypatch, capsys):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
 
