@@ -24,7 +24,7 @@ def price_amount(price: str = "price") -> Column:
     Null for anything but a plain positive amount: words, "from" prices, kopecks, other currencies
     and numbers of more than twelve digits.
     """
-    compact = F.translate(price, " \N{NO-BREAK SPACE}", "")
+    compact = F.expr(f"replace(replace({price}, ' '), '\N{NO-BREAK SPACE}')")
     return F.regexp_extract(compact, r"\A(?!0+₽)([0-9]{1,12})₽\z", 1).try_cast("bigint")
 
 

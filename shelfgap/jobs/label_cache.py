@@ -9,7 +9,6 @@ from shelfgap.columns import CALL, LABELS, text_columns
 from shelfgap.functions.messages import ECHO_FIELDS, echoed_title
 from shelfgap.jobs.enrichment import classify
 from shelfgap.operators.call_log import returned_items
-from shelfgap.operators.labels import titles_to_look_up
 from shelfgap.operators.latest import latest_rows
 from shelfgap.operators.skew import salted_join
 from shelfgap.service.client import Service
@@ -67,6 +66,7 @@ def enrich_with_cache(
     The service answers a thousand titles a second at best, so on a large crawl this is the way to
     enrich: a title is sent once, and only if it has no answer from ``expiry`` on.
     """
-    lacking = titles_to_look_up(listings, cache.read(), expiry).select("title")
+    fresh = cache.read().where(f"answered_at >= TIMESTAMP_NTZ '{expiry}'")
+    lacking = listings.select("title").distinct().join(fresh, "title", "left_anti")
     cache.merge_replies(classify(materialise(lacking, "titles"), service, day=day).calls)
-    return salted_join(listings, cache.read(), ["title"], "left", salt_by=["row_id"])
+    return salted_join(listings, cache.read(), ["title"], "left", salt_by=listings.columns)

@@ -84,8 +84,9 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 class OrderedGroups:
     """Rows grouped by ``group`` and sorted ascending by ``order``, which must leave no ties.
 
-    ``sampled_from`` is scanned at once to place the cuts. It only has to resemble the rows given
-    to :meth:`with_columns`, for example the same table before repeats are removed.
+    The group columns must not be null. ``sampled_from`` is scanned at once to place the cuts. It
+    only has to resemble the rows given to :meth:`with_columns`, for example the same table before
+    repeats are removed.
     """
 
     def __init__(self, group: Sequence[str], order: Sequence[str], sampled_from: DataFrame):

@@ -49,16 +49,22 @@ class HotGroups:
 
     def contain(self, group: Sequence[str]) -> Column:
         """Whether a row belongs to one of the hot groups."""
-        return _hash(group).isin(list(self.slices))
+        hashes = ", ".join(f"{group_hash}L" for group_hash in self.slices)
+        return F.expr(f"{_hash(group)} IN ({hashes})")
+
+    def slices_of(self, group: Sequence[str]) -> Column:
+        """The number of slices that a row's group fills: 1 unless it is hot."""
+        entries = ", ".join(f"{group_hash}L, {n}" for group_hash, n in self.slices.items())
+        return F.when(self.contain(group), F.expr(f"map({entries})[{_hash(group)}]")).otherwise(1)
 
 
 def sort_position(group: Sequence[str], order: Sequence[str]) -> Column:
     """A value that sorts rows by the hash of their group, and by ``order`` within it."""
-    return F.struct(_hash(group).alias("group_hash"), *map(quoted, order))
+    return F.struct(F.expr(_hash(group)).alias("group_hash"), *map(quoted, order))
 
 
-def _hash(group: Sequence[str]) -> Column:
-    return F.xxhash64(*map(quoted, group))
+def _hash(group: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, group))})"
 
 
 def find_hot_groups(
@@ -119,8 +125,7 @@ def salted_join(
     hot = find_hot_groups(source, on, expanded_by=expanded_by)
     if hot is None:
         return rows.join(lookup, list(on), how)
-    shares = ", ".join(f"{group_hash}L, {n}" for group_hash, n in hot.slices.items())
-    n_salts = F.when(hot.contain(on), F.expr(f"map({shares})")[_hash(on)]).otherwise(1)
+    n_salts = hot.slices_of(on)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, salt_by)), n_salts))
     # Equal keys hash alike only if they have the same type.
     alike = lookup.withColumns({n: F.col(quoted(n)).cast(rows.schema[n].dataType) for n in on})

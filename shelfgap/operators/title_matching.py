@@ -12,7 +12,7 @@ rarest tokens instead. Neither way misses a match.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.words import tokens_of
@@ -117,7 +117,7 @@ def _by_remainder(profiles: DataFrame) -> DataFrame:
         salt_by=["id"],
         sampled_from=wanted,
         expanded_by=_remainders,
-    ).selectExpr("id", "partner", "kept / (size + partner_size - kept) AS similarity")
+    ).select("id", "partner", _similarity("kept"))
 
 
 def _remainders(profiles: DataFrame) -> DataFrame:
@@ -145,28 +145,45 @@ def _remainders(profiles: DataFrame) -> DataFrame:
 
 
 def _by_rare_tokens(profiles: DataFrame, threshold: float) -> DataFrame:
-    """The similarity of the pairs with a long title that may reach ``threshold``.
+    """Candidates for the best match in which one of the titles is not ordinary.
 
-    Two titles that each miss at most ``slack`` of their shared tokens in the other must have one in
-    common among their ``slack + 1`` rarest. Listings with equal profiles are compared once.
+    Two titles that are similar enough have a token in common among their ``slack + 1`` rarest, and
+    can share no more than the ``rest`` of their tokens from the first such one on. Listings with
+    the same token, size and rest form a shelf, for which that gives one upper bound. A title is
+    compared with one listing per shelf, and with a whole shelf only if its bound beats the best
+    found so far. So a family of near-copies costs one comparison per title, not one per pair.
     """
-    rare_token = "explode(slice(shared, 1, slack + 1)) AS token"
-    listed = (
-        profiles.where("NOT wanted")
-        .groupBy("size", "shared", "slack", "ordinary")
-        .agg(F.expr("min(id) AS partner"))
-        .selectExpr("partner", "size AS partner_size", "shared AS theirs", "ordinary", rare_token)
+    shelf = ["token", "partner_ordinary", "partner_size", "partner_rest"]
+    listed = _rare_tokens(profiles.where("NOT wanted")).selectExpr(
+        "token",
+        *[f"{name} AS partner_{name}" for name in ("ordinary", "size", "rest")],
+        "struct(id AS partner, shared AS theirs) AS listing",
     )
+    samples = listed.groupBy(shelf).agg(F.min("listing").alias("listing"))
     # The kinds of listing that a title meets here: ordinary titles have met each other already.
-    meets = "explode(if(ordinary, array(false), array(false, true)))"
-    wanted = (
-        profiles.where("wanted")
-        .selectExpr("id", "size", "shared", "ordinary", rare_token)
-        .withColumn("ordinary", F.expr(meets))
+    meets = F.expr("explode(if(ordinary, array(false), array(false, true)))")
+    wanted = _rare_tokens(profiles.where("wanted")).withColumn("partner_ordinary", meets)
+
+    actual = _similarity("size(array_intersect(shared, listing.theirs))")
+    probes = (
+        salted_join(wanted, samples, shelf[:2], salt_by=["id"])
+        .withColumn("bound", _similarity("least(rest, partner_rest)"))
+        .where(F.col("bound") >= threshold)
+        .select("id", "size", "shared", *shelf, "bound", "listing.partner", actual)
+        .withColumn("best_so_far", F.expr("max(similarity) OVER (PARTITION BY id)"))
     )
-    return (
-        salted_join(wanted, listed, ["token", "ordinary"], salt_by=["id"])
-        .where(F.expr("least(size, partner_size) / greatest(size, partner_size)") >= threshold)
-        .withColumn("kept", F.size(F.array_intersect("shared", "theirs")))
-        .selectExpr("id", "partner", "kept / (size + partner_size - kept) AS similarity")
+    probes = materialise(probes, "title-probes")
+    promising = probes.where("bound > best_so_far")
+    searched = salted_join(promising, listed, shelf, salt_by=["id"])
+    return probes.select("id", "partner", "similarity").union(
+        searched.select("id", "listing.partner", actual)
     )
+
+
+def _rare_tokens(profiles: DataFrame) -> DataFrame:
+    rare = profiles.selectExpr("*", "posexplode(slice(shared, 1, slack + 1)) AS (place, token)")
+    return rare.withColumn("rest", F.expr("size(shared) - place"))
+
+
+def _similarity(n_shared: str) -> Column:
+    return F.expr(f"{n_shared} / (size + partner_size - {n_shared})").alias("similarity")

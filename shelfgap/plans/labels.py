@@ -31,7 +31,8 @@ def enrich_with_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing labelled, with only the new and stale titles sent to the service, once each."""
     listings, answers = read_tables(spark, data_dir, "raw_ads", "title_labels")
     cache, service = _filled_cache(answers), label_table_service(answers)
-    enriched = label_cache.enrich_with_cache(listings, cache, service, CACHE_EXPIRY)
+    titled = listings.select("row_id", "title")
+    enriched = label_cache.enrich_with_cache(titled, cache, service, CACHE_EXPIRY)
     return enriched.select("row_id", "title", "origin", *LABELS)
 
 

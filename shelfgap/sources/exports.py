@@ -5,7 +5,7 @@ output, but never a file or a folder that holds something else.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -27,8 +27,9 @@ def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -
     Sorted rows keep their order across the part files. ``header`` renames the columns, and its
     names may differ only in case.
     """
-    with _case_sensitive(rows.sparkSession):
-        named = rows if header is None else rows.toDF(*header)
+    has_case_twins = header and len({name.lower() for name in header}) < len(header)
+    with _case_sensitive(rows.sparkSession) if has_case_twins else nullcontext():
+        named = rows.toDF(*header) if header else rows
         _replacing(named, path).csv(path, emptyValue="", **_CSV_DIALECT)
 
 
@@ -48,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
     Guessing types would turn ``1`` into ``1.0`` in one file and not in the other, and so invent
     gaps. Without ``schema``, files with differing headers are an error; with it, columns are taken
-    by position.
+    by position. Values may hold line breaks, so each file is read by one task.
     """
     return spark.read.csv(
         path, schema=schema, multiLine=True, enforceSchema=schema is not None, **_CSV_DIALECT

@@ -11,7 +11,6 @@ from shelfgap.operators.coverage import key_frequency
 from shelfgap.operators.latest import latest_rows
 from shelfgap.sources.stored import StoredTable
 from shelfgap.sources.tables import SCHEMAS
-from shelfgap.sources.workspace import materialise
 from shelfgap.streaming.deliveries import Ledger, cached
 
 
@@ -41,9 +40,10 @@ class CoveredKeys:
 
     def apply(self, earliest: DataFrame, number: int) -> None:
         """Upsert the evidence for catalog keys, and announce those that have no notice yet."""
-        # Spark's state advances only if the whole delivery is computed, in a replay too.
-        earliest = materialise(earliest, "earliest-sightings")
-        covered = self.evidence.add(earliest.join(self._wanted, KEY), number)
+        with cached(earliest):
+            # Spark's state advances only if the whole delivery is computed, in a replay too.
+            earliest.count()
+            covered = self.evidence.add(earliest.join(self._wanted, KEY), number)
         self.notices.add(covered.join(self.notices.read(before=number), KEY, "left_anti"), number)
 
 

@@ -34,3 +34,15 @@ def test_best_match_is_the_one_that_comparing_all_pairs_finds(spark, threshold):
     assert sorted((row.entry_id, row.similarity) for row in found.collect()) == [
         (entry_id, share) for entry_id, share in best.items() if share >= threshold
     ]
+
+
+@pytest.mark.parametrize("n_words", [10, 30])
+def test_family_of_near_copies_is_matched_without_comparing_all_pairs(spark, n_words):
+    template = " ".join(f"w{n}" for n in range(n_words))
+    numbers = spark.range(30_000)
+    catalog = numbers.selectExpr("id AS entry_id", f"concat('{template} a', id, ' b', id) AS title")
+    listings = numbers.selectExpr(f"concat('{template} a', id, ' b', id + 1) AS title")
+
+    found = best_title_matches(listings, catalog).groupBy("similarity").count()
+
+    assert found.collect() == [((n_words + 1) / (n_words + 3), 30_000)]
