@@ -16,7 +16,7 @@ from shelfgap.functions.keys import key_text
 from shelfgap.functions.numbers import price_amount
 from shelfgap.operators.latest import latest_rows
 from shelfgap.operators.market import SIGHTING_ORDER
-from shelfgap.operators.skew import salted_join
+from shelfgap.operators.skew import small_lookup_join
 from shelfgap.sources.exports import write_json, write_table
 from shelfgap.sources.workspace import materialise
 
@@ -38,8 +38,7 @@ class PriceModel:
         for name, columns in _FACTORS.items():
             # One imagined ad without any effect keeps a small group near its wider one.
             trust = "count(*) / (count(*) + 1)" if columns else "1"
-            median = "percentile_approx(ln(amount) - estimate, 0.5, 1000)"
-            effect = F.expr(f"{median} * {trust} AS effect")
+            effect = F.expr(f"{_median('ln(amount) - estimate')} * {trust} AS effect")
             fitted = model._with_estimate(ads).groupBy(columns).agg(effect)
             model = cls(model.factors | {name: write_table(fitted, f"{path}/{name}")})
         return model
@@ -50,10 +49,11 @@ class PriceModel:
         return cls({name: spark.read.parquet(f"{path}/{name}") for name in _FACTORS})
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Add ``predicted_amount``; no rows if the model had no ads to learn from."""
+        """Add ``predicted_amount``, to three digits; no rows if nothing was learned."""
         estimated = self._with_estimate(listings.withColumn("listing", F.struct("*")))
-        priced = estimated.select("listing.*", F.exp("estimate").alias("predicted_amount"))
-        return priced.where("predicted_amount IS NOT NULL")
+        return estimated.where("estimate IS NOT NULL").selectExpr(
+            "listing.*", "double(format_string('%.2e', exp(estimate))) AS predicted_amount"
+        )
 
     def _with_estimate(self, rows: DataFrame) -> DataFrame:
         """Add the sum of the effects as ``estimate``; an unknown group has none."""
@@ -61,7 +61,7 @@ class PriceModel:
         estimated = keyed.withColumn("estimate", F.lit(0.0))
         for name, factor in self.factors.items():
             if columns := _FACTORS[name]:
-                estimated = salted_join(
+                estimated = small_lookup_join(
                     estimated, factor, columns, "left", salt_by=rows.columns, sampled_from=keyed
                 )
                 effect = F.zeroifnull("effect")
@@ -87,8 +87,13 @@ def learn_prices(sightings: DataFrame, held_out_from: datetime, out_dir: str) ->
 
     error = predictions.withColumn("typical", model.factors["market"].scalar()).selectExpr(
         "count(*) AS n_held_out",
-        "percentile_approx(abs(ln(predicted_amount / amount)), 0.5) AS median_log_error",
-        "percentile_approx(abs(typical - ln(amount)), 0.5) AS median_log_error_of_one_price",
+        f"{_median('abs(ln(predicted_amount / amount))')} AS median_log_error",
+        f"{_median('abs(typical - ln(amount))')} AS median_log_error_of_one_price",
     )
     write_json(error, f"{out_dir}/error")
     return predictions
+
+
+def _median(logarithm: str) -> str:
+    """The median in steps of 0.001. There are so few of those that an exact one stays small."""
+    return f"median(rint(({logarithm}) * 1000)) / 1000"
