@@ -11,6 +11,7 @@ from shelfgap.service.label_table import label_table_service
 from shelfgap.sources.tables import read_table, read_tables
 from shelfgap.sources.workspace import new_folder
 
+# Answers given before this time count as stale.
 CACHE_EXPIRY = datetime(2025, 2, 1)
 
 

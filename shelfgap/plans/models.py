@@ -10,6 +10,7 @@ from shelfgap.learning.themes import unclassified_themes
 from shelfgap.sources.tables import read_table, read_tables
 from shelfgap.sources.workspace import new_folder
 
+# The models learn from what came before this time and are measured on the rest.
 HELD_OUT_FROM = datetime(2025, 4, 1)
 
 

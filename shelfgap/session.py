@@ -7,7 +7,10 @@ from pyspark.sql import SparkSession
 
 
 def local_session(
-    cores: int | str = "*", memory: str = "8g", settings: dict[str, str] | None = None
+    cores: int | str = "*",
+    memory: str = "8g",
+    task_attempts: int = 2,
+    settings: dict[str, str] | None = None,
 ) -> SparkSession:
     """A session for one machine. On a cluster, use the one that ``spark-submit`` configures.
 
@@ -21,7 +24,7 @@ def local_session(
         # Recording the Python call site of every column costs more than planning a query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("shelfgap")
+    builder = SparkSession.builder.master(f"local[{cores},{task_attempts}]").appName("shelfgap")
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 

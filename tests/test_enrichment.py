@@ -1,5 +1,6 @@
 """Enrichment through a service and from the call log. The bad replies are made up for the tests."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -84,6 +85,22 @@ def test_refused_key_aborts_and_a_restart_sends_only_the_rest(spark, service, ou
     assert classified.enriched().where("title = group0").count() == 6
 
 
+def test_task_that_dies_midway_loses_and_doubles_no_listing(spark, service, tmp_path):
+    died = tmp_path / "died"
+
+    def die_once(titles):
+        if titles == ["c"] and not died.exists():
+            died.touch()
+            os._exit(1)
+
+    answering = service.answering(die_once, policy=replace(NO_WAITS, senders=1))
+    classified = classify(one_run_each(spark, "abcde"), answering)
+
+    assert service.batches().count(["c"]) == 2
+    assert classified.calls.count() == 5
+    assert bag(classified.enriched().select("title", "group0")) == bag(zip("abcde", "abcde"))
+
+
 def test_log_of_other_listings_is_not_taken_for_replies(spark, service, out_dir):
     classify(one_run(spark, "ab"), service.answering(), log_dir=out_dir)
 

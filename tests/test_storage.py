@@ -56,13 +56,27 @@ def test_files_of_an_unfinished_part_are_ignored(spark, totals, out_dir):
     assert bag(totals.read()) == bag([("a", 1)])
 
 
-def test_many_parts_are_merged_into_a_whole_one(spark, totals):
+def test_many_parts_are_compacted_and_superseded_ones_are_not_missed(spark, totals):
     for name in "abab":
         totals.add(one(spark, name))
 
+    assert len(totals.superseded()) == 3
+    for folder in totals.superseded():
+        Path(folder.removeprefix("file:"), "_SUCCESS").unlink()
     assert bag(totals.read()) == bag([("a", 2), ("b", 2)])
-    assert len(totals.superseded()) == 2
-    assert not any(f.startswith(tuple(totals.superseded())) for f in totals.read().inputFiles())
+    assert bag(totals.read(before=3)) == bag([("a", 2), ("b", 1)])
+
+
+def test_replay_after_compaction_still_gets_its_own_rows(spark, out_dir):
+    names = StoredTable(spark, out_dir, "name string")
+    names.add(one(spark, "a"), 0)
+    names.add(one(spark, "b"), 1)
+
+    names.compact()
+
+    assert bag(names.add(one(spark, "b"), 1)) == bag([("b",)])
+    assert bag(names.read()) == bag([("a",), ("b",)])
+    assert names.superseded() == []
 
 
 def test_output_never_replaces_other_files(spark, tmp_path):
