@@ -58,7 +58,10 @@ def run_pages_to_gaps(
     summary = {"n_listings": listings.count()}
 
     if summary["n_listings"]:
-        enriched, statistics = enrich_to_csv(listings, service, out_dir, log_dir=log_dir, day=day)
+        page_columns = [name for name in listings.columns if name not in LISTING_FIELDS]
+        enriched, statistics = enrich_to_csv(
+            listings, service, out_dir, log_dir=log_dir, day=day, leave_out=page_columns
+        )
         analysis = run_analysis(spark, enriched, catalog, out_dir, keys)
         gaps = analysis.gaps
         summary |= statistics | analysis.report.first().asDict()

@@ -1,16 +1,18 @@
 """CSV, JSON and Parquet outputs, and readers that keep text exactly as it was written.
 
-An output is a folder of part files, written in parallel. Writing again replaces the earlier
-output, but never a file or a folder that holds something else.
+An output is a folder of part files, written in parallel. Writing again replaces it, but only once
+the new one is complete. Nothing is deleted: the earlier output is kept beside it as
+``<name>.replaced-<time>``, and a path that holds anything else is refused.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfgap.sources.filesystem import is_file, matches_any
+from shelfgap.sources.filesystem import is_file, matches_any, move
 
 # Standard CSV: quotes are doubled, nothing is trimmed, and an empty value is an empty field.
 _CSV_DIALECT = {
@@ -27,20 +29,24 @@ def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -
     Sorted rows keep their order across the part files. ``header`` renames the columns, and its
     names may differ only in case.
     """
+    spark = rows.sparkSession
     has_case_twins = header and len({name.lower() for name in header}) < len(header)
-    with _case_sensitive(rows.sparkSession) if has_case_twins else nullcontext():
+    exact_names = _case_sensitive(spark) if has_case_twins else nullcontext()
+    with exact_names, _replacing(spark, path) as target:
         named = rows.toDF(*header) if header else rows
-        _replacing(named, path).csv(path, emptyValue="", **_CSV_DIALECT)
+        named.write.csv(target, mode="append", emptyValue="", **_CSV_DIALECT)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, with every field in every object."""
-    _replacing(rows, path).json(path, ignoreNullFields=False)
+    with _replacing(rows.sparkSession, path) as target:
+        rows.write.json(target, mode="append", ignoreNullFields=False)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet and return a scan of what was written."""
-    _replacing(rows, path).parquet(path)
+    with _replacing(rows.sparkSession, path) as target:
+        rows.write.parquet(target, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -71,13 +77,19 @@ def holds_output(spark: SparkSession, path: str) -> bool:
     return matches_any(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}")
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    spark = rows.sparkSession
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An absent or empty folder to write to, which is at ``path`` once the write has succeeded."""
+    path = path.rstrip("/")
     if holds_output(spark, path):
-        return rows.write.mode("overwrite")
-    if is_file(spark, path) or matches_any(spark, f"{path}/*"):
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        yield f"{path}.new-{stamp}"
+        move(spark, path, f"{path}.replaced-{stamp}")
+        move(spark, f"{path}.new-{stamp}", path)
+    elif is_file(spark, path) or matches_any(spark, f"{path}/*"):
         raise FileExistsError(f"{path} exists and is not an earlier output")
-    return rows.write.mode("append")
+    else:
+        yield path
 
 
 @contextmanager

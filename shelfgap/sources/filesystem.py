@@ -1,4 +1,4 @@
-"""Folder listings on any file system that Spark can read."""
+"""Listing and renaming folders on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return any(status.isFile() for status in _statuses(spark, path))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new name on the same file system."""
+    system, path = _locate(spark, source)
+    if not system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def _statuses(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    system, path = _locate(spark, pattern)
+    return system.globStatus(path) or []
+
+
+def _locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects, for which PySpark has no public API."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,7 +6,13 @@ from datetime import date, datetime
 
 import pytest
 
-from shelfgap.jobs.enrichment import classify, replay_enrichment, resume_runs, run_enrichment
+from shelfgap.jobs.enrichment import (
+    classify,
+    enrich_to_csv,
+    replay_enrichment,
+    resume_runs,
+    run_enrichment,
+)
 from shelfgap.jobs.exports import export_json, export_wide_csv
 from shelfgap.jobs.label_cache import LabelCache, enrich_with_cache
 from shelfgap.operators.call_log import lookup_stats, rate_violations, returned_fields
@@ -85,6 +91,27 @@ def test_refused_key_aborts_and_a_restart_sends_only_the_rest(spark, service, ou
     assert classified.enriched().where("title = group0").count() == 6
 
 
+def test_refused_key_stops_a_sender_with_much_left_to_send(spark, service):
+    listings = spark.range(60_000).selectExpr("id AS row_id", "repeat(string(id), 40) AS title")
+
+    with pytest.raises(AuthenticationError):
+        classify(listings, service.answering(lambda _: 401, policy=replace(NO_WAITS, senders=2)))
+
+    assert len(service.requests()) == 2
+
+
+def test_other_columns_of_the_listings_reach_the_csv(spark, service, out_dir):
+    rows = [("7", "a", "x"), (None, "b", "y")]
+    listings = spark.createDataFrame(rows, ["run_id", "title", "a.b"])
+
+    _, figures = enrich_to_csv(listings, service.answering(), out_dir)
+
+    header, *records = csv_output(f"{out_dir}/enriched")
+    assert header[:4] == ["run_id", "title", "a.b", "raw_item"]
+    assert sorted(record[:4] for record in records) == [["0", "b", "y", "b"], ["7", "a", "x", "a"]]
+    assert figures["n_enriched"] == 2
+
+
 def test_task_that_dies_midway_loses_and_doubles_no_listing(spark, service, tmp_path):
     died = tmp_path / "died"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfgap.sources.exports import write_csv
 from shelfgap.sources.stored import StoredTable
 from shelfgap.sources.workspace import new_folder
-from tests.support.tables import bag
+from tests.support.tables import bag, csv_output
 
 
 @pytest.fixture
@@ -79,6 +79,19 @@ def test_replay_after_compaction_still_gets_its_own_rows(spark, out_dir):
     assert names.superseded() == []
 
 
+def test_earlier_output_outlives_a_failed_write_and_is_kept_when_replaced(spark, tmp_path, out_dir):
+    write_csv(one(spark, "first"), out_dir)
+
+    with pytest.raises(Exception, match="stop"):
+        write_csv(spark.range(1).selectExpr("string(raise_error('stop')) AS name"), out_dir)
+    assert csv_output(out_dir)[1:] == [["1", "first"]]
+
+    write_csv(one(spark, "second"), out_dir)
+    assert csv_output(out_dir)[1:] == [["1", "second"]]
+    (earlier,) = tmp_path.glob("out.replaced-*")
+    assert csv_output(earlier)[1:] == [["1", "first"]]
+
+
 def test_output_never_replaces_other_files(spark, tmp_path):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep")
