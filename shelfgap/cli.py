@@ -4,6 +4,7 @@ import argparse
 import json
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ from shelfgap.jobs.extraction import run_extraction
 from shelfgap.jobs.pages_to_gaps import run_pages_to_gaps
 from shelfgap.service.client import AuthenticationError, Service
 from shelfgap.service.label_table import label_table_service
+from shelfgap.service.policy import MAX_BATCH_SIZE, UNTHROTTLED, CallPolicy
 from shelfgap.service.remote import http_service
 from shelfgap.sources.exports import read_csv
 from shelfgap.sources.html_files import read_html_folder
@@ -69,8 +71,14 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
     if options.answers:
-        return label_table_service(spark.read.parquet(options.answers))
-    return http_service(options.service_url, os.environ[API_KEY_VARIABLE])
+        policy = replace(UNTHROTTLED, batch_size=options.batch_size)
+        return label_table_service(spark.read.parquet(options.answers), policy)
+    return http_service(
+        options.service_url,
+        os.environ[API_KEY_VARIABLE],
+        CallPolicy(batch_size=options.batch_size),
+        keeps_order=not options.match_by_echo,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,6 +89,10 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--service-url", help=f"where to post; the key is in {API_KEY_VARIABLE}")
     source.add_argument("--answers", help="Parquet table of earlier answers to use instead")
     service.add_argument("--call-log", help="folder that keeps replies, so that a rerun resumes")
+    service.add_argument("--batch-size", type=int, default=MAX_BATCH_SIZE, help="titles per call")
+    service.add_argument(
+        "--match-by-echo", action="store_true", help="for a service that omits or reorders items"
+    )
     catalog.add_argument("--catalog", required=True, help="CSV file or folder of wanted items")
     catalog.add_argument("--keys", nargs="+", default=KEY, help="the columns to compare on")
 

@@ -8,8 +8,7 @@ text only inside a field.
 import re
 from collections import defaultdict
 from dataclasses import dataclass, fields
-from html import unescape
-from html.entities import html5
+from html import entities, unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -211,7 +210,7 @@ def _attributes(inside_tag: str) -> dict[str, str]:
 
 def _decode_in_attribute(entity: re.Match) -> str:
     """Decode whole entities only, so that ``&region=5`` in a link does not become ``®ion=5``."""
-    is_entity = entity[1].startswith("#") or entity[1] in html5
+    is_entity = entity[1].startswith("#") or entity[1] in entities.html5
     return _decoded(entity[0]) if is_entity else entity[0]
 
 

@@ -18,8 +18,10 @@ from shelfgap.operators.skew import salted_join
 from shelfgap.sources.tables import small_table
 from shelfgap.sources.workspace import materialise
 
-# The overlaps of this many machines are at most 2 ** 16 counts, whatever the size of the catalog.
-_SHORTLIST = 16
+# A shortlist has at most as many machines as a 64-bit mask can name. It is shortened until it can
+# have no more than this many kinds of overlap, whatever the size of the catalog.
+_MAX_SHORTLIST = 63
+_MAX_OVERLAPS = 2**14
 
 _SCHEMA = "pick_no int, marka string, model string, keys_closed bigint, keys_left bigint"
 
@@ -55,18 +57,21 @@ def gap_closing_plan(sightings: DataFrame, catalog: DataFrame, n_picks: int = 20
 def _certain_picks(options: DataFrame) -> Iterator[_Machine]:
     """The next greedy picks, as far as a shortlist decides them: at least one, if there is any."""
     ranking = options.groupBy(MACHINE).agg(F.expr("-count(*) AS minus_keys"))
-    rows = ranking.select(*_Machine._fields).orderBy(*_Machine._fields).take(_SHORTLIST + 1)
+    rows = ranking.select(*_Machine._fields).orderBy(*_Machine._fields).take(_MAX_SHORTLIST + 1)
     leaders = [_Machine(*row) for row in rows]
     if not leaders:
         return
-    shortlist, best_outsider = leaders[:_SHORTLIST], leaders[_SHORTLIST:]
+    shortlist = leaders[:_MAX_SHORTLIST]
+    while min(2 ** len(shortlist), -sum(m.minus_keys for m in shortlist)) > _MAX_OVERLAPS:
+        shortlist.pop()
+    outsiders = leaders[len(shortlist) :]
 
     # For each subset of the shortlist, as a bit mask, the keys that exactly those machines close.
     overlaps = dict(
         options.withColumn("place", _place_in(shortlist))
         .where("place > 0")
         .groupBy(KEY)
-        .agg(F.expr("bit_or(shiftleft(1, int(place) - 1)) AS mask"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(place) - 1)) AS mask"))
         .groupBy("mask")
         .count()
         .collect()
@@ -76,7 +81,7 @@ def _certain_picks(options: DataFrame) -> Iterator[_Machine]:
             (machine._replace(minus_keys=-sum(n for m, n in overlaps.items() if m >> bit & 1)), bit)
             for bit, machine in enumerate(shortlist)
         )
-        if best_outsider and best_outsider[0] < best:
+        if outsiders and outsiders[0] < best:
             return
         yield best
         overlaps = {mask: n for mask, n in overlaps.items() if not mask >> bit & 1}

@@ -19,8 +19,8 @@ _SKETCH_BITS = 13
 _KEYS_PER_WORD = 3
 _BITS_SET_PER_KEY = 7
 
-# Titles are counted in this many independent sketches, so that no one task merges them all.
-_TITLE_SHARDS = 16
+# The tasks' sketches of titles are merged into this many, so that no one task merges them all.
+_TITLE_SKETCHES = 1_024
 
 
 def weekly_ad_sketches(sightings: DataFrame) -> DataFrame:
@@ -61,11 +61,17 @@ def frequent_titles(listings: DataFrame, share: float = 0.002) -> DataFrame:
     shuffled, never the titles of the long tail.
     """
     threshold, error = 0.75 * share, 0.25 * share
-    # A frequent-items sketch that tracks k items is off by at most 3.5 / k of its rows.
-    top = f"approx_top_k(title, {math.ceil(2 / share)}, {math.ceil(3.5 / error)}) AS top"
-    shards = listings.groupBy(F.expr(f"pmod(hash(title), {_TITLE_SHARDS})")).agg(F.expr(top))
+    # What a sketch of k items leaves out or miscounts is at most 5.25 / k of its rows, so the sum
+    # over all sketches is off by no more than that share of the table.
+    k = math.ceil(5.25 / error)
+    estimates = (
+        listings.groupBy(F.spark_partition_id() % _TITLE_SKETCHES)
+        .agg(F.expr(f"approx_top_k(title, {k}, {k}) AS top"))
+        .selectExpr("inline(top) AS (title, n)")
+        .groupBy("title")
+        .agg(F.expr("sum(n) AS approx_count"))
+    )
     n_listings = listings.selectExpr("count(*)").scalar()
-    estimates = shards.selectExpr("inline(top) AS (title, approx_count)")
     return estimates.where(F.col("approx_count") >= n_listings * threshold)
 
 
