@@ -60,14 +60,17 @@ def frequent_titles(listings: DataFrame, share: float = 0.002) -> DataFrame:
     ``approx_count`` is off by at most a quarter of ``share`` of the listings. Only sketches are
     shuffled, never the titles of the long tail.
     """
+    if not 0.0001 <= share <= 1:
+        raise ValueError("share must be between 0.0001 and 1; count rarer titles exactly")
     threshold, error = 0.75 * share, 0.25 * share
-    # What a sketch of k items leaves out or miscounts is at most 5.25 / k of its rows, so the sum
-    # over all sketches is off by no more than that share of the table.
+    # A sketch of k items leaves out or miscounts a title by at most 5.25 / k of its rows. Dropping
+    # its long tail costs no more, so the sum over all sketches is off by at most that share.
     k = math.ceil(5.25 / error)
     estimates = (
         listings.groupBy(F.spark_partition_id() % _TITLE_SKETCHES)
-        .agg(F.expr(f"approx_top_k(title, {k}, {k}) AS top"))
-        .selectExpr("inline(top) AS (title, n)")
+        .agg(F.expr(f"approx_top_k(title, {k}, {k}) AS top"), F.expr("count(*) AS n_rows"))
+        .selectExpr("n_rows", "inline(top) AS (title, n)")
+        .where(F.col("n") >= F.col("n_rows") * error)
         .groupBy("title")
         .agg(F.expr("sum(n) AS approx_count"))
     )
