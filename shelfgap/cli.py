@@ -6,7 +6,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from shelfgap.columns import KEY
@@ -33,9 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("shelfgap").getOrCreate()
     try:
         figures = options.command(spark, options)
-    except (AnalysisException, AuthenticationError, FileExistsError, ValueError) as error:
+    except (AuthenticationError, FileExistsError, PySparkException, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     print(json.dumps(figures))
+    if figures.get("total_sent") and not figures["n_enriched"]:
+        parser.exit(1, f"{parser.prog}: the service classified no listing at all\n")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> dict:

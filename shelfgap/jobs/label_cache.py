@@ -1,13 +1,13 @@
 """A stored cache of the latest labels per title, so that no title is looked up twice."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.columns import CALL, LABELS, text_columns
+from shelfgap.columns import BATCH, CALL, LABELS, text_columns
 from shelfgap.functions.messages import ECHO_FIELDS, echoed_title
-from shelfgap.jobs.enrichment import classify
+from shelfgap.jobs.enrichment import Classified, classify
 from shelfgap.operators.call_log import returned_items
 from shelfgap.operators.latest import latest_rows
 from shelfgap.operators.skew import salted_join
@@ -40,12 +40,21 @@ class LabelCache:
 
     def merge_replies(self, calls: DataFrame) -> None:
         """Upsert every returned item under the title that it echoes, with origin ``reply``."""
-        answers = returned_items(calls, [*ECHO_FIELDS, *LABELS]).select(
-            echoed_title(F.col("item")).alias("title"),
-            F.col("sent_at").alias("answered_at"),
+        items = returned_items(calls, [*ECHO_FIELDS, *LABELS])
+        self._merge_items(items, echoed_title(F.col("item")), "sent_at", [*CALL, "item_pos"])
+
+    def merge_classified(self, classified: Classified) -> None:
+        """Upsert the items of a lookup that has just ended, under the titles that were sent."""
+        now = f"TIMESTAMP_NTZ '{datetime.now(UTC).replace(tzinfo=None)}'"
+        self._merge_items(classified.pairs.where("item IS NOT NULL"), F.col("title"), now, BATCH)
+
+    def _merge_items(self, items: DataFrame, title: Column, time: str, order: list[str]) -> None:
+        answers = items.select(
+            title.alias("title"),
+            F.expr(time).alias("answered_at"),
             F.lit("reply").alias("origin"),
-            *[f"item.{name}" for name in LABELS],
-            F.array(*CALL, "item_pos").alias("tie_break"),
+            *[F.col("item")[name].alias(name) for name in LABELS],
+            F.array(order).alias("tie_break"),
         )
         self._table.add(answers.where("title IS NOT NULL"))
 
@@ -59,14 +68,18 @@ def enrich_with_cache(
     cache: LabelCache,
     service: Service,
     expiry: datetime,
+    *,
+    log_dir: str | None = None,
     day: date | None = None,
 ) -> DataFrame:
     """Add the cache's labels to every listing, after asking the service for what it lacks.
 
     The service answers a thousand titles a second at best, so on a large crawl this is the way to
-    enrich: a title is sent once, and only if it has no answer from ``expiry`` on.
+    enrich: a title is sent once, and only if it has no answer from ``expiry`` on. With the same
+    ``log_dir``, a run that was stopped goes on where it left off.
     """
     fresh = cache.read().where(f"answered_at >= TIMESTAMP_NTZ '{expiry}'")
     lacking = listings.select("title").distinct().join(fresh, "title", "left_anti")
-    cache.merge_replies(classify(materialise(lacking, "titles"), service, day=day).calls)
+    titles = materialise(lacking, "titles")
+    cache.merge_classified(classify(titles, service, log_dir=log_dir, day=day))
     return salted_join(listings, cache.read(), ["title"], "left", salt_by=listings.columns)

@@ -62,7 +62,8 @@ def run_pages_to_gaps(
         enriched, statistics = enrich_to_csv(
             listings, service, out_dir, log_dir=log_dir, day=day, leave_out=page_columns
         )
-        analysis = run_analysis(spark, enriched, catalog, out_dir, keys)
+        undeclared = {name: F.col("extra")[name] for name in keys if name not in enriched.columns}
+        analysis = run_analysis(spark, enriched.withColumns(undeclared), catalog, out_dir, keys)
         gaps = analysis.gaps
         summary |= statistics | analysis.report.first().asDict()
     else:

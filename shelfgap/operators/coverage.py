@@ -108,7 +108,8 @@ def gap_details(missing: DataFrame, catalog: DataFrame, keys: Sequence[str] = KE
 
 def priority_order(gaps: DataFrame) -> list[Column | str]:
     """Most wanted first; ties go by the remaining columns, so that the order is repeatable."""
-    return [F.desc("frequency"), *[n for n in gaps.columns if n not in ("frequency", "reason")]]
+    others = [quoted(name) for name in gaps.columns if name not in ("frequency", "reason")]
+    return [F.desc("frequency"), *others]
 
 
 def top_gaps(gaps: DataFrame, n: int) -> DataFrame:

@@ -107,7 +107,7 @@ class OrderedGroups:
         # One row per slice of a hot group, and the number of cuts has a fixed upper limit.
         across = F.broadcast(self._across_slices(sliced, functions))
         return within.join(across, piece, "left").select(
-            *rows.columns,
+            *map(quoted, rows.columns),
             *[f.combine(F.col(n), F.col(f"_across_{n}")).alias(n) for n, f in functions.items()],
         )
 

@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfgap.sources.filesystem import is_file, matches_any, move
+from shelfgap.sources.filesystem import as_pattern, contains, is_file, move
 
 # Standard CSV: quotes are doubled, nothing is trimmed, and an empty value is an empty field.
 _CSV_DIALECT = {
@@ -47,7 +47,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet and return a scan of what was written."""
     with _replacing(rows.sparkSession, path) as target:
         rows.write.parquet(target, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def table_or_csv(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 
 def holds_output(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is the folder of an earlier write, finished or not."""
-    return matches_any(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}")
+    return contains(spark, path, "{_SUCCESS,_temporary,part-*}")
 
 
 @contextmanager
@@ -86,7 +86,7 @@ def _replacing(spark: SparkSession, path: str) -> Iterator[str]:
         yield f"{path}.new-{stamp}"
         move(spark, path, f"{path}.replaced-{stamp}")
         move(spark, f"{path}.new-{stamp}", path)
-    elif is_file(spark, path) or matches_any(spark, f"{path}/*"):
+    elif is_file(spark, path) or contains(spark, path):
         raise FileExistsError(f"{path} exists and is not an earlier output")
     else:
         yield path

@@ -1,21 +1,29 @@
 """Listing and renaming folders on any file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a Hadoop glob pattern."""
-    return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
+def as_pattern(path: str) -> str:
+    """The pattern that matches just ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a Hadoop glob pattern."""
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a Hadoop glob pattern."""
-    return len(_statuses(spark, pattern)) > 0
+def contains(spark: SparkSession, folder: str, pattern: str = "*") -> bool:
+    """Whether anything in ``folder`` matches a Hadoop glob pattern."""
+    return len(_matches(spark, folder, pattern)) > 0
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and is not a folder."""
-    return any(status.isFile() for status in _statuses(spark, path))
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` exists and is not a folder."""
+    system, path = _locate(spark, location)
+    return system.isFile(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -25,8 +33,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def _statuses(spark: SparkSession, pattern: str):
-    system, path = _locate(spark, pattern)
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    system, path = _locate(spark, f"{as_pattern(folder)}/{pattern}")
     return system.globStatus(path) or []
 
 

@@ -22,6 +22,7 @@ def read_html_folder(spark: SparkSession, folder: str, pattern: str = "*.html")
     """All files below ``folder`` whose name matches ``pattern``.
 
     Files that vanish or cannot be read are skipped. One that is not valid UTF-8 fails the job.
+    Spark hides names that start with ``_`` or ``.``; give those to :func:`read_html_files`.
     """
     files = spark.read.load(
         folder,

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.sources.filesystem import as_pattern
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``.
@@ -22,7 +24,7 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(as_pattern(path))
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -65,7 +65,7 @@ class Ledger:
         self._table = StoredTable(spark, path, f"{schema}, week int", partition_by=["week"])
         self._columns = StructType.fromDDL(schema).names
         self._identity = list(identity)
-        self._day = f"unix_date(to_date({time}))"
+        self._day = f"coalesce(unix_date(to_date({time})), 0)"
 
     def admit(self, delivery: DataFrame, number: int) -> DataFrame:
         """Store the rows that no earlier delivery had, and return them, each once."""
@@ -77,7 +77,7 @@ class Ledger:
         return self._table.add(weekly, number).drop("week")
 
     def days_of(self, rows: DataFrame) -> set[int]:
-        """The days, numbered from 1970-01-01, on which ``rows`` fall."""
+        """The days, numbered from 1970-01-01, on which ``rows`` fall; 0 for a null time."""
         return {day for (day,) in rows.selectExpr(self._day).distinct().collect()}
 
     def on_days(self, days: set[int], before: int | None = None) -> DataFrame:

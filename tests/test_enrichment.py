@@ -112,6 +112,17 @@ def test_other_columns_of_the_listings_reach_the_csv(spark, service, out_dir):
     assert figures["n_enriched"] == 2
 
 
+def test_odd_column_names_work_in_a_hot_run_or_fail_before_any_call(spark, as_if_huge, service):
+    listings = spark.range(60).selectExpr("string(id) AS title", "'5' AS `a.b`", "'m' AS Group0")
+
+    with pytest.raises(ValueError, match="batch_no"):
+        classify(listings.selectExpr("*", "1 AS batch_no"), service.answering())
+    assert service.requests() == []
+
+    enriched = classify(listings, service.answering()).enriched()
+    assert enriched.where("`a.b` = '5' AND Group0 = 'm' AND extra.group0 = title").count() == 60
+
+
 def test_task_that_dies_midway_loses_and_doubles_no_listing(spark, service, tmp_path):
     died = tmp_path / "died"
 
@@ -243,3 +254,12 @@ def test_cache_spares_the_service_known_and_repeated_titles(spark, service, out_
 
         assert service.batches() == [["new", "stale"]]
         assert bag(enriched.select("group0")) == bag([("new",), (None,), ("stale",), ("new",)])
+
+
+def test_cache_files_answers_under_the_title_sent_whatever_is_echoed(spark, service, out_dir):
+    tidying = service.answering(lambda titles: [{"title": "pump", "group0": "g"}])
+    cache = LabelCache(spark, out_dir)
+
+    enriched = enrich_with_cache(one_run(spark, [" Pump"]), cache, tidying, expiry=START)
+
+    assert bag(enriched.select("title", "group0")) == bag([(" Pump", "g")])

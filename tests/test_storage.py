@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfgap.sources.exports import write_csv
+from shelfgap.sources.exports import write_csv, write_table
 from shelfgap.sources.stored import StoredTable
 from shelfgap.sources.workspace import new_folder
 from tests.support.tables import bag, csv_output
@@ -92,6 +92,18 @@ def test_earlier_output_outlives_a_failed_write_and_is_kept_when_replaced(spark,
     assert csv_output(earlier)[1:] == [["1", "first"]]
 
 
+def test_paths_are_not_taken_for_patterns(spark, tmp_path):
+    folder = tmp_path / "out[1] {a,b}"
+    names = StoredTable(spark, f"{folder}/names", "name string")
+
+    for name in ("first", "second"):
+        names.add(one(spark, name))
+        written = write_table(one(spark, name), f"{folder}/table")
+
+    assert bag(written) == bag([(1, "second")])
+    assert bag(names.read()) == bag([("first",), ("second",)])
+
+
 def test_output_never_replaces_other_files(spark, tmp_path):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep")

@@ -16,7 +16,7 @@ from shelfgap.columns import KEY
 from shelfgap.plans import streams, streams_sql
 from shelfgap.sources.stored import StoredTable
 from shelfgap.sources.tables import SCHEMAS, stream_table
-from shelfgap.streaming.deliveries import follow
+from shelfgap.streaming.deliveries import Ledger, follow
 from shelfgap.streaming.lookups import CacheEnrichment, LookupHealth, ReplyMatcher
 from shelfgap.streaming.pages import GapWatch, append_listings
 from shelfgap.streaming.sightings import CoveredKeys, CurrentListings, DailyCounts, ListingSpells
@@ -175,6 +175,13 @@ def test_late_sighting_unites_two_spells(spark, out_dir):
     assert deliver(1, 1, 2) == [3]
 
 
+def test_row_without_a_time_does_not_block_the_stream(spark, out_dir):
+    ledger = Ledger(spark, out_dir, "row_id bigint, seen_at timestamp_ntz", ["row_id"], "seen_at")
+    delivery = table(spark, "raw_ads", [{"seen_at": None}])
+
+    assert [ledger.admit(delivery, number).count() for number in range(2)] == [1, 0]
+
+
 def test_job_can_keep_running(spark, tmp_path, out_dir):
     def arrive(ad_id):
         path = tmp_path / "enriched_ads.parquet" / f"{ad_id}.parquet"

@@ -62,6 +62,28 @@ def test_failing_service_is_reported_and_a_barren_rerun_clears_gaps(run, service
     assert first_column(f"{out_dir}/gaps") == []
 
 
+def test_key_may_be_a_field_that_only_this_service_returns(spark, service, out_dir):
+    pages = table(spark, "page_snapshots", [{"html": page("pump")}])
+    catalog = spark.createDataFrame([("1",), ("2",)], ["size.mm"])
+    sizing = service.answering(lambda _: [{"size.mm": 1}])
+
+    run_pages_to_gaps(pages, catalog, sizing, out_dir, keys=["size.mm"])
+
+    assert first_column(f"{out_dir}/gaps") == ["2"]
+
+
+def test_command_line_fails_if_nothing_was_classified(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "listings.csv").write_text("title\npump\n")
+    # The key is made up for the test, and the address is refused before any connection is tried.
+    monkeypatch.setenv(API_KEY_VARIABLE, "made-up-key")
+    paths = [f"--listings={tmp_path}/listings.csv", f"--out={tmp_path}"]
+
+    with pytest.raises(SystemExit, match="1"):
+        main(["enrich", *paths, "--service-url=no-address"])
+
+    assert "classified no listing" in capsys.readouterr().err
+
+
 def test_stages_run_alone_give_the_outputs_of_the_whole_job(spark, tmp_path, capsys):
     (tmp_path / "pages").mkdir()
     (tmp_path / "pages" / "1.html").write_text(page("Насос, новый", "?"), encoding="utf-8")
