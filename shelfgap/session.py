@@ -21,6 +21,8 @@ def local_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        # A job of several stages compiles more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column costs more than planning a query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
