@@ -2,20 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from shelfgap.operators.validation import with_broken_rules
+from shelfgap.operators.validation import split_sightings
 from shelfgap.sources.exports import write_table
 
 
 def run_validation(sightings: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write each sighting once, to ``<out_dir>/valid`` or ``<out_dir>/quarantine``; return both.
 
-    Quarantined sightings are whole and have their ``broken_rules``. Copies of a sighting get the
-    same verdict, so rows are split first and each goes through one shuffle.
+    Quarantined sightings are whole and have their ``broken_rules``.
     """
-    checked = with_broken_rules(sightings)
-    valid = checked.where("size(broken_rules) = 0").drop("broken_rules")
-    faulty = checked.where("size(broken_rules) > 0")
-    return (
-        write_table(valid.distinct(), f"{out_dir}/valid"),
-        write_table(faulty.distinct(), f"{out_dir}/quarantine"),
-    )
+    valid, faulty = split_sightings(sightings)
+    return write_table(valid, f"{out_dir}/valid"), write_table(faulty, f"{out_dir}/quarantine")

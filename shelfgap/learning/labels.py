@@ -68,24 +68,29 @@ def doubt_labels(sightings: DataFrame, title_labels: DataFrame) -> DataFrame:
     It is the share of the title's votes that go to other labels, counting the first two levels and
     the whole key half each.
     """
-    votes = materialise(TitleVotes.fit(_examples(title_labels, KEY), KEY).votes, "votes")
-    claim = ["title", *KEY]
-    keyed = sightings.select("sighting_id", "title", *key_text())
+    # Every claim is repeated for each of its features, so texts travel as hashes.
+    broad, fine = (f"xxhash64({', '.join(levels)})" for levels in (KEY[:-1], KEY))
+    model = TitleVotes.fit(_examples(title_labels, KEY), KEY)
+    votes = model.votes.selectExpr("*", f"{broad} AS voted_broad", f"{fine} AS voted_fine")
+    keyed = sightings.select("sighting_id", "title", *key_text()).selectExpr(
+        "*", f"{broad} AS broad", f"{fine} AS fine", f"xxhash64(title, {fine}) AS claim"
+    )
     claims = keyed.where("title <> '' AND group0 <> ''")
+
     ballots = salted_join(
-        with_features(claims.select(claim).distinct()),
-        votes.withColumnsRenamed({level: f"voted_{level}" for level in KEY}),
+        with_features(claims.select("claim", "title", "broad", "fine").distinct()),
+        materialise(votes.drop(*KEY), "votes"),
         ["feature"],
         "left",
-        salt_by=claim,
+        salt_by=["claim"],
         sampled_from=keyed,
         expanded_by=with_features,
     )
-    agrees = [f"{level} = voted_{level}" for level in KEY]
-    broad = f"sum(if({' AND '.join(agrees[:-1])}, broad_weight, 0)) / sum(broad_weight)"
-    fine = f"sum(if({' AND '.join(agrees)}, fine_weight, 0)) / sum(fine_weight)"
-    doubt = F.expr(f"coalesce(1 - ({broad} + {fine}) / 2, 0.5D) AS doubt")
-    doubts = ballots.groupBy(claim).agg(doubt)
-    once = claims.distinct()
-    scored = salted_join(once, doubts, claim, salt_by=["sighting_id"], sampled_from=keyed)
+    support = " + ".join(
+        f"sum(if({part} = voted_{part}, {part}_weight, 0)) / sum({part}_weight)"
+        for part in ("broad", "fine")
+    )
+    doubts = ballots.groupBy("claim").agg(F.expr(f"coalesce(1 - ({support}) / 2, 0.5D) AS doubt"))
+    once = claims.select("sighting_id", "claim").distinct()
+    scored = salted_join(once, doubts, ["claim"], salt_by=["sighting_id"], sampled_from=keyed)
     return scored.select("sighting_id", "doubt")

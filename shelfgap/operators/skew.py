@@ -72,17 +72,20 @@ def find_hot_groups(
     group: Sequence[str],
     order: Sequence[str] = (),
     expanded_by: Expansion | None = None,
+    fan_out: int = 1,
 ) -> HotGroups | None:
     """Sample ``rows`` for groups too large for one task; ``None`` if there are none.
 
     This counts the rows and, if they are many, scans the named columns once, so give it a stored
     table or a cheap projection of one. Where the groups only appear after a costly step, such as
     splitting titles into words, pass that step as ``expanded_by`` to run it on the sample alone.
+    Where each row of a hot group makes about ``fan_out`` rows of work, slices are that much finer.
     """
     n_rows = rows.count()
-    n_slices = min(n_rows // slice_rows(rows.sparkSession), _MAX_SLICES)
+    n_slices = n_rows // slice_rows(rows.sparkSession)
     if n_slices <= _MIN_SLICES:
         return None
+    n_slices = min(n_slices * fan_out, n_rows, _MAX_SLICES)
     per_slice = min(_SAMPLES_PER_SLICE, n_rows // n_slices)
     sample = rows.sample(n_slices * per_slice / n_rows, seed=1)
     if expanded_by:
@@ -112,8 +115,9 @@ def salted_join(
     salt_by: Sequence[str],
     sampled_from: DataFrame | None = None,
     expanded_by: Expansion | None = None,
+    fan_out: int = 1,
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
+    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has fewer rows per key.
 
     The rows of a hot key are dealt out by a hash of ``salt_by``, so a repeated task deals them the
     same way, and that key's lookup rows are copied to each share. ``sampled_from`` names a table
@@ -122,7 +126,7 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows more than once")
     source = rows if sampled_from is None else sampled_from
-    hot = find_hot_groups(source, on, expanded_by=expanded_by)
+    hot = find_hot_groups(source, on, expanded_by=expanded_by, fan_out=fan_out)
     if hot is None:
         return rows.join(lookup, list(on), how)
     n_salts = hot.slices_of(on)

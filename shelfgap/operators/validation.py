@@ -40,11 +40,16 @@ CATALOG_RULES = {
 }
 
 
-def with_broken_rules(sightings: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that a sighting breaks."""
+def split_sightings(sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid sightings, and the others with their ``broken_rules``; each sighting once.
+
+    Copies of a sighting get the same verdict, so rows are split first and each is shuffled once.
+    """
     needed = ["sighting_id", "ad_id", "title", "url", "day", "raw_item", *KEY]
     require_columns(sightings, needed, "enriched listings")
-    return sightings.withColumn("broken_rules", _broken(SIGHTING_RULES))
+    is_faulty = F.expr(f"(({') OR ('.join(SIGHTING_RULES.values())})) IS TRUE")
+    valid, faulty = sightings.where(~is_faulty).distinct(), sightings.where(is_faulty).distinct()
+    return valid, faulty.withColumn("broken_rules", _broken(SIGHTING_RULES))
 
 
 def catalog_faults(catalog: DataFrame) -> DataFrame:

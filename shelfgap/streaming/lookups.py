@@ -106,6 +106,8 @@ class ReplyMatcher:
             replies.withColumn("sent_on", F.to_date("sent_at")),
             ["run_id", "title", "sent_on"],
             salt_by=["row_id"],
+            # A title that is hot among a run's listings is in most of that day's replies too.
+            fan_out=100,
         )
         return pairs.where(F.col("sent_at").between(F.col("seen_at"), deadline))
 

@@ -77,6 +77,12 @@ def test_only_hot_groups_are_found(rows):
     assert find_hot_groups(rows, ["id"]) is None
 
 
+def test_rows_that_make_more_work_get_finer_slices(rows):
+    coarse, fine = (max(find_hot_groups(rows, ["g"], fan_out=n).slices.values()) for n in (1, 10))
+
+    assert fine > 5 * coarse
+
+
 def test_lookup_is_broadcast_only_up_to_the_limit(spark, rows):
     with settings(spark, {BROADCAST_ROWS_SETTING: "10"}):
         small, large = (
