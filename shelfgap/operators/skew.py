@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfgap.columns import quoted
 
 SLICE_ROWS_SETTING = "spark.shelfgap.sliceRows"
-BROADCAST_ROWS_SETTING = "spark.shelfgap.broadcastRows"
+BROADCAST_BYTES_SETTING = "spark.shelfgap.broadcastBytes"
 
 # A table of at most this many slices is not worth splitting.
 _MIN_SLICES = 4
@@ -146,11 +146,12 @@ def small_lookup_join(
     salt_by: Sequence[str],
     sampled_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join to a narrow ``lookup`` that is expected to be small, without shuffling ``rows``.
+    """Join to a ``lookup`` that is expected to be small, without shuffling ``rows``.
 
-    The lookup is broadcast only after a count has shown it to be small; otherwise this is a
-    :func:`salted_join`.
+    The lookup is broadcast only after its size as uncompressed text has been measured and found
+    small; otherwise this is a :func:`salted_join`.
     """
-    if lookup.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "200000")):
+    (size,) = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20))):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, salt_by=salt_by, sampled_from=sampled_from)

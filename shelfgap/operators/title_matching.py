@@ -159,14 +159,14 @@ def _by_rare_tokens(profiles: DataFrame, threshold: float) -> DataFrame:
         *[f"{name} AS partner_{name}" for name in ("ordinary", "size", "rest")],
         "struct(id AS partner, shared AS theirs) AS listing",
     )
-    samples = listed.groupBy(shelf).agg(F.min("listing").alias("listing"))
+    one_per_shelf = listed.groupBy(shelf).agg(F.min("listing").alias("listing"))
     # The kinds of listing that a title meets here: ordinary titles have met each other already.
     meets = F.expr("explode(if(ordinary, array(false), array(false, true)))")
     wanted = _rare_tokens(profiles.where("wanted")).withColumn("partner_ordinary", meets)
 
     actual = _similarity("size(array_intersect(shared, listing.theirs))")
     probes = (
-        salted_join(wanted, samples, shelf[:2], salt_by=["id"])
+        salted_join(wanted, one_per_shelf, shelf[:2], salt_by=["id"])
         .withColumn("bound", _similarity("least(rest, partner_rest)"))
         .where(F.col("bound") >= threshold)
         .select("id", "size", "shared", *shelf, "bound", "listing.partner", actual)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfgap.operators.skew import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
+from shelfgap.operators.skew import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from shelfgap.session import local_session
 from shelfgap.sources.tables import SCHEMAS
 from tests.support.awkward import awkward_tables
@@ -14,7 +14,7 @@ from tests.support.tables import save_table, settings
 # Under these settings a few dozen rows take the same paths as a huge, skewed table.
 AS_IF_HUGE = {
     SLICE_ROWS_SETTING: "4",
-    BROADCAST_ROWS_SETTING: "0",
+    BROADCAST_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -17,7 +17,7 @@ from shelfgap.operators.ordered import (
     sum_before,
 )
 from shelfgap.operators.skew import (
-    BROADCAST_ROWS_SETTING,
+    BROADCAST_BYTES_SETTING,
     SLICE_ROWS_SETTING,
     find_hot_groups,
     salted_join,
@@ -84,7 +84,7 @@ def test_rows_that_make_more_work_get_finer_slices(rows):
 
 
 def test_lookup_is_broadcast_only_up_to_the_limit(spark, rows):
-    with settings(spark, {BROADCAST_ROWS_SETTING: "10"}):
+    with settings(spark, {BROADCAST_BYTES_SETTING: str(10 * len('{"g":0}'))}):
         small, large = (
             small_lookup_join(rows, spark.range(n).toDF("g"), ["g"], salt_by=["id"])
             for n in (10, 11)

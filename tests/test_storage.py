@@ -129,3 +129,19 @@ def test_scratch_space_is_in_the_shared_folder():
 def test_cluster_without_a_shared_folder_is_an_error():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(cluster_session({}), "edges")
+
+
+def test_local_session_without_a_shared_folder_gets_one_temporary_folder():
+    made = [None]
+    context = SimpleNamespace(
+        master="local[2]",
+        applicationId="app-1",
+        getCheckpointDir=lambda: made[-1],
+        setCheckpointDir=made.append,
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+
+    folders = [new_folder(session, "edges") for _ in range(2)]
+
+    assert len(made) == 2 and Path(made[1]).is_dir()
+    assert all(folder.startswith(made[1]) for folder in folders)
