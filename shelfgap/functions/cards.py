@@ -55,11 +55,11 @@ _ENDED_BY = {
     "option": {"option"},
 }
 
-# A tag, a comment, or a whole element without markup inside; then the text up to the next of these.
+# A tag, a comment, or a whole script or style; then the text up to the next of these.
 _INSIDE_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _TOKEN = re.compile(
     rf"""<(?:
-        (?i:(?P<raw>script|style|textarea|title))(?=[\s/>]){_INSIDE_TAG}
+        (?i:(?P<raw>script|style))(?=[\s/>]){_INSIDE_TAG}
             (?:(?<=/)>|(?:[^<]++|<(?!/(?i:(?P=raw))[\s/>]))*+[^>]*+>?)
       | (?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<inside>{_INSIDE_TAG})(?P<whole>>?)
       | !--(?:-?>|.*?(?:--!?>|\Z))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.columns import REPLY_FIELDS, quoted, text_columns
-from shelfgap.sources.exports import read_csv, read_json, write_csv, write_json
+from shelfgap.sources.exports import read_json, read_written_csv, write_csv, write_json
 from shelfgap.sources.filesystem import as_pattern
 
 # The most columns that Spark's CSV reader accepts by default.
@@ -37,7 +37,7 @@ def export_and_profile(enriched: DataFrame, path: str) -> DataFrame:
     """Run :func:`export_wide_csv`, then count in the written files how full each column is."""
     header = export_wide_csv(enriched, path)
     places = [f"column_{place}" for place in range(len(header))]
-    written = read_csv(enriched.sparkSession, as_pattern(path), text_columns(places))
+    written = read_written_csv(enriched.sparkSession, path, text_columns(places))
     filled = ", ".join(f"count({place})" for place in places)
     counts = written.selectExpr("count(*) AS n_rows", f"array({filled}) AS filled")
     return counts.selectExpr("n_rows", "posexplode(filled) AS (place, n_filled)").select(

@@ -81,5 +81,5 @@ def enrich_with_cache(
     fresh = cache.read().where(f"answered_at >= TIMESTAMP_NTZ '{expiry}'")
     lacking = listings.select("title").distinct().join(fresh, "title", "left_anti")
     titles = materialise(lacking, "titles")
-    cache.merge_classified(classify(titles, service, log_dir=log_dir, day=day))
+    cache.merge_classified(classify(titles, service, order_by=["title"], log_dir=log_dir, day=day))
     return salted_join(listings, cache.read(), ["title"], "left", salt_by=listings.columns)

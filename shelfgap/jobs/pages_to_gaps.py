@@ -60,10 +60,9 @@ def run_pages_to_gaps(
     if summary["n_listings"]:
         page_columns = [name for name in listings.columns if name not in LISTING_FIELDS]
         enriched, statistics = enrich_to_csv(
-            listings, service, out_dir, log_dir=log_dir, day=day, leave_out=page_columns
+            listings, service, out_dir, log_dir=log_dir, day=day, found_at=page_columns
         )
-        undeclared = {name: F.col("extra")[name] for name in keys if name not in enriched.columns}
-        analysis = run_analysis(spark, enriched.withColumns(undeclared), catalog, out_dir, keys)
+        analysis = run_analysis(spark, _with_key_columns(enriched, keys), catalog, out_dir, keys)
         gaps = analysis.gaps
         summary |= statistics | analysis.report.first().asDict()
     else:
@@ -78,3 +77,11 @@ def run_pages_to_gaps(
     write_json(spark.range(1, numPartitions=1).select(figures), f"{out_dir}/summary")
     logger.info("Finished: %s", summary)
     return GapRun(gaps, summary)
+
+
+def _with_key_columns(enriched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make columns of the keys that the service has returned as undeclared fields."""
+    for name in set(keys) - set(enriched.columns):
+        if not enriched.where(F.map_contains_key("extra", name)).isEmpty():
+            enriched = enriched.withColumn(name, F.col("extra")[name])
+    return enriched

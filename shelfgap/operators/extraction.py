@@ -1,7 +1,7 @@
 """From saved search-result pages to listings.
 
-Pages are the bulk of the data, so they are scanned where they are read and never shuffled. Every
-column of a page table other than ``html`` is carried along to its cards.
+Pages are the bulk of the data, so these operators scan them where they are, without a shuffle.
+Every column of a page table other than ``html`` is carried along to its cards.
 """
 
 from dataclasses import asdict

@@ -27,6 +27,9 @@ _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 _MAX_SAMPLES = 1_000_000
 
+# Cut points travel as JSON, which would otherwise keep only the milliseconds of a time.
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 Expansion = Callable[[DataFrame], DataFrame]
 
 
@@ -82,10 +85,9 @@ def find_hot_groups(
     Where each row of a hot group makes about ``fan_out`` rows of work, slices are that much finer.
     """
     n_rows = rows.count()
-    n_slices = n_rows // slice_rows(rows.sparkSession)
+    n_slices = min(n_rows * fan_out // slice_rows(rows.sparkSession), n_rows, _MAX_SLICES)
     if n_slices <= _MIN_SLICES:
         return None
-    n_slices = min(n_slices * fan_out, n_rows, _MAX_SLICES)
     per_slice = min(_SAMPLES_PER_SLICE, n_rows // n_slices)
     sample = rows.sample(n_slices * per_slice / n_rows, seed=1)
     if expanded_by:
@@ -97,12 +99,12 @@ def find_hot_groups(
         .selectExpr("sort_array(collect_list(position)) AS sample")
         .selectExpr(f"filter(sample, (cut, i) -> i % {stride} = 0) AS cuts")
     )
-    as_text = cuts.select(F.to_json("cuts")).first()[0]
+    as_text = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0]
     cuts_per_group = Counter(cut["group_hash"] for cut in json.loads(as_text))
     slices = {group_hash: n for group_hash, n in cuts_per_group.most_common() if n > 1}
     if not slices:
         return None
-    constant = F.from_json(F.lit(as_text), cuts.schema["cuts"].dataType)
+    constant = F.from_json(F.lit(as_text), cuts.schema["cuts"].dataType, _EXACT_TIMES)
     return HotGroups(constant, slices, cuts_per_group.total())
 
 

@@ -174,7 +174,7 @@ def _by_rare_tokens(profiles: DataFrame, threshold: float) -> DataFrame:
     )
     probes = materialise(probes, "title-probes")
     promising = probes.where("bound > best_so_far")
-    searched = salted_join(promising, listed, shelf, salt_by=["id"])
+    searched = salted_join(listed, promising, shelf, salt_by=["listing"], fan_out=10)
     return probes.select("id", "partner", "similarity").union(
         searched.select("id", "listing.partner", actual)
     )

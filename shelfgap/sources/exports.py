@@ -34,7 +34,7 @@ def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -
     exact_names = _case_sensitive(spark) if has_case_twins else nullcontext()
     with exact_names, _replacing(spark, path) as target:
         named = rows.toDF(*header) if header else rows
-        named.write.csv(target, mode="append", emptyValue="", **_CSV_DIALECT)
+        named.write.csv(target, mode="append", emptyValue="", lineSep="\n", **_CSV_DIALECT)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -50,16 +50,19 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header as text: ``007`` and ``NA`` stay as written, empty fields are null.
 
     Guessing types would turn ``1`` into ``1.0`` in one file and not in the other, and so invent
-    gaps. Without ``schema``, files with differing headers are an error; with it, columns are taken
-    by position. Values may hold line breaks, so each file is read by one task.
+    gaps. Files with differing headers are an error. Values may hold line breaks, so each file is
+    read by one task.
     """
-    return spark.read.csv(
-        path, schema=schema, multiLine=True, enforceSchema=schema is not None, **_CSV_DIALECT
-    )
+    return spark.read.csv(path, multiLine=True, enforceSchema=False, **_CSV_DIALECT)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what :func:`write_csv` wrote by position, whatever characters its header holds."""
+    return spark.read.csv(as_pattern(path), schema, multiLine=True, lineSep="\n", **_CSV_DIALECT)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

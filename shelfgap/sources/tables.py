@@ -70,7 +70,7 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to keep half of the cores busy with parsing.
 
     Text compresses so well that one split can hold a great deal of work. A table with enough splits
-    is left alone, so large inputs are never shuffled.
+    is left alone, so at most half a split per core is ever shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

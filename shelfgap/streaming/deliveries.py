@@ -62,7 +62,7 @@ class Ledger:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, identity: Sequence[str], time: str
     ):
-        self._table = StoredTable(spark, path, f"{schema}, week int", partition_by=["week"])
+        self.table = StoredTable(spark, path, f"{schema}, week int", partition_by=["week"])
         self._columns = StructType.fromDDL(schema).names
         self._identity = list(identity)
         self._day = f"coalesce(unix_date(to_date({time})), 0)"
@@ -70,11 +70,11 @@ class Ledger:
     def admit(self, delivery: DataFrame, number: int) -> DataFrame:
         """Store the rows that no earlier delivery had, and return them, each once."""
         rows = delivery.select(self._columns).distinct()
-        if not self._table.is_new():
+        if number > 0:
             earlier = self.on_days(self.days_of(delivery), before=number)
             rows = rows.join(earlier, self._identity, "left_anti")
         weekly = rows.withColumn("week", F.expr(f"int(floor({self._day} / 7))"))
-        return self._table.add(weekly, number).drop("week")
+        return self.table.add(weekly, number).drop("week")
 
     def days_of(self, rows: DataFrame) -> set[int]:
         """The days, numbered from 1970-01-01, on which ``rows`` fall; 0 for a null time."""
@@ -84,9 +84,9 @@ class Ledger:
         """The stored rows of those days, as of now or of the time before delivery ``before``."""
         in_weeks = F.col("week").isin({day // 7 for day in days})
         listed = ", ".join(map(str, days)) or "NULL"
-        rows = self._table.read(before).where(in_weeks).drop("week")
+        rows = self.table.read(before).where(in_weeks).drop("week")
         return rows.where(f"{self._day} IN ({listed})")
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._table.read().drop("week")
+        return self.table.read().drop("week")

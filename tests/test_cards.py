@@ -58,6 +58,7 @@ def test_id_is_the_untrimmed_attribute(attribute, ad_id):
         ("1 < 2 > 0", "1 < 2 > 0"),
         ("left <!-- note --> right", "leftright"),
         ("a<script>x='</a>'</script><style>p{}</style>b", "ab"),
+        ("<svg><title>New</title></svg><textarea>Pump</textarea>", "NewPump"),
         ("a<br>b</span>c", "abc"),
         ("two  spaces\r\nstay", "two  spaces\r\nstay"),
         ("&nbsp; ", ""),
@@ -103,7 +104,7 @@ def test_outer_card_comes_first_and_can_take_a_field_of_an_inner_one():
 
 
 @pytest.mark.parametrize(
-    "hiding", ["<!-- {} -->", "<!-- {}", "<SCRIPT>'{}'</SCRIPT >", "<style>{}", "<textarea>{}"]
+    "hiding", ["<!-- {} -->", "<!-- {}", "<SCRIPT>'{}'</SCRIPT >", "<style>{}"]
 )
 def test_decoys_are_no_cards(hiding):
     assert scan_cards(hiding.format('<div data-item-id="0"></div>')) == []

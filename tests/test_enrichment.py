@@ -13,7 +13,7 @@ from shelfgap.jobs.enrichment import (
     resume_runs,
     run_enrichment,
 )
-from shelfgap.jobs.exports import export_json, export_wide_csv
+from shelfgap.jobs.exports import export_and_profile, export_json, export_wide_csv
 from shelfgap.jobs.label_cache import LabelCache, enrich_with_cache
 from shelfgap.operators.call_log import lookup_stats, rate_violations, returned_fields
 from shelfgap.plans.enrichment import lookup_throttled
@@ -139,6 +139,21 @@ def test_task_that_dies_midway_loses_and_doubles_no_listing(spark, service, tmp_
     assert bag(classified.enriched().select("title", "group0")) == bag(zip("abcde", "abcde"))
 
 
+def test_rerun_reports_only_its_own_calls(spark, service, out_dir):
+    classify(one_run(spark, "a"), service.answering(lambda _: 500), log_dir=out_dir)
+
+    calls = classify(one_run(spark, "a"), service.answering(), log_dir=out_dir).calls
+
+    assert tuple(lookup_stats(calls, by=()).first()) == (1, 1, 0, 0, 0, 0, 0, 100)
+
+
+def test_equal_listings_without_an_id_are_all_sent(spark, as_if_huge, service):
+    listings = spark.range(450).selectExpr("'promoted' AS title")
+
+    assert classify(listings, service.answering()).enriched().count() == 450
+    assert [len(batch) for batch in service.batches()] == [50, 200, 200]
+
+
 def test_log_of_other_listings_is_not_taken_for_replies(spark, service, out_dir):
     classify(one_run(spark, "ab"), service.answering(), log_dir=out_dir)
 
@@ -219,6 +234,13 @@ def test_wide_csv_has_one_header_for_odd_field_names(spark, out_dir):
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_line_break_in_a_field_name_does_not_hide_the_records(spark, out_dir):
+    rows = [("a", {"x\r\ny": "1"}), ("b\r", {})]
+    enriched = spark.createDataFrame(rows, "title string, extra map<string, string>")
+
+    assert bag(export_and_profile(enriched, out_dir)) == bag([("title", 2, 2), ("x\r\ny", 2, 1)])
+
+
 def test_json_export_spells_out_nulls(spark, out_dir):
     listings = one_run(spark, [""]).select("ad_id", "title", "price")
 

@@ -119,6 +119,14 @@ def test_sliced_windows_equal_plain_windows(rows):
     assert largest_share_of_hot_group(sliced) < 0.35
 
 
+def test_hot_group_at_a_single_microsecond_is_sliced_too(rows):
+    timed = rows.selectExpr("*", "TIMESTAMP_NTZ '2025-03-09 02:30:00.123456' AS at")
+
+    groups = OrderedGroups(["g"], ["at", "id"], sampled_from=timed)
+
+    assert largest_share_of_hot_group(groups.with_columns(timed, place=rows_before())) < 0.35
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     names = [f"n{number}" for number in range(900)]
     Random(3).shuffle(names)

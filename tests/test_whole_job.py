@@ -70,6 +70,8 @@ def test_key_may_be_a_field_that_only_this_service_returns(spark, service, out_d
     run_pages_to_gaps(pages, catalog, sizing, out_dir, keys=["size.mm"])
 
     assert first_column(f"{out_dir}/gaps") == ["2"]
+    with pytest.raises(ValueError, match="missing from the listings: size.mm"):
+        run_pages_to_gaps(pages, catalog, service.answering(), out_dir, keys=["size.mm"])
 
 
 def test_command_line_fails_if_nothing_was_classified(spark, tmp_path, monkeypatch, capsys):
