@@ -1 +1,34 @@
-"""Find the catalog items that nobody lists on a marketplace, with Apache Spark."""
+"""Find the catalog items that nobody lists on a marketplace, with Apache Spark.
+
+The names below are the main job and its three stages. Reports, streaming jobs and models are in the
+subpackages, and ``shelfgap.plans`` has each of them as a ready-made query.
+"""
+
+from shelfgap.functions.cards import Markup
+from shelfgap.jobs.enrichment import classify
+from shelfgap.jobs.pages_to_gaps import run_pages_to_gaps
+from shelfgap.operators.coverage import coverage_gaps, coverage_report
+from shelfgap.operators.extraction import extract_listings
+from shelfgap.service.client import AuthenticationError, Service
+from shelfgap.service.label_table import label_table_service
+from shelfgap.service.policy import CallPolicy
+from shelfgap.service.remote import http_service
+from shelfgap.sources.exports import read_csv
+from shelfgap.sources.html_files import read_html_files, read_html_folder
+
+__all__ = [
+    "AuthenticationError",
+    "CallPolicy",
+    "Markup",
+    "Service",
+    "classify",
+    "coverage_gaps",
+    "coverage_report",
+    "extract_listings",
+    "http_service",
+    "label_table_service",
+    "read_csv",
+    "read_html_files",
+    "read_html_folder",
+    "run_pages_to_gaps",
+]
