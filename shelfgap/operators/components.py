@@ -1,84 +1,111 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated contraction, first within partitions and then across them.
 
-In each step every node merges into whichever of itself and its neighbours has the smallest hash.
-That removes a fixed share of the nodes whatever the shape of the graph, so even a chain takes only
-a logarithmic number of ever cheaper steps (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020).
+Every task merges the edges that it holds into clusters. A node that several tasks saw links their
+clusters, and those links are the next, smaller graph. A cluster is named after the node with the
+smallest of a fresh random hash, which removes a fixed share of the nodes whatever the shape of the
+graph, so even a chain takes only a logarithmic number of ever cheaper steps (Bögeholz, Brand and
+Todor, "In-database connected component analysis", ICDE 2020).
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.operators.skew import salted_join, slice_rows
+from shelfgap.operators.skew import salted_join
 from shelfgap.session import ship_code_with_tasks
-from shelfgap.sources.workspace import materialise
+from shelfgap.sources.workspace import materialise, materialise_counted
 
-# Contraction stops once a count shows that the edges left are no more than this many slices.
-_SLICES_IN_LAST_STEP = 10
+_EDGES_IN_MEMORY = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node that ``edges(node, other)`` links to another node.
+    """``(node, component, smallest)`` for each node that ``edges(node, other)`` links to another.
 
-    Nodes are strings. A component is named after one of its nodes, not necessarily the smallest.
+    Nodes are strings or numbers. A component is named after an arbitrary one of its nodes.
+    ``smallest`` is its smallest node or, if the edges have a ``label``, their smallest label.
     """
-    few_edges = _SLICES_IN_LAST_STEP * slice_rows(edges.sparkSession)
-    edges = _simple_graph(edges)
-    steps = []
-    while edges.count() > few_edges:
-        leaders = _choose_leaders(edges, seed=len(steps))
-        edges = _simple_graph(_contract(edges, leaders))
-        steps.append(leaders)
-
+    label = "label" if "label" in edges.columns else "least(node, other) AS label"
+    edges = edges.where("node <> other").selectExpr("node", "other", label)
+    steps, n_shared = [], 1
+    while n_shared:
+        nodes = _contract(edges, seed=len(steps))
+        nodes, n_shared = materialise_counted(nodes, "clusters", "size(clusters) > 1")
+        steps.append(nodes.drop("clusters"))
+        edges = (
+            nodes.selectExpr("inline(clusters)", "component", "smallest")
+            .where("root <> component OR label IS DISTINCT FROM smallest")
+            .selectExpr("root AS node", "component AS other", "smallest AS label")
+        )
+
+    components = steps.pop()
+    for nodes in reversed(steps):
+        merged = components.selectExpr("node AS component", "struct(component, smallest) AS whole")
+        traced = salted_join(nodes, merged, ["component"], "left", salt_by=["node"]).selectExpr(
+            "node",
+            "coalesce(whole.component, component) AS component",
+            "least(whole.smallest, smallest) AS smallest",
+        )
+        components = materialise(traced, "components") if nodes is steps[0] else traced
+    return components
+
+
+def smallest_reachable(n_nodes: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes`` - 1, the smallest node that the edges lead to."""
+    root = np.arange(n_nodes)
+    while len(ends):
+        np.minimum.at(root, np.maximum(ends, other_ends), np.minimum(ends, other_ends))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        apart = root[ends] != root[other_ends]
+        ends, other_ends = root[ends[apart]], root[other_ends[apart]]
+    return root
+
+
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with its clusters, at most one for each share of the edges, and their leader."""
     ship_code_with_tasks()
-    components = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
-    for leaders in reversed(steps):
-        of_leader = components.withColumnRenamed("node", "leader")
-        components = salted_join(
-            leaders, of_leader, ["leader"], "left", salt_by=["node"]
-        ).selectExpr("node", "coalesce(component, leader) AS component")
-    return materialise(components, "components")
-
-
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    undirected = edges.where("node <> other").selectExpr(
-        "least(node, other) AS node", "greatest(node, other) AS other"
-    )
-    return materialise(undirected.distinct(), "edges")
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    # An edge offers both of its ends the one with the smaller hash.
-    offers = edges.selectExpr(
-        "explode(array(node, other)) AS node",
-        f"""least(struct(xxhash64({seed}, node) AS draw, node AS leader),
-                  struct(xxhash64({seed}, other) AS draw, other AS leader)) AS offer""",
+    node, _, label = (kind for _, kind in edges.dtypes)
+    drawn = edges.selectExpr("*", f"xxhash64({seed}, node) AS a", f"xxhash64({seed}, other) AS b")
+    members = drawn.mapInArrow(_merge_edges, f"node {node}, root {node}, label {label}")
+    draws = f"transform(clusters.root, root -> struct(xxhash64({seed}, root), root AS root))"
+    return (
+        members.groupBy("node")
+        .agg(F.expr("collect_set(struct(root, label)) AS clusters"))
+        .selectExpr(
+            "node",
+            f"array_min({draws}).root AS component",
+            "array_min(clusters.label) AS smallest",
+            "clusters",
+        )
     )
-    return materialise(offers.groupBy("node").agg(F.expr("min(offer).leader AS leader")), "leaders")
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    of_other = leaders.selectExpr("node AS other", "leader AS other_leader")
-    half = salted_join(edges, leaders, ["node"], salt_by=["other"])
-    both = salted_join(half, of_other, ["other"], salt_by=["node"], sampled_from=edges)
-    return both.selectExpr("leader AS node", "other_leader AS other")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
 
-    def root(node: str) -> str:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = parent[node]
-        return node
 
+def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_held = [], 0
     for batch in batches:
-        for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
-            smaller, larger = sorted((root(node), root(other)))
-            parent[larger] = smaller
-    if parent:
-        yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= _EDGES_IN_MEMORY:
+            yield _clusters(pa.concat_batches(held))
+            held, n_held = [], 0
+    if n_held:
+        yield _clusters(pa.concat_batches(held))
+
+
+def _clusters(edges: pa.RecordBatch) -> pa.RecordBatch:
+    encoded = pa.concat_arrays([edges["node"], edges["other"]]).dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    draws = np.empty(len(encoded.dictionary), np.int64)
+    draws[codes] = np.concatenate([edges["a"], edges["b"]])
+    by_draw = np.argsort(draws)
+    nodes = encoded.dictionary.take(by_draw)
+    ends, other_ends = np.split(np.argsort(by_draw)[codes], 2)
+    root = smallest_reachable(len(nodes), ends, other_ends)
+
+    labels = pa.table({"root": root[ends], "label": edges["label"]})
+    least = labels.group_by("root", use_threads=False).aggregate([("label", "min")]).sort_by("root")
+    label = least["label_min"].take(np.searchsorted(least["root"], root)).combine_chunks()
+    return pa.record_batch({"node": nodes, "root": nodes.take(root), "label": label})

@@ -25,7 +25,6 @@ _MIN_SLICES = 4
 # Larger tables get larger slices, which keeps the sample and the cut points small.
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
-_MAX_SAMPLES = 1_000_000
 
 # Cut points travel as JSON, which would otherwise keep only the milliseconds of a time.
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -91,13 +90,14 @@ def find_hot_groups(
     per_slice = min(_SAMPLES_PER_SLICE, n_rows // n_slices)
     sample = rows.sample(n_slices * per_slice / n_rows, seed=1)
     if expanded_by:
+        # Thinned evenly to its bound, so that every part of the table keeps its share.
         sample = expanded_by(sample)
-    stride = f"greatest({per_slice}, ceil(size(sample) / {_MAX_SLICES}))"
+        bound = _MAX_SLICES * per_slice
+        sample = sample.sample(bound / max(sample.count(), bound), seed=2)
     cuts = (
         sample.select(sort_position(group, order).alias("position"))
-        .limit(_MAX_SAMPLES)
         .selectExpr("sort_array(collect_list(position)) AS sample")
-        .selectExpr(f"filter(sample, (cut, i) -> i % {stride} = 0) AS cuts")
+        .selectExpr(f"filter(sample, (cut, i) -> i % {per_slice} = 0) AS cuts")
     )
     as_text = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0]
     cuts_per_group = Counter(cut["group_hash"] for cut in json.loads(as_text))

@@ -5,10 +5,13 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfgap.sources.filesystem import as_pattern
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``.
@@ -19,14 +22,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/shelfgap/{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it, without the lineage."""
+def materialise(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of it, without the lineage.
+
+    Nothing can need the shuffle files of that computation again, so executors drop them at once.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path, compression=compression)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(as_pattern(path))
 
 
+def materialise_counted(
+    rows: DataFrame, purpose: str, condition: str = "true"
+) -> tuple[DataFrame, int]:
+    """:func:`materialise`, and the number of rows that meet ``condition``, counted on the way."""
+    tally = Observation()
+    stored = materialise(rows.observe(tally, F.expr(f"count_if({condition}) AS n")), purpose)
+    return stored, tally.get["n"]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
