@@ -30,11 +30,11 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = [_PROBE + "".join(added).encode()]
-        self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+        self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
-        return self._encode_words(texts) if self._by_word else self._encode_whole(texts)
+        return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         decoded = (text.decode(errors="replace") for text in texts)

@@ -16,18 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.llm.arrays import as_lists, distinct, find_sorted, sigmoid, text_function
+from shelfgap.llm.arrays import as_lists, bounds_of, find_sorted, sigmoid, text_function
 from shelfgap.llm.documents import sample_texts
 from shelfgap.llm.words import plain_texts, split_words
 from shelfgap.sources.workspace import materialise
 
 # A term is a word, or the start of a longer word, which carries over to its other forms.
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
 # A slice has fewer than 2**20 texts, so the text's number fits above this much of a term's hash.
 _TERM_BITS = 43
 _SCREEN_CELLS = 2**18
-_STEPS = 400
+_MIN_Z_SCORE = 4
+_STEPS = 300
 _LEARNING_RATE = 0.1
+_L1_PENALTY, _L2_PENALTY = 1e-4, 5e-4
+_USES = "array<struct<term long, n long>>"
 
 
 class Features(NamedTuple):
@@ -68,32 +71,18 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be from 0 to 1")
-    samples = [
-        sample_texts(documents, ids.select("doc_id"), max_rows).select("text", F.lit(is_confirmed))
-        for ids, max_rows, is_confirmed in [
-            (confirmed, max_confirmed, True),
-            (documents, max_unlabelled, False),
-        ]
-    ]
-    describe = text_function(_describe, "n_words long, terms array<long>")
-    examples = DataFrame.union(*samples).toDF("text", "confirmed").distinct()
-    examples = examples.select("confirmed", F.xxhash64("text").alias("draw"), describe("text"))
-    examples = materialise(examples.toDF("confirmed", "draw", "about"), "toxicity-examples")
+    toxic = sample_texts(documents, confirmed.select("doc_id"), max_confirmed)
+    unlabelled = sample_texts(documents, documents.select("doc_id"), max_unlabelled)
+    describe = text_function(_describe, f"n_words long, uses {_USES}")
+    examples = (
+        toxic.selectExpr("text", "true AS confirmed")
+        .union(unlabelled.selectExpr("text", "false"))
+        .distinct()
+        .select("confirmed", F.xxhash64("text").alias("draw"), describe("text").alias("about"))
+    )
+    examples = materialise(examples, "toxicity-examples")
     terms = _telling_terms(examples, max_terms)
-
-    def keep_telling(lists: pa.Array) -> pa.Array:
-        index = find_sorted(terms, lists.flatten().to_numpy())
-        n_before = np.append(0, np.cumsum(index >= 0))
-        bounds = np.append(0, np.cumsum(pc.list_value_length(lists)))
-        return as_lists(index[index >= 0].astype(np.int32), n_before[bounds])
-
-    found = F.arrow_udf(keep_telling, "array<int>")("about.terms").alias("terms")
-    table = examples.select("confirmed", "draw", "about.n_words", found).toArrow()
-    table = table.sort_by([("draw", "ascending"), ("confirmed", "ascending")])
-    lists = table["terms"].combine_chunks()
-    text, term = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    features = _features(table["n_words"].to_numpy(), text, term)
-    return ToxicityModel(terms, *fit_nnpu(features, table["confirmed"].to_numpy(), len(terms), prior))
+    return ToxicityModel(terms, *fit_nnpu(*_collect_features(examples, terms), len(terms), prior))
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
@@ -107,21 +96,21 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
 
     def score(texts: list[bytes]) -> pa.Array:
         n_words, pairs = _term_pairs(texts)
-        text, hashes = np.divmod(distinct(pairs[screen[pairs % _SCREEN_CELLS]]), 2**_TERM_BITS)
+        text, hashes, n = _count_uses(pairs[screen[pairs & _SCREEN_CELLS - 1]])
         term = find_sorted(model.terms, hashes)
-        features = _features(n_words, text[term >= 0], term[term >= 0])
+        features = _features(n_words, *(values[term >= 0] for values in (text, term, n)))
         return pa.array(sigmoid(model.intercept + features.times(model.weights)))
 
     return text_function(score, "double")(text)
 
 
 def fit_nnpu(
-    features: Features, confirmed: np.ndarray, n_terms: int, prior: float, penalty: float = 1e-4
+    features: Features, confirmed: np.ndarray, n_terms: int, prior: float
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and an intercept that minimise the non-negative PU risk.
 
-    The loss is the sigmoid loss, ``penalty`` is on the sum of the weights, and the optimiser is
-    projected Adam on the whole sample.
+    The loss is the sigmoid loss with a light elastic-net penalty, and the optimiser is projected
+    Adam on the whole sample.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     parameters = np.append(np.zeros(n_terms), np.log(prior / (1 - prior)))
@@ -137,7 +126,8 @@ def fit_nnpu(
         weight = as_clean - as_toxic if as_clean @ score >= 0 else -as_clean
         slope = weight * score * (1 - score)
         of_terms = np.bincount(features.term, slope[features.text] * features.value, n_terms)
-        gradient = np.append(of_terms + penalty * prior, slope.sum())
+        penalty = prior * (_L1_PENALTY + _L2_PENALTY * parameters[:-1])
+        gradient = np.append(of_terms + penalty, slope.sum())
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
@@ -150,39 +140,62 @@ def _term_pairs(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The words per text, and every term as one number: its text's index above its hash."""
     words = split_words(plain_texts(texts))
     text = words.runs(1)[0] << _TERM_BITS
-    longer = words.ends - words.starts > _STEM_BYTES
-    whole, stem = (
-        text | (hashes >> 64 - _TERM_BITS).view(np.int64)
-        for hashes in (words.hashes(), ~words.hashes(_STEM_BYTES))
-    )
-    return words.counts, np.concatenate([whole, stem[longer]])
+    pairs = []
+    for stem in (0, *_STEM_BYTES):
+        hashes = words.hashes(stem or None) >> 64 - _TERM_BITS ^ stem
+        pairs.append((text | hashes.view(np.int64))[words.ends - words.starts > stem])
+    return words.counts, np.concatenate(pairs)
+
+
+def _count_uses(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the term and the number of uses of each distinct pair."""
+    pairs, n = np.unique(pairs, return_counts=True)
+    return pairs >> _TERM_BITS, pairs & 2**_TERM_BITS - 1, n
 
 
 def _describe(texts: list[bytes]) -> pa.StructArray:
     n_words, pairs = _term_pairs(texts)
-    text, terms = np.divmod(distinct(pairs), 2**_TERM_BITS)
-    terms = as_lists(terms, np.searchsorted(text, np.arange(len(texts) + 1)))
-    return pa.StructArray.from_arrays([n_words, terms], ["n_words", "terms"])
+    text, *uses = _count_uses(pairs)
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+    uses = as_lists(pa.StructArray.from_arrays(uses, ["term", "n"]), bounds)
+    return pa.StructArray.from_arrays([n_words, uses], ["n_words", "uses"])
 
 
-def _features(n_words: np.ndarray, text: np.ndarray, term: np.ndarray) -> Features:
-    """A term counts once in a text, and less in a long one, where it may well turn up by chance."""
-    return Features(len(n_words), text, term, (1 + n_words[text] / 500) ** -0.5)
+def _features(n_words: np.ndarray, text: np.ndarray, term: np.ndarray, n: np.ndarray) -> Features:
+    """Further uses count less, and so do uses in a long text, where a term may turn up by chance."""
+    return Features(len(n_words), text, term, np.sqrt(n / (1 + n_words[text] / 200)))
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms whose share of the confirmed texts is most surely above that of the unlabelled."""
-    sizes = dict(examples.groupBy("confirmed").count().collect())
-    if len(sizes) < 2:
+    (share,) = examples.selectExpr("avg(int(confirmed))").first()
+    if share in (None, 0, 1):
         return np.empty(0, np.int64)
-    expected = sizes[True] / (sizes[True] + sizes[False])
-    z_score = f"(count_if(confirmed) - count(*) * {expected}) / sqrt(count(*) * {expected * (1 - expected)})"
+    n_texts, n_confirmed = F.count("*"), F.count_if("confirmed")
+    z_score = (n_confirmed - n_texts * share) / F.sqrt(n_texts * share * (1 - share))
     best = (
-        examples.selectExpr("confirmed", "explode(about.terms) AS term")
+        examples.selectExpr("confirmed", "explode(about.uses.term) AS term")
         .groupBy("term")
-        .agg(F.expr(f"{z_score} AS z"))
-        .where("z > 3")
+        .agg(F.when(n_confirmed > 1, z_score).alias("z"))
+        .where(F.col("z") > _MIN_Z_SCORE)
         .orderBy(F.desc("z"), "term")
         .limit(max_terms)
     )
     return np.sort(best.toArrow()["term"].to_numpy())
+
+
+def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[Features, np.ndarray]:
+    """The examples reduced to the chosen terms, in a fixed order, and which are confirmed."""
+
+    def keep_chosen(lists: pa.Array) -> pa.Array:
+        hashes, n = lists.flatten().flatten()
+        term = find_sorted(terms, hashes.to_numpy())
+        bounds = bounds_of(term >= 0)[bounds_of(pc.list_value_length(lists).to_numpy())]
+        return as_lists(pa.StructArray.from_arrays([term, n], ["term", "n"]).filter(term >= 0), bounds)
+
+    uses = F.arrow_udf(keep_chosen, _USES)("about.uses").alias("uses")
+    table = examples.select("confirmed", "draw", "about.n_words", uses).toArrow()
+    table = table.sort_by([("draw", "ascending"), ("confirmed", "ascending")])
+    lists = table["uses"].combine_chunks()
+    columns = [table["n_words"], pc.list_parent_indices(lists), *lists.flatten().flatten()]
+    return _features(*(column.to_numpy() for column in columns)), table["confirmed"].to_numpy()
