@@ -107,15 +107,16 @@ class _Vocabulary:
     n_letters: np.ndarray
 
     def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the words and the hashes of all n-grams."""
+        """For each length, the words and the hashes of all n-grams that are not just spaces."""
         word = np.repeat(np.arange(len(self.n_letters)), np.diff(self.word_bounds))
-        hashes = mix(self.characters)
+        hashes, visible = mix(self.characters), self.characters != ord(" ")
         for length in GRAM_LENGTHS:
             grams = run_hashes(hashes, length)
-            inside = word[: len(grams)] == word[length - 1 :]
-            if length == 1:
-                inside = self.characters != ord(" ")
-            yield word[: len(grams)][inside], grams[inside].view(np.int64)
+            first, last = slice(len(grams)), slice(length - 1, None)
+            wanted = word[first] == word[last]
+            if length <= 2:
+                wanted &= visible[first] | visible[last]
+            yield word[first][wanted], grams[wanted].view(np.int64)
 
 
 def _vocabulary(texts: list[bytes]) -> _Vocabulary:

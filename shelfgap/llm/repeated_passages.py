@@ -78,7 +78,8 @@ def cut_repeated_passages(
     texts = rows.select(*ROW_KEY, "row.text")
     suspects = materialise(_suspect_stretches(texts, window, crowded), "suspect-stretches")
     matches = materialise(_match_phrases(texts.join(suspects, ROW_KEY), window), "phrase-matches")
-    cut = text_function(_cut_matches, _CUT_SCHEMA)("row.text", "matches")
+    # Otherwise the optimiser copies the call into filters and every text is cut twice.
+    cut = text_function(_cut_matches, _CUT_SCHEMA).asNondeterministic()("row.text", "matches")
     return (
         rows.join(matches, ROW_KEY, "left")
         .select("row", cut.alias("cut"))
@@ -98,8 +99,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         changed = F.col("n_removed") > 0
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    # A filter here would be pushed below the cutting and make it run twice.
-    return cut.select(F.inline(F.when(F.expr("n_removed < greatest(n_words, 1)"), F.array(row))))
+    left = cut.where("n_removed = 0 OR n_removed < n_words")
+    return left.select(row.alias("row")).select("row.*")
 
 
 @dataclass(frozen=True)
