@@ -13,8 +13,8 @@ from shelfgap.service.client import AuthenticationError, Service
 from shelfgap.service.label_table import label_table_service
 from shelfgap.service.policy import CallPolicy
 from shelfgap.service.remote import http_service
-from shelfgap.sources.exports import read_csv
-from shelfgap.sources.html_files import read_html_files, read_html_folder
+from shelfgap.sources.csv_files import read_csv
+from shelfgap.sources.html_files import open_pages, read_html_files, read_html_folder
 
 __all__ = [
     "AuthenticationError",
@@ -27,6 +27,7 @@ __all__ = [
     "extract_listings",
     "http_service",
     "label_table_service",
+    "open_pages",
     "read_csv",
     "read_html_files",
     "read_html_folder",

@@ -1,4 +1,4 @@
-"""The command line: the whole job, or one stage of it, from HTML and CSV files to CSV files."""
+"""The command line: the whole job, or one stage of it, from HTML and CSV files to CSV or JSON."""
 
 import argparse
 import json
@@ -7,19 +7,22 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.columns import KEY
+from shelfgap.functions.cards import MARKUP_COLUMNS, Markup
 from shelfgap.jobs.analysis import run_analysis
-from shelfgap.jobs.enrichment import enrich_to_csv
+from shelfgap.jobs.enrichment import enrich_and_count
+from shelfgap.jobs.exports import FILE_FORMATS, export_listings
 from shelfgap.jobs.extraction import run_extraction
 from shelfgap.jobs.pages_to_gaps import run_pages_to_gaps
 from shelfgap.service.client import AuthenticationError, Service
 from shelfgap.service.label_table import label_table_service
 from shelfgap.service.policy import MAX_BATCH_SIZE, UNTHROTTLED, CallPolicy
 from shelfgap.service.remote import http_service
-from shelfgap.sources.exports import read_csv
-from shelfgap.sources.html_files import read_html_folder
+from shelfgap.sources.csv_files import read_csv
+from shelfgap.sources.html_files import HTML_NAMES, open_pages
+from shelfgap.sources.workspace import materialise
 
 API_KEY_VARIABLE = "SHELFGAP_API_KEY"
 
@@ -42,33 +45,59 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Extract, classify and compare with the catalog."""
+    pages, n_files = _pages(spark, options)
     return run_pages_to_gaps(
-        read_html_folder(spark, options.pages),
-        read_csv(spark, options.catalog),
+        pages,
+        _catalog(spark, options),
         _service(spark, options),
         options.out,
+        markup=Markup(*options.markup),
         keys=options.keys,
         log_dir=options.call_log,
+        file_format=options.format,
+        n_files=n_files,
     ).summary
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Extract the listings from saved pages."""
-    listings = run_extraction(read_html_folder(spark, options.pages), options.out)
-    return {"n_listings": listings.count()}
+    pages, n_files = _pages(spark, options)
+    _, figures = run_extraction(
+        pages, options.out, Markup(*options.markup), file_format=options.format, n_files=n_files
+    )
+    return figures
 
 
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Classify listings by their titles."""
-    listings, service = read_csv(spark, options.listings), _service(spark, options)
-    _, statistics = enrich_to_csv(listings, service, options.out, log_dir=options.call_log)
-    return statistics
+    listings, service = _listings(spark, options), _service(spark, options)
+    enriched, figures = enrich_and_count(listings, service, log_dir=options.call_log)
+    export_listings(enriched, f"{options.out}/enriched", options.format)
+    return figures
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Compare classified listings with the catalog."""
-    analysis = run_analysis(spark, options.listings, options.catalog, options.out, options.keys)
-    return analysis.report.first().asDict()
+    listings, catalog = _listings(spark, options), _catalog(spark, options)
+    return run_analysis(spark, listings, catalog, options.out, options.keys).report.first().asDict()
+
+
+def _pages(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, int]:
+    if options.page_list:
+        paths = spark.read.text(options.page_list).toDF("path")
+        return open_pages(spark, paths.where("path <> ''"))
+    return open_pages(spark, options.page_files or options.pages, options.pattern)
+
+
+def _listings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.format == "json":
+        return spark.read.json(options.listings, primitivesAsString=True, mode="FAILFAST")
+    return read_csv(spark, options.listings, options.one_line_records)
+
+
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """The catalog, read to its end at once, so that a broken file costs no call to the service."""
+    return materialise(read_csv(spark, options.catalog, options.one_line_records), "catalog")
 
 
 def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
@@ -85,8 +114,19 @@ def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
 
 def _parser() -> argparse.ArgumentParser:
     pages, listings, service, catalog = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    pages.add_argument("--pages", required=True, help="folder of saved .html pages")
-    listings.add_argument("--listings", required=True, help="CSV file or folder of listings")
+    saved = pages.add_mutually_exclusive_group(required=True)
+    saved.add_argument("--pages", help="folder of saved pages")
+    saved.add_argument("--page-files", nargs="+", help="saved pages")
+    saved.add_argument("--page-list", help="text file with the path of a saved page on each line")
+    pages.add_argument("--pattern", default=HTML_NAMES, help="the names to read under --pages")
+    pages.add_argument(
+        "--markup",
+        nargs=len(MARKUP_COLUMNS),
+        metavar=tuple(map(str.upper, MARKUP_COLUMNS)),
+        default=[],
+        help="how the site marks its cards, if not in the standard way",
+    )
+    listings.add_argument("--listings", required=True, help="file or folder of listings")
     source = service.add_mutually_exclusive_group(required=True)
     source.add_argument("--service-url", help=f"where to post; the key is in {API_KEY_VARIABLE}")
     source.add_argument("--answers", help="Parquet table of earlier answers to use instead")
@@ -108,5 +148,13 @@ def _parser() -> argparse.ArgumentParser:
     ]:
         options = commands.add_parser(name, parents=inputs, help=command.__doc__)
         options.add_argument("--out", required=True, help="folder for the outputs")
+        options.add_argument(
+            "--format", choices=FILE_FORMATS, default="csv", help="of listings, enriched or not"
+        )
+        options.add_argument(
+            "--one-line-records",
+            action="store_true",
+            help="no value in a CSV input has a line break, so many tasks can share a large file",
+        )
         options.set_defaults(command=command)
     return parser

@@ -25,6 +25,12 @@ def csv_records(content: str) -> str:
     return f"array_remove(regexp_extract_all({content}, r'{pattern}', 1), '')"
 
 
+def first_csv_record(content: str) -> str:
+    """The first of :func:`csv_records`, or ``''``, without splitting the rest."""
+    pattern = rf"\A{_BYTE_ORDER_MARK}(?:\r?\n)*+({_RECORD}|(?s:.++)){_LINE_END}"
+    return f"regexp_extract({content}, r'{pattern}', 1)"
+
+
 def quotes_are_closed(record: str) -> str:
     """Whether every quoted field of a record has its closing quote."""
     return rf"({record} RLIKE r'\A{_RECORD}\z')"

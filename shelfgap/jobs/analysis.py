@@ -12,7 +12,8 @@ from shelfgap.operators.coverage import (
     priority_order,
     summarise_coverage,
 )
-from shelfgap.sources.exports import table_or_csv, write_csv
+from shelfgap.sources.csv_files import table_or_csv
+from shelfgap.sources.exports import write_csv
 from shelfgap.sources.workspace import materialise
 
 

@@ -2,13 +2,26 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfgap.columns import REPLY_FIELDS, quoted, text_columns
+from shelfgap.columns import REPLY_FIELDS, quoted
 from shelfgap.sources.exports import read_json, read_written_csv, write_csv, write_json
 from shelfgap.sources.filesystem import as_pattern
+from shelfgap.sources.tables import small_table
 
-# The most columns that Spark's CSV reader accepts by default.
-MAX_CSV_COLUMNS = 20_480
+FILE_FORMATS = ("csv", "json")
+
+
+def export_listings(listings: DataFrame, path: str, file_format: str = "csv") -> None:
+    """Write stored listings, enriched or not, with all their fields in one of ``FILE_FORMATS``."""
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"The format must be one of {', '.join(FILE_FORMATS)}")
+    if file_format == "json":
+        write_json(listings, path)
+    elif "extra" in listings.columns:
+        export_wide_csv(listings, path)
+    else:
+        write_csv(listings, path)
 
 
 def export_json(listings: DataFrame, path: str) -> DataFrame:
@@ -24,22 +37,27 @@ def export_wide_csv(enriched: DataFrame, path: str) -> list[str]:
     """
     fixed = [name for name in enriched.columns if name != "extra"]
     names = enriched.selectExpr("explode(map_keys(extra))").distinct()
-    found = {name for (name,) in names.take(MAX_CSV_COLUMNS)}
-    if len(fixed) + len(found) > MAX_CSV_COLUMNS:
-        raise ValueError("The service returned too many different fields for CSV; export JSON")
+    found = {name for (name,) in names.collect()}
     added = [name for name in REPLY_FIELDS if name in found] + sorted(found - set(REPLY_FIELDS))
-    extra = F.col("extra")
-    write_csv(enriched.select(*map(quoted, fixed), *[extra[n] for n in added]), path, fixed + added)
+    columns = list(map(quoted, fixed))
+    if added:
+        # Looking each name up in the map would cost the square of a row's fields.
+        layout = StructType([StructField(name, StringType()) for name in added])
+        options = {"columnNameOfCorruptRecord": max(added, key=len) + "_"}
+        spread = F.from_json(F.when(F.size("extra") > 0, F.to_json("extra")), layout, options)
+        enriched, columns = enriched.withColumn("extra", spread), [*columns, "extra.*"]
+    write_csv(enriched.select(*columns), path, fixed + added)
     return fixed + added
 
 
 def export_and_profile(enriched: DataFrame, path: str) -> DataFrame:
     """Run :func:`export_wide_csv`, then count in the written files how full each column is."""
     header = export_wide_csv(enriched, path)
-    places = [f"column_{place}" for place in range(len(header))]
-    written = read_written_csv(enriched.sparkSession, path, text_columns(places))
-    filled = ", ".join(f"count({place})" for place in places)
-    counts = written.selectExpr("count(*) AS n_rows", f"array({filled}) AS filled")
-    return counts.selectExpr("n_rows", "posexplode(filled) AS (place, n_filled)").select(
-        F.get(F.lit(header), "place").alias("column_name"), "n_rows", "n_filled"
+    written = read_written_csv(enriched.sparkSession, path, len(header))
+    counts = (
+        written.selectExpr("posexplode(array(*)) AS (place, value)")
+        .groupBy("place")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("count(value) AS n_filled"))
     )
+    columns = small_table(enriched.sparkSession, enumerate(header), "place int, column_name string")
+    return columns.join(counts, "place", "left").drop("place").fillna(0)

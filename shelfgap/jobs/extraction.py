@@ -1,20 +1,43 @@
 """The first stage: extract listings from saved pages and deliver them."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shelfgap.columns import LISTING_FIELDS
 from shelfgap.functions.cards import STANDARD_MARKUP, Markup
+from shelfgap.jobs.exports import export_listings
 from shelfgap.operators.extraction import extract_listings
-from shelfgap.sources.exports import write_csv
-from shelfgap.sources.workspace import materialise
+from shelfgap.sources.workspace import materialise_counted
+
+logger = logging.getLogger(__name__)
 
 
-def run_extraction(pages: DataFrame, out_dir: str, markup: Markup = STANDARD_MARKUP) -> DataFrame:
-    """Write the five fields of every listing to ``<out_dir>/listings`` as CSV.
+def run_extraction(
+    pages: DataFrame,
+    out_dir: str,
+    markup: Markup = STANDARD_MARKUP,
+    *,
+    file_format: str = "csv",
+    n_files: int | None = None,
+) -> tuple[DataFrame, dict[str, int]]:
+    """Write the five fields of every listing to ``<out_dir>/listings``.
 
     The listings returned also have their page's columns and ``card_pos``. They are stored, so no
-    later stage scans a page again.
+    later stage scans a page again. With them comes ``n_listings`` and, if the pages were read from
+    ``n_files``, the ``n_files_skipped`` that gave no page.
     """
-    listings = materialise(extract_listings(pages, markup), "listings")
-    write_csv(listings.select(LISTING_FIELDS), f"{out_dir}/listings")
-    return listings
+    read = Observation()
+    if n_files:
+        pages = pages.observe(read, F.count("html").alias("n_pages"))
+    listings, n_listings = materialise_counted(extract_listings(pages, markup), "listings")
+    export_listings(listings.select(LISTING_FIELDS), f"{out_dir}/listings", file_format)
+
+    figures = {"n_listings": n_listings}
+    if n_files is not None:
+        n_skipped = n_files and n_files - read.get["n_pages"]
+        figures |= {"n_files": n_files, "n_files_skipped": n_skipped}
+        if n_skipped:
+            logger.warning("%d files were skipped, so covered keys may pass for gaps", n_skipped)
+    return listings, figures

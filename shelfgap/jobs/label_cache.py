@@ -1,6 +1,7 @@
 """A stored cache of the latest labels per title, so that no title is looked up twice."""
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from shelfgap.operators.call_log import returned_items
 from shelfgap.operators.latest import latest_rows
 from shelfgap.operators.skew import salted_join
 from shelfgap.service.client import Service
-from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.stored import KeyedTable
 from shelfgap.sources.workspace import materialise
 
 _SCHEMA = (
@@ -28,9 +29,8 @@ class LabelCache:
     """One row per title. The latest answer replaces all labels, whatever order answers come in."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(
-            spark, path, _SCHEMA, merge=lambda rows: latest_rows(rows, ["title"], _PRECEDENCE)
-        )
+        latest = partial(latest_rows, group=["title"], order=_PRECEDENCE)
+        self._table = KeyedTable(spark, path, _SCHEMA, ["title"], latest)
 
     def merge_answers(self, title_labels: DataFrame) -> None:
         """Upsert a table of earlier answers, with origin ``cache``."""
@@ -44,14 +44,14 @@ class LabelCache:
         self._merge_items(items, echoed_title(F.col("item")), "sent_at", [*CALL, "item_pos"])
 
     def merge_classified(self, classified: Classified) -> None:
-        """Upsert the items of a lookup that has just ended, under the titles that were sent."""
-        now = f"TIMESTAMP_NTZ '{datetime.now(UTC).replace(tzinfo=None)}'"
-        self._merge_items(classified.pairs.where("item IS NOT NULL"), F.col("title"), now, BATCH)
+        """Upsert the items of a lookup under the titles that were sent, dated by their calls."""
+        answered = classified.pairs.where("item IS NOT NULL")
+        self._merge_items(answered, F.col("title"), "asked_at", BATCH)
 
     def _merge_items(self, items: DataFrame, title: Column, time: str, order: list[str]) -> None:
         answers = items.select(
             title.alias("title"),
-            F.expr(time).alias("answered_at"),
+            F.col(time).alias("answered_at"),
             F.lit("reply").alias("origin"),
             *[F.col("item")[name].alias(name) for name in LABELS],
             F.array(order).alias("tie_break"),
@@ -76,10 +76,13 @@ def enrich_with_cache(
 
     The service answers a thousand titles a second at best, so on a large crawl this is the way to
     enrich: a title is sent once, and only if it has no answer from ``expiry`` on. With the same
-    ``log_dir``, a run that was stopped goes on where it left off.
+    ``log_dir``, a run that was stopped goes on where it left off, but expired replies in that log
+    do not count either.
     """
     fresh = cache.read().where(f"answered_at >= TIMESTAMP_NTZ '{expiry}'")
     lacking = listings.select("title").distinct().join(fresh, "title", "left_anti")
     titles = materialise(lacking, "titles")
-    cache.merge_classified(classify(titles, service, order_by=["title"], log_dir=log_dir, day=day))
+    cache.merge_classified(
+        classify(titles, service, order_by=["title"], log_dir=log_dir, not_before=expiry, day=day)
+    )
     return salted_join(listings, cache.read(), ["title"], "left", salt_by=listings.columns)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfgap.columns import KEY, LISTING_FIELDS, require_columns
 from shelfgap.functions.cards import STANDARD_MARKUP, Markup
 from shelfgap.jobs.analysis import run_analysis
-from shelfgap.jobs.enrichment import enrich_to_csv
+from shelfgap.jobs.enrichment import enrich_and_count
+from shelfgap.jobs.exports import export_listings
 from shelfgap.jobs.extraction import run_extraction
 from shelfgap.operators.coverage import coverage_gaps
 from shelfgap.service.client import Service
@@ -42,39 +43,46 @@ def run_pages_to_gaps(
     keys: Sequence[str] = KEY,
     log_dir: str | None = None,
     day: date | None = None,
+    file_format: str = "csv",
+    n_files: int | None = None,
 ) -> GapRun:
     """Run the three stages, writing ``listings``, ``enriched``, ``gaps`` and ``summary``.
 
     ``pages`` has ``html`` and columns that tell the pages apart. Running again replaces the outputs
     in ``out_dir``. With the same pages and the same ``log_dir``, it also reuses the replies that an
-    earlier, stopped run was given.
+    earlier, stopped run was given. Listings and enriched listings come in ``file_format``, ``csv``
+    or ``json``. For ``n_files``, see :func:`shelfgap.sources.html_files.open_pages`.
 
     Pages without any listing more likely mean a blocked crawl than an empty market, so the job then
     stops after extraction instead of calling the whole catalog a gap.
     """
     require_columns(catalog, keys, "catalog")
     spark = pages.sparkSession
-    listings = run_extraction(pages, out_dir, markup)
-    summary = {"n_listings": listings.count()}
+    listings, summary = run_extraction(
+        pages, out_dir, markup, file_format=file_format, n_files=n_files
+    )
 
     if summary["n_listings"]:
         page_columns = [name for name in listings.columns if name not in LISTING_FIELDS]
-        enriched, statistics = enrich_to_csv(
-            listings, service, out_dir, log_dir=log_dir, day=day, found_at=page_columns
+        enriched, statistics = enrich_and_count(
+            listings, service, log_dir=log_dir, day=day, found_at=page_columns
         )
         analysis = run_analysis(spark, _with_key_columns(enriched, keys), catalog, out_dir, keys)
         gaps = analysis.gaps
         summary |= statistics | analysis.report.first().asDict()
     else:
         logger.warning("No page has a listing; stopping after extraction")
+        enriched = listings.select(LISTING_FIELDS)
         gaps = coverage_gaps(catalog, catalog, keys).limit(0)
         # Outputs of an earlier run must not pass for this one's.
-        for name, empty in (("enriched", listings.select(LISTING_FIELDS)), ("gaps", gaps)):
-            if holds_output(spark, f"{out_dir}/{name}"):
-                write_csv(empty.drop("frequency"), f"{out_dir}/{name}")
+        if holds_output(spark, f"{out_dir}/gaps"):
+            write_csv(gaps.drop("frequency"), f"{out_dir}/gaps")
 
     figures = [F.lit(figure).alias(name) for name, figure in summary.items()]
     write_json(spark.range(1, numPartitions=1).select(figures), f"{out_dir}/summary")
+    # The service decides how wide this output is, so nothing else waits for it.
+    if summary["n_listings"] or holds_output(spark, f"{out_dir}/enriched"):
+        export_listings(enriched, f"{out_dir}/enriched", file_format)
     logger.info("Finished: %s", summary)
     return GapRun(gaps, summary)
 

@@ -133,14 +133,15 @@ def rate_violations(calls: DataFrame, limit: int = MAX_REQUESTS_PER_SECOND) -> D
 def pacing_report(calls: DataFrame, policy: CallPolicy) -> DataFrame:
     """Each call of a throttled job: its ``sender``, its outcome, and whether it kept to the rate.
 
-    ``within_rate`` is measured from the logged times of all senders together.
+    ``calls_in_second`` is measured from the logged times of all senders together.
     """
-    rates = calls_per_second(calls).select(
-        *CALL, "sent_at", F.expr(f"calls_in_second <= {policy.requests_per_second} AS within_rate")
-    )
-    outcomes = call_outcomes(calls, policy)
-    return outcomes.join(rates, [*CALL, "sent_at"]).select(
-        *CALL, "sender", "n_titles", "outcome", "n_returned", "within_rate"
+    rates = calls_per_second(calls).select(*CALL, "sent_at", "calls_in_second")
+    return (
+        call_outcomes(calls, policy)
+        .join(rates, [*CALL, "sent_at"])
+        .select(*CALL, "sender", "n_titles", "outcome", "n_returned", "calls_in_second")
+        .withColumn("rate_limit", F.lit(policy.requests_per_second).cast("int"))
+        .withColumn("within_rate", F.expr("calls_in_second <= rate_limit"))
     )
 
 

@@ -20,7 +20,8 @@ def pages_to_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings on every page by the standard markup, also delivered as CSV."""
-    return run_extraction(_pages(spark, data_dir), new_folder(spark, "extraction"))
+    listings, _ = run_extraction(_pages(spark, data_dir), new_folder(spark, "extraction"))
+    return listings
 
 
 def explode_cards(spark: SparkSession, data_dir: str) -> DataFrame:

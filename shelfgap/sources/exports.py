@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfgap.columns import text_columns
 from shelfgap.sources.filesystem import as_pattern, contains, is_file, move
 
 # Standard CSV: quotes are doubled, nothing is trimmed, and an empty value is an empty field.
@@ -21,6 +22,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A CSV file whose values may hold line breaks is read whole, so none is allowed to grow large.
+_RECORDS_PER_CSV_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
@@ -34,7 +37,9 @@ def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -
     exact_names = _case_sensitive(spark) if has_case_twins else nullcontext()
     with exact_names, _replacing(spark, path) as target:
         named = rows.toDF(*header) if header else rows
-        named.write.csv(target, mode="append", emptyValue="", lineSep="\n", **_CSV_DIALECT)
+        writer = named.write.option("maxRecordsPerFile", _RECORDS_PER_CSV_FILE)
+        writer = writer.option("maxColumns", len(rows.columns) + 1)
+        writer.csv(target, mode="append", emptyValue="", lineSep="\n", **_CSV_DIALECT)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -50,19 +55,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header as text: ``007`` and ``NA`` stay as written, empty fields are null.
-
-    Guessing types would turn ``1`` into ``1.0`` in one file and not in the other, and so invent
-    gaps. Files with differing headers are an error. Values may hold line breaks, so each file is
-    read by one task.
-    """
-    return spark.read.csv(path, multiLine=True, enforceSchema=False, **_CSV_DIALECT)
-
-
-def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str, n_columns: int) -> DataFrame:
     """Read what :func:`write_csv` wrote by position, whatever characters its header holds."""
-    return spark.read.csv(as_pattern(path), schema, multiLine=True, lineSep="\n", **_CSV_DIALECT)
+    schema = text_columns(f"column_{place}" for place in range(n_columns))
+    options = _CSV_DIALECT | {"multiLine": True, "lineSep": "\n", "maxColumns": n_columns + 1}
+    return spark.read.csv(as_pattern(path), schema, **options)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -70,11 +67,6 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def table_or_csv(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """``source`` itself if it is a table, otherwise the CSV at that path."""
-    return source if isinstance(source, DataFrame) else read_csv(spark, str(source))
-
-
 def holds_output(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is the folder of an earlier write, finished or not."""
     return contains(spark, path, "{_SUCCESS,_temporary,part-*}")

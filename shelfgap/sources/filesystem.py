@@ -26,6 +26,19 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """The number of files at or below the paths that match ``pattern``, hidden ones included."""
+    system, path = _locate(spark, pattern)
+    matches = system.globStatus(path) or []
+    return sum(system.getContentSummary(match.getPath()).getFileCount() for match in matches)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new name on the same file system."""
     system, path = _locate(spark, source)

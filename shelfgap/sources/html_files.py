@@ -1,7 +1,8 @@
-"""Saved HTML files as a table of pages with the columns ``file_name`` and ``html``."""
+"""Saved HTML files as a table of pages with the columns ``path``, ``file_name`` and ``html``."""
 
 import os
 import re
+import time
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,19 +11,38 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.session import ship_code_with_tasks
+from shelfgap.sources.filesystem import count_files
+
+# Names that end in .html or .htm, in any case.
+HTML_NAMES = "*.{[hH][tT][mM],[hH][tT][mM][lL]}"
 
 # Each task reads this many files at a time: enough to hide the latency of an object store, and
 # few enough that large pages fit in memory together.
 _FILES_AT_ONCE = 32
+_RETRY_WAITS_SECONDS = (0.2, 1)
 
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.S)
 
 
-def read_html_folder(spark: SparkSession, folder: str, pattern: str = "*.html") -> DataFrame:
+def open_pages(
+    spark: SparkSession, source: str | DataFrame | Iterable[str], pattern: str = HTML_NAMES
+) -> tuple[DataFrame, int]:
+    """The pages in a folder or in a list of files, and the number of files there.
+
+    A lost page makes covered keys look like gaps. Give the number to the job as ``n_files``, and it
+    reports how many files did not become a page, for whatever reason.
+    """
+    if isinstance(source, str):
+        return read_html_folder(spark, source, pattern), count_files(spark, source)
+    paths = _path_table(spark, source)
+    return read_html_files(spark, paths), paths.count()
+
+
+def read_html_folder(spark: SparkSession, folder: str, pattern: str = HTML_NAMES) -> DataFrame:
     """All files below ``folder`` whose name matches ``pattern``.
 
-    Files that vanish or cannot be read are skipped. One that is not valid UTF-8 fails the job.
-    Spark hides names that start with ``_`` or ``.``; give those to :func:`read_html_files`.
+    Files that are empty, vanish or cannot be read are skipped. One that is not valid UTF-8 fails the
+    job. Spark hides names that start with ``_`` or ``.``; give those to :func:`read_html_files`.
     """
     files = spark.read.load(
         folder,
@@ -33,6 +53,7 @@ def read_html_folder(spark: SparkSession, folder: str, pattern: str = "*.html")
         ignoreCorruptFiles=True,
     )
     return files.selectExpr(
+        "path",
         "substring_index(path, '/', -1) AS file_name",
         """if(is_valid_utf8(string(content)), string(content),
               raise_error(path || ' is not valid UTF-8')) AS html""",
@@ -46,15 +67,19 @@ def read_html_files(spark: SparkSession, paths: DataFrame | Iterable[str]) -> Da
     titles would be garbage. The tasks open the files themselves, so a list of any length stays
     distributed; Spark's own file source would first look at every path from one machine.
     """
-    if not isinstance(paths, DataFrame):
-        paths = spark.createDataFrame([(os.fspath(path),) for path in paths], "path string")
     # A list of paths is tiny beside the files it names, so its own splits would be far too few.
     n_tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
     ship_code_with_tasks()
-    dealt = paths.select("path").where("path IS NOT NULL").repartition(n_tasks)
-    return dealt.mapInArrow(_read_pages, "file_name string, html string")
+    dealt = _path_table(spark, paths).repartition(n_tasks)
+    return dealt.mapInArrow(_read_pages, "path string, file_name string, html string")
+
+
+def _path_table(spark: SparkSession, paths: DataFrame | Iterable[str]) -> DataFrame:
+    if not isinstance(paths, DataFrame):
+        paths = spark.createDataFrame([(os.fspath(path),) for path in paths], "path string")
+    return paths.select("path").where("path IS NOT NULL")
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +90,7 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 paths = batch["path"][start : start + _FILES_AT_ONCE].to_pylist()
                 names = pa.array([path.rsplit("/", 1)[-1] for path in paths], pa.string())
                 texts = pa.array(list(pool.map(opener.read_text, paths)), pa.string())
-                yield pa.record_batch({"file_name": names, "html": texts}).drop_null()
+                yield pa.record_batch({"path": paths, "file_name": names, "html": texts}).drop_null()
 
 
 class FileOpener:
@@ -87,12 +112,16 @@ class FileOpener:
         return system, prefix.rstrip("/") + location["path"]
 
     def read_text(self, path: str) -> str | None:
-        """The whole file, or ``None`` if it is absent or unreadable."""
+        """The whole file, or ``None`` if it is absent or stays unreadable when tried again."""
         system, within = self.locate(path)
-        try:
-            with system.open_input_stream(within) as stream:
-                return stream.read().decode("utf-8")
-        except OSError:
-            return None
-        except UnicodeDecodeError as error:
-            raise ValueError(f"{path} is not valid UTF-8") from error
+        for wait in (*_RETRY_WAITS_SECONDS, 0):
+            try:
+                with system.open_input_stream(within) as stream:
+                    return stream.read().decode("utf-8")
+            except (FileNotFoundError, PermissionError):
+                break
+            except OSError:
+                time.sleep(wait)
+            except UnicodeDecodeError as error:
+                raise ValueError(f"{path} is not valid UTF-8") from error
+        return None

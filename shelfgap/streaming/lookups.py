@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from shelfgap.columns import CALL, KEY, LABELS, text_columns
 from shelfgap.functions.messages import ECHO_FIELDS, echoed_title
 from shelfgap.operators.call_log import returned_items
-from shelfgap.operators.labels import label_from_cache
+from shelfgap.operators.labels import label_from_cache, latest_labels
 from shelfgap.operators.skew import salted_join
-from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.stored import KeyedTable, StoredTable
+from shelfgap.sources.workspace import materialise
 from shelfgap.streaming.deliveries import Ledger, cached
 
 
@@ -21,7 +22,7 @@ class CacheEnrichment:
     def __init__(self, title_labels: DataFrame, out_dir: str):
         spark = title_labels.sparkSession
         self.out_dir = out_dir
-        self._title_labels = title_labels
+        self._labels = materialise(latest_labels(title_labels), "latest-labels")
         self.enriched = StoredTable(
             spark,
             f"{out_dir}/enriched",
@@ -35,7 +36,7 @@ class CacheEnrichment:
 
     def apply(self, listings: DataFrame, number: int) -> None:
         """Append the labelled listings, and the unknown titles that are not queued yet."""
-        enriched = self.enriched.add(label_from_cache(listings, self._title_labels), number)
+        enriched = self.enriched.add(label_from_cache(listings, self._labels), number)
         unknown = enriched.where("NOT cache_hit").select("title").distinct()
         self.queue.add(unknown.join(self.queue.read(before=number), "title", "left_anti"), number)
 
@@ -139,10 +140,11 @@ class LookupHealth:
             time="sent_at",
         )
         sums = [F.sum(name).alias(name) for name in self._FIGURES]
-        self._hours = StoredTable(
+        self._hours = KeyedTable(
             spark,
             f"{out_dir}/hours",
             "hour_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in self._FIGURES),
+            key=["hour_start"],
             merge=lambda rows: rows.groupBy("hour_start").agg(*sums),
         )
 

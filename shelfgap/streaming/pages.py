@@ -9,8 +9,9 @@ from shelfgap.operators.coverage import distinct_keys, key_coverage, summarise_c
 from shelfgap.operators.extraction import extract_listings
 from shelfgap.operators.labels import latest_labels
 from shelfgap.sources.exports import write_json, write_table
-from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.stored import KeyedTable
 from shelfgap.sources.tables import spread
+from shelfgap.sources.workspace import materialise
 from shelfgap.streaming.deliveries import follow, start
 
 
@@ -36,11 +37,11 @@ class GapWatch:
         markup: Markup = STANDARD_MARKUP,
     ):
         self.out_dir = out_dir
-        self._labels = latest_labels(title_labels, KEY)
+        self._labels = materialise(latest_labels(title_labels, KEY), "latest-labels")
         self._catalog = catalog
         self._markup = markup
-        self._seen_keys = StoredTable(
-            catalog.sparkSession, f"{out_dir}/seen_keys", text_columns(KEY), merge=distinct_keys
+        self._seen_keys = KeyedTable(
+            catalog.sparkSession, f"{out_dir}/seen_keys", text_columns(KEY), KEY, distinct_keys
         )
 
     def run(self, pages: DataFrame) -> DataFrame:

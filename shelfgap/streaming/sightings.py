@@ -9,8 +9,9 @@ from shelfgap.columns import AD, KEY, MACHINE, text_columns
 from shelfgap.functions.keys import key_text
 from shelfgap.operators.coverage import key_frequency
 from shelfgap.operators.latest import latest_rows
-from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.stored import KeyedTable, StoredTable
 from shelfgap.sources.tables import SCHEMAS
+from shelfgap.sources.workspace import materialise
 from shelfgap.streaming.deliveries import Ledger, cached
 
 
@@ -29,8 +30,8 @@ class CoveredKeys:
     def __init__(self, catalog: DataFrame, out_dir: str):
         spark = catalog.sparkSession
         self.out_dir = out_dir
-        self._wanted = key_frequency(catalog)
-        self.evidence = StoredTable(spark, f"{out_dir}/evidence", self._SCHEMA, merge=_earliest)
+        self._wanted = materialise(key_frequency(catalog), "wanted-keys")
+        self.evidence = KeyedTable(spark, f"{out_dir}/evidence", self._SCHEMA, KEY, _earliest)
         self.notices = StoredTable(spark, f"{out_dir}/notices", self._SCHEMA)
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
@@ -59,11 +60,12 @@ class CurrentListings:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.out_dir = out_dir
-        self.ads = StoredTable(
+        self.ads = KeyedTable(
             spark,
             f"{out_dir}/ads",
             "site string, ad_id string, sighting_id bigint, first_seen_at timestamp_ntz, "
             f"last_seen_at timestamp_ntz, {text_columns(self._FIELDS)}",
+            key=AD,
             merge=self._merge,
         )
 
@@ -104,11 +106,12 @@ class DailyCounts:
             identity=["sighting_id"],
             time="seen_at",
         )
-        self._days = StoredTable(
+        self._days = KeyedTable(
             spark,
             f"{out_dir}/days",
             "seen_date date, group0 string, n_sightings bigint, n_ads bigint, n_late bigint, "
             "delivery bigint",
+            key=["seen_date"],
             merge=lambda rows: latest_rows(rows, ["seen_date", "group0"], ["delivery"]),
         )
 
@@ -153,11 +156,12 @@ class ListingSpells:
             identity=["sighting_id"],
             time="seen_at",
         )
-        self.spells = StoredTable(
+        self.spells = KeyedTable(
             spark,
             f"{out_dir}/spells",
             "site string, ad_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
             "n_sightings bigint",
+            key=AD,
             merge=self._unite,
         )
 

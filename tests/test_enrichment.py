@@ -2,16 +2,17 @@
 
 import os
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
 from shelfgap.jobs.enrichment import (
     classify,
-    enrich_to_csv,
+    enrich_and_count,
     replay_enrichment,
     resume_runs,
     run_enrichment,
+    split_into_waves,
 )
 from shelfgap.jobs.exports import export_and_profile, export_json, export_wide_csv
 from shelfgap.jobs.label_cache import LabelCache, enrich_with_cache
@@ -20,7 +21,16 @@ from shelfgap.plans.enrichment import lookup_throttled
 from shelfgap.service.client import AuthenticationError
 from shelfgap.service.policy import CallPolicy
 from tests.support.services import NO_WAITS
-from tests.support.tables import START, bag, csv_output, json_output, load_rows, reply, table
+from tests.support.tables import (
+    START,
+    bag,
+    csv_output,
+    json_output,
+    load_rows,
+    physical_plan,
+    reply,
+    table,
+)
 
 
 def one_run_each(spark, titles):
@@ -104,7 +114,8 @@ def test_other_columns_of_the_listings_reach_the_csv(spark, service, out_dir):
     rows = [("7", "a", "x"), (None, "b", "y")]
     listings = spark.createDataFrame(rows, ["run_id", "title", "a.b"])
 
-    _, figures = enrich_to_csv(listings, service.answering(), out_dir)
+    enriched, figures = enrich_and_count(listings, service.answering())
+    export_wide_csv(enriched, f"{out_dir}/enriched")
 
     header, *records = csv_output(f"{out_dir}/enriched")
     assert header[:4] == ["run_id", "title", "a.b", "raw_item"]
@@ -200,6 +211,36 @@ def test_throttled_lookup_answers_every_listing_within_the_rate(spark, data_dir)
     assert all(call.within_rate and call.outcome == "ok" for call in calls)
 
 
+def test_throttled_lookup_breaks_its_limit_without_pacing(spark, sample_dir, monkeypatch):
+    class Unpaced(CallPolicy):
+        spacing_seconds = 0
+
+    monkeypatch.setattr("shelfgap.plans.enrichment.CallPolicy", Unpaced)
+
+    assert not all(call.within_rate for call in lookup_throttled(spark, sample_dir).collect())
+
+
+def test_each_wave_reads_only_its_own_files(spark):
+    requests = spark.range(100).selectExpr("id AS run_id", "0L AS batch_no")
+
+    waves = list(split_into_waves(requests, 4))
+
+    assert len({file for wave in waves for file in wave.inputFiles()}) == 4
+    assert all(len(wave.inputFiles()) == 1 and "Filter" not in physical_plan(wave) for wave in waves)
+    assert bag(row for wave in waves for row in wave.collect()) == bag(requests)
+
+
+def test_failed_call_is_logged_with_its_message_but_without_the_key(spark, service):
+    def refuse(titles):
+        raise ConnectionError("no such host, sending made-up-key")
+
+    # The key is made up for the test.
+    calls = classify(one_run(spark, "a"), service.answering(refuse, api_key="made-up-key")).calls
+
+    logged = calls.select("failure", "error_message").collect()
+    assert logged == [("ConnectionError", "no such host, sending <key>")]
+
+
 def test_returned_fields_win_and_undeclared_ones_are_kept(spark, out_dir):
     item = {"title": "own", "region": None, "model": 7, "row_id": 9, "Unit": "a", "unit": [1, {}]}
     calls = [{"status": 200, "body": reply(item)}, {"run_id": 2, "status": 401}]
@@ -285,3 +326,20 @@ def test_cache_files_answers_under_the_title_sent_whatever_is_echoed(spark, serv
     enriched = enrich_with_cache(one_run(spark, [" Pump"]), cache, tidying, expiry=START)
 
     assert bag(enriched.select("title", "group0")) == bag([(" Pump", "g")])
+
+
+def test_expired_title_is_sent_again_under_the_same_log(spark, service, tmp_path):
+    def look_up(cache_name: str, label: str, expiry: datetime):
+        cache = LabelCache(spark, str(tmp_path / cache_name))
+        answering = service.answering(lambda _: [{"group0": label}])
+        log_dir = str(tmp_path / "log")
+        return enrich_with_cache(one_run(spark, "a"), cache, answering, expiry, log_dir=log_dir).first()
+
+    first = look_up("cache", "old", START)
+    resumed = look_up("lost-cache", "unused", START)
+    expiry = datetime.now(UTC).replace(tzinfo=None)
+    renewed = look_up("cache", "new", expiry)
+
+    assert (resumed.group0, resumed.answered_at) == ("old", first.answered_at)
+    assert renewed.group0 == "new" and first.answered_at < expiry <= renewed.answered_at
+    assert len(service.requests()) == 2

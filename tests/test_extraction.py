@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from shelfgap.columns import LISTING_FIELDS
 from shelfgap.jobs.extraction import run_extraction
 from shelfgap.operators.extraction import extract_listings, extract_site_listings
-from shelfgap.sources.html_files import read_html_files, read_html_folder
+from shelfgap.sources.html_files import open_pages, read_html_files, read_html_folder
 from tests.support.tables import bag, csv_output, page, physical_plan, table
 
 
@@ -78,7 +78,7 @@ def test_folder_gives_the_same_listings_as_its_files(spark, saved_pages):
 def test_no_paths_give_an_empty_table(spark):
     listings = extract_listings(read_html_files(spark, []))
 
-    assert listings.columns == ["file_name", "card_pos", *LISTING_FIELDS]
+    assert listings.columns == ["path", "file_name", "card_pos", *LISTING_FIELDS]
     assert listings.count() == 0
 
 
@@ -89,3 +89,18 @@ def test_file_in_another_encoding_fails_the_job(spark, tmp_path):
     for pages in (read_html_files(spark, [path]), read_html_folder(spark, str(tmp_path))):
         with pytest.raises(PySparkException, match="legacy.html is not valid UTF-8"):
             extract_listings(pages).collect()
+
+
+def test_pages_are_told_apart_by_path_and_skipped_files_are_counted(spark, tmp_path, out_dir):
+    names = ["a/index.html", "b/index.html", "c.HTML", "d.htm", "_p.html", "_x/e.html", "notes.txt"]
+    paths = [tmp_path / "saved" / name for name in names]
+    for path in paths:
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(page("Pump"))
+
+    for source, n_read in [(str(tmp_path / "saved"), 4), ([*paths[:6], tmp_path / "absent"], 6)]:
+        pages, n_files = open_pages(spark, source)
+        listings, figures = run_extraction(pages, out_dir, n_files=n_files)
+
+        assert listings.select("path", "card_pos").distinct().count() == n_read
+        assert figures == {"n_listings": n_read, "n_files": 7, "n_files_skipped": 7 - n_read}

@@ -7,17 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfgap.sources.exports import write_csv, write_table
-from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.stored import KeyedTable, StoredTable
 from shelfgap.sources.workspace import new_folder
-from tests.support.tables import bag, csv_output
+from tests.support.tables import bag, csv_output, physical_plan
 
 
-@pytest.fixture
-def totals(spark, out_dir):
+def keyed_totals(spark, folder, **options):
     def add_up(rows):
         return rows.groupBy("name").agg(F.sum("n").alias("n"))
 
-    return StoredTable(spark, out_dir, "name string, n bigint", merge=add_up, max_parts=2)
+    return KeyedTable(spark, folder, "name string, n bigint", ["name"], add_up, **options)
+
+
+@pytest.fixture
+def totals(spark, out_dir):
+    return keyed_totals(spark, out_dir)
 
 
 def one(spark, name="a"):
@@ -56,15 +60,46 @@ def test_files_of_an_unfinished_part_are_ignored(spark, totals, out_dir):
     assert bag(totals.read()) == bag([("a", 1)])
 
 
-def test_many_parts_are_compacted_and_superseded_ones_are_not_missed(spark, totals):
-    for name in "abab":
-        totals.add(one(spark, name))
+def many(spark):
+    return spark.range(500).selectExpr("string(id) AS name", "1L AS n")
+
+
+def test_upsert_rewrites_only_its_buckets_and_readers_merge_nothing(spark, totals):
+    totals.add(many(spark))
+    before = set(totals.folders())
+
+    totals.add(one(spark, "7"))
+    totals.add(one(spark).limit(0))
+
+    assert len(before) == 8 and len(set(totals.folders()) - before) == 1
+    assert totals.superseded() == list(before - set(totals.folders()))
+    assert "Exchange" not in physical_plan(totals.read())
+    expected = bag((str(n), 1 + (n == 7)) for n in range(500))
+    assert bag(spark.read.parquet(*totals.folders())) == bag(totals.read()) == expected
+
+
+def test_buckets_are_split_as_the_table_grows(spark, out_dir):
+    totals = keyed_totals(spark, out_dir, first_buckets=1, bucket_bytes=1500)
+
+    for rows in (many(spark), one(spark, "7"), one(spark, "7")):
+        totals.add(rows)
+
+    assert len(totals.folders()) > 1
+    assert bag(totals.read()) == bag((str(n), 1 + 2 * (n == 7)) for n in range(500))
+
+
+def test_compacted_parts_are_not_missed(spark, out_dir):
+    names = StoredTable(spark, out_dir, "name string")
+    for name in "aba":
+        names.add(one(spark, name))
+    names.compact()
+    names.add(one(spark, "b"))
 
-    assert len(totals.superseded()) == 3
-    for folder in totals.superseded():
+    assert len(names.superseded()) == 3
+    for folder in names.superseded():
         Path(folder.removeprefix("file:"), "_SUCCESS").unlink()
-    assert bag(totals.read()) == bag([("a", 2), ("b", 2)])
-    assert bag(totals.read(before=3)) == bag([("a", 2), ("b", 1)])
+    assert bag(names.read()) == bag("abab")
+    assert bag(names.read(before=3)) == bag("aba")
 
 
 def test_replay_after_compaction_still_gets_its_own_rows(spark, out_dir):

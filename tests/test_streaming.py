@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfgap.columns import KEY
 from shelfgap.plans import streams, streams_sql
-from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.stored import PartedTable
 from shelfgap.sources.tables import SCHEMAS, stream_table
 from shelfgap.streaming.deliveries import Ledger, follow
 from shelfgap.streaming.lookups import CacheEnrichment, LookupHealth, ReplyMatcher
@@ -32,7 +32,7 @@ class Stop(Exception):
 @pytest.fixture
 def in_deliveries(spark, awkward_dir, tmp_path, monkeypatch):
     inbox = tmp_path / "inbox"
-    write = StoredTable.add
+    write = PartedTable.add
 
     def write_and_stop(*arguments):
         write(*arguments)
@@ -49,7 +49,7 @@ def in_deliveries(spark, awkward_dir, tmp_path, monkeypatch):
             arriving = [stream_table(spark, str(inbox), name) for name in names]
             if stopped_once and number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(StoredTable, "add", write_and_stop)
+                    patch.setattr(PartedTable, "add", write_and_stop)
                     run(*arriving)
             result = run(*arriving)
         return result
@@ -163,13 +163,24 @@ def test_spells_do_not_depend_on_arrival(spark, in_deliveries, expected, out_dir
     assert bag(job.spells.read()) == expected(streams_sql.STREAM_LISTING_SPELLS)
 
 
+def test_static_tables_are_not_read_again_for_a_delivery(spark, tmp_path, out_dir):
+    answers = tmp_path / "answers.parquet"
+    save_table(answers, "title_labels", [{"title": "t", "marka": "m"}])
+    job = CacheEnrichment(spark.read.parquet(str(answers)), out_dir)
+    answers.write_bytes(b"")
+
+    job.apply(job.prepare(table(spark, "raw_ads", [{"title": "t"}])), 0)
+
+    assert job.enriched.read().first().marka == "m"
+
+
 def test_late_sighting_unites_two_spells(spark, out_dir):
     job = ListingSpells(spark, out_dir)
 
     def deliver(number, *weeks):
         rows = [{"sighting_id": week, "seen_at": START + timedelta(weeks=week)} for week in weeks]
         job.apply(job.prepare(table(spark, "enriched_ads", rows)), number)
-        return [spell.n_sightings for spell in job.spells.read().collect()]
+        return [spell.n_sightings for spell in spark.read.parquet(*job.spells.folders()).collect()]
 
     assert deliver(0, 0, 2) == [1, 1]
     assert deliver(1, 1, 2) == [3]

@@ -1,6 +1,7 @@
 """The whole job and its stages, from Python and from the command line."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from shelfgap.cli import API_KEY_VARIABLE, main
 from shelfgap.jobs.pages_to_gaps import run_pages_to_gaps
 from shelfgap.service.client import AuthenticationError
+from tests.support.services import NO_WAITS
 from tests.support.tables import csv_output, json_output, key, page, save_table, table
 
 
@@ -15,9 +17,9 @@ from tests.support.tables import csv_output, json_output, key, page, save_table,
 def run(spark, out_dir):
     catalog = table(spark, "target_catalog", map(key, ["pump", "gear", "gear", "seal"]))
 
-    def on_pages(service, *pages):
+    def on_pages(service, *pages, **options):
         snapshots = table(spark, "page_snapshots", [{"html": html} for html in pages])
-        return run_pages_to_gaps(snapshots, catalog, service, out_dir)
+        return run_pages_to_gaps(snapshots, catalog, service, out_dir, **options)
 
     return on_pages
 
@@ -43,6 +45,31 @@ def test_rerun_after_a_stop_replaces_every_output(run, service, out_dir):
     assert expected.items() <= result.summary.items()
 
 
+def test_stopped_and_resumed_job_reports_each_call_once(run, service, tmp_path):
+    policy = replace(NO_WAITS, batch_size=1, batches_per_commit=1, senders=1)
+    sent = tmp_path / "requests"
+    refusing = service.answering(lambda _: 401 if len([*sent.iterdir()]) == 3 else None, policy=policy)
+    html, log_dir = page("pump", "gear", "seal", "hose"), str(tmp_path / "log")
+
+    with pytest.raises(AuthenticationError):
+        run(refusing, html, log_dir=log_dir)
+    summary = run(service.answering(policy=policy), html, log_dir=log_dir).summary
+
+    expected = {"n_enriched": 4, "n_batches_reused": 2, "total_sent": 5, "success_rate": 80}
+    assert expected.items() <= summary.items()
+    assert len(service.requests()) == 5
+
+
+def test_reply_with_very_many_fields_is_delivered_whole(run, service, out_dir):
+    fields = {f"field{n}": str(n) for n in range(20_500)}
+
+    summary = run(service.answering(lambda _: [fields | {"group0": "pump"}]), page("pump")).summary
+
+    assert first_column(f"{out_dir}/gaps") == ["gear", "seal"]
+    assert json_output(f"{out_dir}/summary") == [summary]
+    assert fields.items() <= dict(zip(*csv_output(f"{out_dir}/enriched"))).items()
+
+
 def test_job_without_listings_stops_after_extraction(run, service, out_dir):
     result = run(service.answering(), "<h1>Blocked</h1>", None)
 
@@ -110,6 +137,24 @@ def test_stages_run_alone_give_the_outputs_of_the_whole_job(spark, tmp_path, cap
         assert outputs[0] == outputs[1]
 
 
+def test_command_line_takes_a_list_of_files_in_another_markup_and_writes_json(spark, tmp_path, capsys):
+    (tmp_path / "_saved").write_text('<p lot="9"><b role="name">Pump</b></p>')
+    (tmp_path / "list.txt").write_text(f"{tmp_path}/_saved\n{tmp_path}/absent\n")
+    (tmp_path / "catalog.csv").write_text("group0,group1,group2\npump,,\ngear,,\n")
+    save_table(tmp_path / "answers", "title_labels", [key("pump", title="Pump")])
+    shared = [f"--catalog={tmp_path}/catalog.csv", f"--out={tmp_path}/out", "--format=json"]
+    pages = [f"--page-list={tmp_path}/list.txt", "--markup", "lot", "role", "name", "town", "cost"]
+
+    main(["run", *pages, f"--answers={tmp_path}/answers", *shared, "--one-line-records"])
+    main(["analyse", f"--listings={tmp_path}/out/enriched", *shared])
+
+    whole, report = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (whole["n_files_skipped"], whole["coverage_percentage"]) == (1, 50)
+    assert report.items() <= whole.items()
+    assert [row["ad_id"] for row in json_output(tmp_path / "out/listings")] == ["9"]
+    assert [row["group0"] for row in json_output(tmp_path / "out/enriched")] == ["pump"]
+
+
 def test_command_line_names_a_missing_input(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["extract", f"--pages={tmp_path / 'mistyped'}", f"--out={tmp_path}"])
