@@ -27,6 +27,14 @@ _LAST_OF_EACH_NAME = """
        map_from_entries(filter(map_entries(item), (entry, i) ->
            NOT array_contains(slice(map_keys(item), i + 2, size(item)), entry.key))))"""
 
+# The JSON reader respells every number that is not plainly whole. In a body with such a number, all
+# numbers travel through it as strings between marks. The mark starts with a Unicode noncharacter.
+_MARK = "\ufdd0number"
+_VALUE_ENDS = r"(?=\s*+[,\]}])"
+_FRACTION = rf"(?:\d[.eE][-+\deE]++|-0){_VALUE_ENDS}"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"\d]++)*+)({_NUMBER}){_VALUE_ENDS}'
+
 
 def request_body(titles: Column | str, day: date | None = None) -> Column:
     """The request for an array of titles, each stamped with ``day`` (today unless given)."""
@@ -41,17 +49,26 @@ def reply_items(body: str = "body", fields: Sequence[str] | None = None) -> Colu
 
     A body is usable if it is one JSON object whose ``processed_data`` is an array of objects, or is
     absent, which means no items. An item is a struct of ``fields``, or a map of all its fields if
-    none are named. Strings come decoded, other values as JSON text.
+    none are named. Strings come decoded, other values as compact JSON text with numbers as sent.
     """
     items = "parsed.replies[0].processed_data"
     if fields:
-        item, cleaned = f"struct<{text_columns(fields)}>", items
+        item = f"struct<{text_columns(fields)}>"
+        restored = f"struct({', '.join(_unmarked(f'item.{n}') + f' AS {n}' for n in fields)})"
     else:
-        item, cleaned = "map<string, string>", f"transform({items}, item -> {_LAST_OF_EACH_NAME})"
+        item = "map<string, string>"
+        restored = f"transform_values(item, (name, value) -> {_unmarked('value')})"
+    cleaned = f"if(parsed.marked, transform({items}, item -> {restored}), {items})"
+    if not fields:
+        cleaned = f"transform({cleaned}, item -> {_LAST_OF_EACH_NAME})"
     # The JSON reader stops after the first value. Inside an envelope, text after it is an error.
     envelope = f"""concat('{{"replies":[', {body}, '],"closed":true}}')"""
+    if fields is not FEWEST_FIELDS:
+        marked = f"""regexp_replace({body}, r'{_NEXT_NUMBER}', '$1"{_MARK}$2{_MARK}"')"""
+        envelope = f"""if({body} RLIKE r'{_FRACTION}',
+            concat('{{"marked":true,"replies":[', {marked}, '],"closed":true}}'), {envelope})"""
     reply = f"struct<processed_data array<{item}>>"
-    schema = f"replies array<{reply}>, closed boolean, malformed string"
+    schema = f"replies array<{reply}>, marked boolean, closed boolean, malformed string"
     # Passing the parsed body through a lambda parses it once, however often it is used.
     return F.expr(
         f"""transform(array(from_json({envelope}, '{schema}', {_STRICT_JSON})), parsed ->
@@ -64,6 +81,11 @@ def reply_items(body: str = "body", fields: Sequence[str] | None = None) -> Colu
     )
 
 
+def _unmarked(value: str) -> str:
+    bare = f"""regexp_replace({value}, '"?{_MARK}([-+.0-9eE]+){_MARK}"?', '$1')"""
+    return f"if(contains({value}, '{_MARK}'), {bare}, {value})"
+
+
 def echoed_title(item: Column) -> Column:
     """The title that an item says it was made for."""
     return F.coalesce(*[item[field] for field in ECHO_FIELDS])

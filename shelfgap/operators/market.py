@@ -17,6 +17,7 @@ from shelfgap.operators.ordered import (
     sum_before,
 )
 from shelfgap.operators.skew import salted_join
+from shelfgap.sources.workspace import materialise
 from shelfgap.operators.totals import with_blank_row
 
 SIGHTING_ORDER = ["seen_at", "sighting_id"]
@@ -98,16 +99,21 @@ def repost_clusters(sightings: DataFrame) -> DataFrame:
     linked only to the first ad of such an offer, which connects the same ads as all pairs would.
     """
     offer = ["title", "region", "price"]
-    named = sightings.where("trim(ad_id) <> ''").withColumn("node", F.to_json(F.array(AD)))
-    offers = named.where(" AND ".join(f"{name} <> ''" for name in offer)).select(*offer, "node")
+    complete = F.expr(" AND ".join(f"{name} <> ''" for name in offer))
+    named = (
+        sightings.where("trim(ad_id) <> ''")
+        .select(*AD, *[F.when(complete, F.col(name)).alias(name) for name in offer])
+        .distinct()
+        .withColumn("node", F.to_json(F.array(AD)))
+    )
+    named = materialise(named, "ad-offers")
+    offers = named.where(complete).select(*offer, "node")
     shared = (
         offers.groupBy(offer)
         .agg(F.expr("min(node) AS other"), F.expr("max(node) AS last"))
         .where("other < last")
     )
-    links = salted_join(offers.distinct(), shared, offer, salt_by=["node"], sampled_from=sightings)
-
-    members = connected_components(links)
+    members = connected_components(salted_join(offers, shared, offer, salt_by=["node"]))
     clusters = members.groupBy("component").agg(
         F.expr("min(from_json(node, 'array<string>')) AS root"), F.expr("count(*) AS size")
     )

@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from shelfgap.columns import KEY
 from shelfgap.functions.words import words_of
-from shelfgap.operators.coverage import missing_keys
+from shelfgap.operators.coverage import key_coverage
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.workspace import materialise
 
+_WORDING = ["phrase", "qualifier"]
+
 
 def gap_search_evidence(sightings: DataFrame, catalog: DataFrame, pages: DataFrame) -> DataFrame:
     """Each missing key with the saved pages whose ``search_text`` asked for it.
 
-    A search asks for a key if it holds the words of the key's narrowest level, its ``phrase``, in
-    a row. Keys with ``n_pages`` 0 are what the crawl should search for next.
+    A search asks for a key if it holds the key's ``phrase``: the words of its narrowest level that
+    has any, in a row. Where catalog keys share a phrase, it must also hold the key's ``qualifier``:
+    the word of a wider level that the fewest of them have, the nearest one among equals. A key
+    ``is_ambiguous`` if even that does not single it out, or if it has no word at all. Keys with
+    ``n_pages`` 0 are what the crawl should search for next.
     """
-    levels = ", ".join(f"nullif({level}, '')" for level in reversed(KEY))
-    phrase = F.array_join(words_of(f"coalesce({levels}, '')"), " ")
-    missing = materialise(missing_keys(sightings, catalog).withColumn("phrase", phrase), "missing")
+    missing = materialise(_worded_gaps(key_coverage(sightings, catalog)), "missing")
 
     # Cutting each search into its phrases turns "contains" into a join on equal text.
     lengths = missing.selectExpr("collect_set(size(split(phrase, ' ')))").scalar()
@@ -29,14 +32,37 @@ def gap_search_evidence(sightings: DataFrame, catalog: DataFrame, pages: DataFra
         .agg(F.expr("count(*) AS n_pages"), F.expr("max(fetched_at) AS fetched_at"))
         .withColumn("lengths", lengths)
         .withColumn("phrase", F.explode(F.expr(phrases)))
-        .groupBy("phrase")
+        .join(missing, "phrase", "left_semi")
+        .withColumn("qualifier", F.expr("explode(array_union(array(''), words))"))
+        .groupBy(_WORDING)
         .agg(
             F.expr("sum(n_pages) AS n_pages"),
             F.expr("count(DISTINCT site) AS n_sites"),
             F.expr("max(fetched_at) AS last_searched_at"),
         )
     )
-    evidence = salted_join(missing, asked, ["phrase"], "left", salt_by=KEY)
+    evidence = salted_join(missing, asked, _WORDING, "left", salt_by=KEY)
     return evidence.fillna(0, ["n_pages", "n_sites"]).select(
-        *KEY, "frequency", "phrase", "n_pages", "n_sites", "last_searched_at"
+        *missing.columns, "n_pages", "n_sites", "last_searched_at"
+    )
+
+
+def _worded_gaps(coverage: DataFrame) -> DataFrame:
+    """The missing keys with their phrase and qualifier, which is ``''`` where no word would help."""
+    levels = F.filter(F.array(*map(words_of, reversed(KEY))), lambda words: F.size(words) > 0)
+    wider_words = f"array_except(flatten(slice(levels, 2, {len(KEY)})), get(levels, 0))"
+    options = coverage.withColumn("levels", levels).selectExpr(
+        *coverage.columns,
+        "coalesce(array_join(get(levels, 0), ' '), '') AS phrase",
+        f"posexplode(concat(array(''), coalesce({wider_words}, array()))) AS (distance, qualifier)",
+    )
+    options = materialise(options, "key-wordings")
+    rivals = options.groupBy(_WORDING).agg(F.expr("count(*) AS n_keys"))
+    return (
+        salted_join(options.where("NOT covered"), rivals, _WORDING, salt_by=KEY)
+        .groupBy(*KEY, "frequency", "phrase")
+        .agg(F.expr("min(struct(n_keys, distance, qualifier)) AS best"))
+        .selectExpr(
+            "* EXCEPT (best)", "best.qualifier", "best.n_keys > 1 OR phrase = '' AS is_ambiguous"
+        )
     )

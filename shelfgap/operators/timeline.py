@@ -7,10 +7,12 @@ most one row per day of the calendar. Days are numbered from 1970-01-01.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.columns import KEY
+from shelfgap.columns import AD, KEY
 from shelfgap.functions.keys import key_text
 from shelfgap.functions.numbers import percentage
 from shelfgap.operators.coverage import catalog_key_count, distinct_keys, key_frequency
+from shelfgap.operators.skew import salted_join
+from shelfgap.sources.workspace import materialise
 
 _DAY = "unix_date(to_date(seen_at))"
 
@@ -83,26 +85,34 @@ def gap_spells(sightings: DataFrame, catalog: DataFrame, min_days: int = 14) ->
 def gap_changes(sightings: DataFrame, catalog: DataFrame, days: int = 7) -> DataFrame:
     """The gaps that ``opened`` or ``closed`` in the last ``days`` dates, against as many before.
 
-    ``n_ads`` counts the ads that now cover a closed gap, or that used to cover an opened one.
+    There is one row for each of the ``n_ads`` ads that now cover a closed gap, or that used to cover
+    an opened one, with the time when it was last seen under that key.
     """
     start = _calendar(sightings).stop - days
 
     def since(day: int) -> str:
         return f"seen_at >= to_timestamp_ntz(date_from_unix_date({day}))"
 
-    periods = (
+    ads = (
         sightings.where(since(start - days))
-        .groupBy(key_text())
+        .groupBy(*key_text(), *AD)
         .agg(
             F.expr(f"bool_and({since(start)}) AS only_now"),
             F.expr(f"NOT bool_or({since(start)}) AS only_before"),
-            F.expr("count(DISTINCT site, ad_id) AS n_ads"),
             F.expr("max(seen_at) AS last_seen_at"),
         )
     )
-    changed = periods.where("only_now OR only_before").join(key_frequency(catalog), KEY)
-    change_kind = "if(only_now, 'closed', 'opened') AS change_kind"
-    return changed.selectExpr(*KEY, "frequency", change_kind, "n_ads", "last_seen_at")
+    ads = materialise(ads, "recent-ads")
+    kind = "CASE WHEN bool_and(only_now) THEN 'closed' WHEN bool_and(only_before) THEN 'opened' END"
+    changed = (
+        ads.groupBy(KEY)
+        .agg(F.expr(f"{kind} AS change_kind"), F.expr("count(*) AS n_ads"))
+        .where("change_kind IS NOT NULL")
+        .join(key_frequency(catalog), KEY)
+    )
+    return salted_join(ads, changed, KEY, salt_by=AD).select(
+        *KEY, "frequency", "change_kind", "n_ads", *AD, "last_seen_at"
+    )
 
 
 def _days_seen(sightings: DataFrame) -> DataFrame:

@@ -212,31 +212,50 @@ FROM unlisted, ends GROUP BY {KEY}, spell, opens, closes HAVING count(*) >= 14
 GAP_CHANGES = f"""
 WITH {COVERAGE},
 weekly AS (
-    SELECT {KEY}, frequency,
+    SELECT {KEY}, frequency, site, ad_id,
         ((SELECT max(seen_at) FROM sightings)::DATE - seen_at::DATE) // 7 AS weeks_ago,
-        count(DISTINCT (site, ad_id)) AS n_ads, max(seen_at) AS last_seen_at
-    FROM sightings JOIN wanted USING ({KEY}) GROUP BY {KEY}, frequency, weeks_ago
+        max(seen_at) AS last_seen_at
+    FROM sightings JOIN wanted USING ({KEY}) GROUP BY {KEY}, frequency, site, ad_id, weeks_ago
 )
-SELECT {KEY}, frequency, if(weeks_ago = 0, 'closed', 'opened') AS change_kind, n_ads, last_seen_at
-FROM weekly WHERE weeks_ago <= 1 QUALIFY count(*) OVER (PARTITION BY {KEY}) = 1
+SELECT {KEY}, frequency, if(weeks_ago = 0, 'closed', 'opened') AS change_kind,
+    count(*) OVER of_key AS n_ads, site, ad_id, last_seen_at
+FROM weekly WHERE weeks_ago <= 1
+WINDOW of_key AS (PARTITION BY {KEY})
+QUALIFY min(weeks_ago) OVER of_key = max(weeks_ago) OVER of_key
 """
 
 
-def _spaced_words(text: str) -> str:
-    words = rf"regexp_extract_all(replace(lower({text}), 'ё', 'е'), '[\pL\pM]+|\p{{Nd}}+')"
-    return f"coalesce(array_to_string({words}, ' '), '')"
+def _words(text: str) -> str:
+    return rf"regexp_extract_all(replace(lower({text}), 'ё', 'е'), '[\pL\pM]+|\p{{Nd}}+')"
 
 
 GAP_SEARCH_EVIDENCE = f"""
 WITH {COVERAGE},
+worded AS (
+    SELECT *, list_filter([{_words("group2")}, {_words("group1")}, {_words("group0")}],
+                          lambda words: len(words) > 0) AS levels,
+        coalesce(array_to_string(levels[1], ' '), '') AS phrase,
+        [''] || list_filter(flatten(levels[2:]), lambda w: NOT list_contains(levels[1], w)) AS wider
+    FROM wanted
+),
+options AS (
+    SELECT *, count(*) OVER (PARTITION BY phrase, qualifier) AS n_keys
+    FROM (SELECT *, unnest(list_distinct(wider)) AS qualifier FROM worded)
+),
 phrased AS (
-    SELECT *, {_spaced_words("coalesce(nullif(group2, ''), nullif(group1, ''), group0)")} AS phrase
-    FROM missing
+    SELECT {KEY}, frequency, phrase, qualifier, n_keys > 1 OR phrase = '' AS is_ambiguous
+    FROM options SEMI JOIN missing USING ({KEY})
+    QUALIFY row_number() OVER (
+        PARTITION BY {KEY} ORDER BY n_keys, list_position(wider, qualifier)) = 1
 ),
-searches AS (SELECT site, fetched_at, {_spaced_words("search_text")} AS words FROM page_snapshots)
+searches AS (
+    SELECT site, fetched_at, ' ' || array_to_string({_words("search_text")}, ' ') || ' ' AS words
+    FROM page_snapshots
+)
 SELECT phrased.*, count(site) AS n_pages, count(DISTINCT site) AS n_sites,
     max(fetched_at) AS last_searched_at
 FROM phrased
-LEFT JOIN searches ON phrase <> '' AND contains(' ' || words || ' ', ' ' || phrase || ' ')
+LEFT JOIN searches ON phrase <> '' AND contains(words, ' ' || phrase || ' ')
+    AND (qualifier = '' OR contains(words, ' ' || qualifier || ' '))
 GROUP BY ALL
 """
