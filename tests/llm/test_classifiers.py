@@ -123,7 +123,7 @@ def test_languages_are_told_apart_even_by_crowded_filters(spark, slot_bits):
     texts = [prose(chance, 15, SYLLABLES[lang]).title() for lang in wanted]
     mostly_late = f"{prose(chance, 30_000, SYLLABLES['aa'])} {prose(chance, 90_000, SYLLABLES['cc'])}"
     foreign = "".join(chr(0x4E00 + chance.randrange(9000)) for _ in range(3000))
-    odd = [mostly_late, foreign, None, "", "12 ?! ́"]
+    odd = [mostly_late, foreign, None, "", "12 ?! \u0301"]
     guesses = values(spark, texts + odd, identify_language(spark, filters))
     assert filters.languages == list(SYLLABLES)
     assert [guess.lang for guess in guesses[:31]] == [*wanted, "cc"]

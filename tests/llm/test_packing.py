@@ -17,7 +17,7 @@ from shelfgap.llm.queries import TOKENIZER_FILE
 from shelfgap.llm.tokens import WordTokenizer
 from tests.llm.corpus import documents, prose
 
-FRAGMENTS = [*"aBΣİé1.,!' \n\t\x0b\x1c\x85\xa0́ 😀", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aBΣİé1.,!' \n\t\x0b\x1c\x85\xa0\u0301\u2003😀", "'s", "the", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE) -> str:

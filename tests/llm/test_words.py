@@ -31,7 +31,7 @@ def test_long_words_differ_wherever_their_bytes_do():
 
 
 def test_plain_text_folds_case_and_drops_punctuation_in_any_script():
-    (plain,) = plain_texts(["“Straße”,\xa0ÉTÉ—Café 42; Ёж!".encode() + b"\xff"])
+    (plain,) = plain_texts(["“Straße”,\xa0ÉTÉ—Cafe\u0301 42; Ёж!".encode() + b"\xff"])
 
     assert plain.decode().split() == ["strasse", "été", "café", "42", "ёж"]
 
