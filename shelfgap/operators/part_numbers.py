@@ -9,6 +9,8 @@ from shelfgap.operators.components import connected_components
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.workspace import materialise
 
+_PAIR = ["number", "other"]
+
 
 def catalog_number_coverage(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog entry with a number: the ads and sites that list any of its numbers.
@@ -55,16 +57,48 @@ def catalog_number_coverage(sightings: DataFrame, catalog: DataFrame) -> DataFra
 def _already_counted(cases: DataFrame, supply: DataFrame) -> DataFrame:
     """For each case, how many ads with its ``number`` also have one of ``more_popular``.
 
-    The more ads a number has, the fewer numbers are more popular, and so the fewer cases it has.
+    Ads and cases meet only on a pair of numbers that both have. The more ads a number has, the fewer
+    numbers are more popular, and so the fewer cases it has.
     """
-    suspects = salted_join(supply, cases, ["number"], salt_by=AD).selectExpr(
-        "number", "more_popular", *AD, "explode(more_popular) AS other"
-    )
-    others = supply.selectExpr(*AD, "number AS other")
-    confirmed = suspects.join(others, [*AD, "other"], "left_semi")
-    return confirmed.groupBy("number", "more_popular").agg(
-        F.expr("count(DISTINCT site, ad_id) AS n_ads")
+    wanted = cases.withColumn("other", F.explode("more_popular"))
+    pairs = materialise(wanted.select(_PAIR).distinct(), "wanted-pairs")
+    listed = materialise(_listed_pairs(_number_sets(supply, pairs), pairs), "listed-pairs")
+    met = salted_join(listed, wanted, _PAIR, salt_by=["set"], fan_out=10)
+    once = met.select("number", "more_popular", "set", "n_ads").distinct()
+    return once.groupBy("number", "more_popular").agg(F.expr("sum(n_ads) AS n_ads"))
+
+
+def _number_sets(supply: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(set, number, set_size, n_ads)``: the distinct sets of two or more paired numbers of an ad.
+
+    A set is named after its first ad and recognised by a 128-bit digest, so it is never collected.
+    """
+    paired = pairs.selectExpr("explode(array(number, other)) AS number").distinct()
+    relevant = salted_join(supply, paired, ["number"], "left_semi", salt_by=AD)
+    relevant = materialise(relevant.select(F.struct(AD).alias("set"), "number"), "paired-supply")
+    digests = [F.expr(f"bit_xor(xxhash64({seed}, number)) AS digest_{seed}") for seed in (0, 1)]
+    sets = (
+        relevant.groupBy("set")
+        .agg(F.expr("count(*) AS set_size"), *digests)
+        .where("set_size > 1")
+        .groupBy("set_size", "digest_0", "digest_1")
+        .agg(F.min("set").alias("set"), F.expr("count(*) AS n_ads"))
     )
+    return materialise(salted_join(relevant, sets, ["set"], salt_by=["number"]), "number-sets")
+
+
+def _listed_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(set, n_ads, number, other)`` for each of the ``pairs`` that lies within a set.
+
+    A number tries either the rest of its set or its partners in the catalog, whichever are fewer.
+    """
+    degrees = pairs.groupBy("number").agg(F.expr("count(*) AS n_partners"))
+    starts = salted_join(members, degrees, ["number"], salt_by=["set"])
+    others = members.select("set", F.col("number").alias("other"))
+    by_set = starts.where("set_size <= n_partners").join(others, "set").join(pairs, _PAIR, "left_semi")
+    by_catalog = starts.where("set_size > n_partners").join(pairs, "number")
+    by_catalog = by_catalog.join(others, ["set", "other"], "left_semi")
+    return by_set.unionByName(by_catalog).select("set", "n_ads", *_PAIR)
 
 
 def interchangeable_number_coverage(sightings: DataFrame, catalog: DataFrame) -> DataFrame:

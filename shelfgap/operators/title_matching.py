@@ -3,11 +3,9 @@
 Similarity is shared tokens over all distinct tokens. Titles are made of few, common words, so a
 scheme that pairs up titles with a word in common grows with the square of the data.
 
-Ordinary titles are therefore never paired. Two similar titles become equal when each leaves out a
-few tokens, so every title is filed under all its possible remainders. Of the listings under one
-remainder, the shortest is the best match for every entry there, and one aggregation and one join
-find the best match of all. Titles with too many remainders are rare, and are matched through their
-rarest tokens instead. Neither way misses a match.
+With their tokens sorted rarest first, two similar titles have their first few common tokens near the
+front. So every title is filed under each *signature* that those tokens could form, and only titles
+with a whole signature in common meet. No match is missed.
 """
 
 from fractions import Fraction
@@ -19,10 +17,13 @@ from shelfgap.functions.words import tokens_of
 from shelfgap.operators.skew import salted_join
 from shelfgap.sources.workspace import materialise
 
-# An ordinary title has at most this many tokens that occur on both sides, and may leave out at most
-# this many of them. That is 2,517 remainders at worst, and a dozen for a typical title.
-_MAX_TOKENS = 16
-_MAX_LEFT_OUT = 4
+# A signature has as many tokens as it can, up to this width, while a title needs no more than so
+# many signatures for each of its tokens. A typical title has a dozen in all.
+_MAX_WIDTH = 4
+_SIGNATURES_PER_TOKEN = 16
+
+# Listings with the same signature, size and number of tokens from there on.
+_SHELF = ["signature", "partner_size", "partner_most"]
 
 
 def best_title_matches(
@@ -34,13 +35,9 @@ def best_title_matches(
     least = Fraction(threshold).limit_denominator(10_000)
     profiles = materialise(_profiles(listings, catalog, least), "title-profiles")
 
-    candidates = _by_remainder(profiles.where("ordinary"))
-    (shortest_long,) = profiles.where("NOT ordinary").select(F.min("size")).first()
-    if shortest_long is not None:
-        long_enough = profiles.where(F.col("size") >= int(shortest_long * least))
-        candidates = candidates.union(_by_rare_tokens(long_enough, threshold))
     best = (
-        candidates.where(F.col("similarity") >= threshold)
+        _candidates(profiles, least, threshold)
+        .where(F.col("similarity") >= threshold)
         .groupBy("id")
         .agg(F.expr("max_by(partner, struct(similarity, partner)) AS partner"))
     )
@@ -85,104 +82,111 @@ def _profiles(listings: DataFrame, catalog: DataFrame, least: Fraction) -> DataF
         .where("n_pairs > 0")
     )
     rarest_first = "sort_array(collect_list(struct(n_pairs, xxhash64(token) AS token))).token"
-    needed = f"(size * {least.numerator}L + {least.denominator - 1}) DIV {least.denominator}"
     shared = salted_join(
         once, on_both_sides, ["token"], salt_by=["id"], sampled_from=titles, expanded_by=mentions
     )
     return (
         shared.groupBy("id", "wanted", "size")
         .agg(F.expr(f"{rarest_first} AS shared"))
-        .withColumn("slack", F.expr(f"int(size(shared) - {needed})"))
+        .withColumn("slack", F.expr(f"int(size(shared) - {_needed('size', least)})"))
         .where("slack >= 0")
-        .selectExpr("*", f"size(shared) <= {_MAX_TOKENS} AND slack <= {_MAX_LEFT_OUT} AS ordinary")
     )
 
 
-def _by_remainder(profiles: DataFrame) -> DataFrame:
-    """Per catalog title and remainder, the shortest listing with the same remainder."""
-    by_size_then_id = "shiftleft(bigint(size), 40) + shiftrightunsigned(id, 24)"
-    shortest = (
-        _remainders(profiles.where("NOT wanted"))
-        .groupBy("remainder")
-        .agg(
-            F.expr(f"min_by(id, {by_size_then_id}) AS partner"),
-            F.expr("min(size) AS partner_size"),
-        )
-    )
-    wanted = profiles.where("wanted")
-    return salted_join(
-        _remainders(wanted),
-        shortest.hint("merge"),
-        ["remainder"],
-        salt_by=["id"],
-        sampled_from=wanted,
-        expanded_by=_remainders,
-    ).select("id", "partner", _similarity("kept"))
-
+def _needed(size: str, least: Fraction) -> str:
+    """The fewest tokens that a title of this size must share with a match."""
+    return f"(({size} * {least.numerator}L + {least.denominator - 1}) DIV {least.denominator})"
 
-def _remainders(profiles: DataFrame) -> DataFrame:
-    """Each title with every hash of its shared tokens less up to ``slack``, and how many are kept.
 
-    A step leaves out one token after the previous step's, or none by pointing past the last. The
-    hash is the XOR of the tokens, so leaving one out is a single operation.
-    """
-    rows = profiles.selectExpr(
-        "*",
-        "aggregate(shared, 0L, (all, token) -> all ^ token) AS remainder",
-        "size(shared) AS kept",
-        "-1 AS place",
+def _width(size: str, least: Fraction) -> str:
+    """The number of tokens in the signatures of a catalog title of this size."""
+    spare = f"double({size} - {_needed(size, least)})"
+    affordable = " ".join(
+        f"WHEN {' * '.join(f'({spare} + {n}) / {n}' for n in range(1, width + 1))}"
+        f" <= {_SIGNATURES_PER_TOKEN} * {size} THEN {width}"
+        for width in range(_MAX_WIDTH, 1, -1)
     )
-    for step in range(_MAX_LEFT_OUT):
-        first = f"if(slack > {step}, least(place + 1, size(shared)), size(shared))"
-        rows = rows.withColumn("place", F.expr(f"explode(sequence({first}, size(shared)))"))
-        rows = rows.withColumns(
-            {
-                "remainder": F.expr("remainder ^ coalesce(get(shared, place), 0)"),
-                "kept": F.expr("kept - int(place < size(shared))"),
-            }
-        )
-    return rows.select("id", "size", "kept", "remainder")
+    return f"int(least({_needed(size, least)}, CASE {affordable} ELSE 1 END))"
 
 
-def _by_rare_tokens(profiles: DataFrame, threshold: float) -> DataFrame:
-    """Candidates for the best match in which one of the titles is not ordinary.
+def _candidates(profiles: DataFrame, least: Fraction, threshold: float) -> DataFrame:
+    """``(id, partner, similarity)`` of some listings for each catalog title, the best among them.
 
-    Two titles that are similar enough have a token in common among their ``slack + 1`` rarest, and
-    can share no more than the ``rest`` of their tokens from the first such one on. Listings with
-    the same token, size and rest form a shelf, for which that gives one upper bound. A title is
-    compared with one listing per shelf, and with a whole shelf only if its bound beats the best
+    All listings on one shelf have the same upper bound for their similarity with a title. The title
+    is compared with one listing per shelf, and with a whole shelf only if its bound beats the best
     found so far. So a family of near-copies costs one comparison per title, not one per pair.
     """
-    shelf = ["token", "partner_ordinary", "partner_size", "partner_rest"]
-    listed = _rare_tokens(profiles.where("NOT wanted")).selectExpr(
-        "token",
-        *[f"{name} AS partner_{name}" for name in ("ordinary", "size", "rest")],
-        "struct(id AS partner, shared AS theirs) AS listing",
+    ours = profiles.where("wanted").withColumn("width", F.expr(_width("size", least)))
+    # A listing is filed in the width of every size of catalog title that it could match.
+    fitting = f"filter(sizes, n -> {_needed('greatest(n, size)', least)} <= least(n, size))"
+    widths = f"array_distinct(transform({fitting}, n -> {_width('n', least)}))"
+    (sizes,) = ours.selectExpr("collect_set(size)").first()
+    theirs = (
+        profiles.where("NOT wanted")
+        .withColumn("sizes", F.expr(f"CAST(array({', '.join(map(str, sizes))}) AS array<int>)"))
+        .withColumn("width", F.explode(F.expr(widths)))
     )
-    one_per_shelf = listed.groupBy(shelf).agg(F.min("listing").alias("listing"))
-    # The kinds of listing that a title meets here: ordinary titles have met each other already.
-    meets = F.expr("explode(if(ordinary, array(false), array(false, true)))")
-    wanted = _rare_tokens(profiles.where("wanted")).withColumn("partner_ordinary", meets)
-
-    actual = _similarity("size(array_intersect(shared, listing.theirs))")
-    probes = (
-        salted_join(wanted, one_per_shelf, shelf[:2], salt_by=["id"])
-        .withColumn("bound", _similarity("least(rest, partner_rest)"))
-        .where(F.col("bound") >= threshold)
-        .select("id", "size", "shared", *shelf, "bound", "listing.partner", actual)
-        .withColumn("best_so_far", F.expr("max(similarity) OVER (PARTITION BY id)"))
+
+    listed = _signatures(theirs).toDF("partner", *_SHELF)
+    shelves = listed.groupBy(_SHELF).agg(F.min("partner").alias("partner"), F.count("*").alias("n"))
+    probes = salted_join(
+        _signatures(ours),
+        shelves.hint("merge"),
+        ["signature"],
+        salt_by=["id"],
+        sampled_from=ours,
+        expanded_by=_signatures,
+    ).withColumn("bound", _similarity("least(most, partner_most)"))
+    probes = materialise(probes.where(F.col("bound") >= threshold), "title-probes")
+    tried = materialise(_compare(probes, profiles), "title-trials")
+
+    best_so_far = tried.groupBy("id").agg(F.max("similarity").alias("best"))
+    promising = probes.where("n > 1").join(best_so_far, "id").where("bound > best")
+    rest = salted_join(
+        listed,
+        promising.select("id", *_SHELF),
+        _SHELF,
+        salt_by=["partner"],
+        sampled_from=theirs,
+        expanded_by=lambda sample: _signatures(sample).toDF("partner", *_SHELF),
+        fan_out=10,
     )
-    probes = materialise(probes, "title-probes")
-    promising = probes.where("bound > best_so_far")
-    searched = salted_join(listed, promising, shelf, salt_by=["listing"], fan_out=10)
-    return probes.select("id", "partner", "similarity").union(
-        searched.select("id", "listing.partner", actual)
+    return tried.union(_compare(rest, profiles))
+
+
+def _signatures(profiles: DataFrame) -> DataFrame:
+    """Each title with every choice of its first ``width`` common tokens, as the XOR of their hashes.
+
+    Tokens that a choice passes over are not common, so the title can then share ``most`` at most.
+    """
+    rows = profiles.where("width <= size(shared)").selectExpr(
+        "id",
+        "size",
+        "shared",
+        "width",
+        "least(slack, size(shared) - width) AS slack",
+        "0L AS signature",
+        "-1 AS place",
     )
+    for step in range(_MAX_WIDTH):
+        places = f"if(width > {step}, sequence(place + 1, slack + {step}), array(place))"
+        rows = rows.withColumn("place", F.explode_outer(F.expr(places))).withColumn(
+            "signature", F.expr(f"signature ^ if(width > {step}, shared[place], 0)")
+        )
+    return rows.selectExpr("id", "signature", "size", "width + size(shared) - 1 - place AS most")
 
 
-def _rare_tokens(profiles: DataFrame) -> DataFrame:
-    rare = profiles.selectExpr("*", "posexplode(slice(shared, 1, slack + 1)) AS (place, token)")
-    return rare.withColumn("rest", F.expr("size(shared) - place"))
+def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The similarity of each distinct pair of a catalog title ``id`` and a listing ``partner``."""
+    pairs = materialise(pairs.select("id", "partner").distinct(), "title-pairs")
+    theirs = profiles.where("NOT wanted").selectExpr(
+        "id AS partner", "size AS partner_size", "shared AS theirs"
+    )
+    return (
+        salted_join(pairs, theirs, ["partner"], salt_by=["id"])
+        .join(profiles.where("wanted"), "id")
+        .select("id", "partner", _similarity("size(array_intersect(shared, theirs))"))
+    )
 
 
 def _similarity(n_shared: str) -> Column:

@@ -127,17 +127,32 @@ def test_hot_group_at_a_single_microsecond_is_sliced_too(rows):
     assert largest_share_of_hot_group(groups.with_columns(timed, place=rows_before())) < 0.35
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark):
+def test_key_that_is_hot_only_at_the_end_of_a_large_sample_is_found(spark):
+    def features(sample):
+        feature = "if(id >= 9000, -1, id * 200 + n) AS feature"
+        return sample.selectExpr("id", "explode(sequence(0, 199)) AS n").selectExpr(feature)
+
+    with settings(spark, {SLICE_ROWS_SETTING: "1"}):
+        hot = find_hot_groups(spark.range(0, 10_000, 1, 10), ["feature"], expanded_by=features)
+
+    assert len(hot.slices) == 1
+    assert sum(hot.slices.values()) == pytest.approx(hot.n_cuts / 10, rel=0.2)
+
+
+@pytest.mark.parametrize("coalescing", ["true", "false"])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, coalescing):
     names = [f"n{number}" for number in range(900)]
     Random(3).shuffle(names)
     chain, star, rest = names[:500], names[500:800], names[800:]
     pairs = list(zip(rest[::2], rest[1::2]))
     edges = [*zip(chain, chain[1:]), *[(star[0], node) for node in star], *pairs, *pairs]
+    Random(4).shuffle(edges)
 
-    with settings(spark, {SLICE_ROWS_SETTING: "6"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalescing}):
         found = connected_components(spark.createDataFrame(edges, "node string, other string"))
 
     members = defaultdict(list)
-    for node, component in found.collect():
-        members[component].append(node)
+    for node, *component in found.collect():
+        members[tuple(component)].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, *pairs]))
+    assert all(smallest == min(nodes) for (_, smallest), nodes in members.items())

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from shelfgap.operators import title_matching
 from shelfgap.operators.title_matching import best_title_matches
 from tests.support.brute_force import similarity, tokens
 from tests.support.tables import table
@@ -46,3 +47,21 @@ def test_family_of_near_copies_is_matched_without_comparing_all_pairs(spark, n_w
     found = best_title_matches(listings, catalog).groupBy("similarity").count()
 
     assert found.collect() == [((n_words + 1) / (n_words + 3), 30_000)]
+
+
+def test_long_titles_from_few_words_seldom_meet(spark, monkeypatch):
+    chance, words = Random(6), [f"w{n}" for n in range(300)]
+    n_met, join = [], title_matching.salted_join
+
+    def counting(rows, lookup, on, **options):
+        joined = join(rows, lookup, on, **options)
+        n_met.append(joined.count() if "signature" in on else 0)
+        return joined
+
+    def titles(name: str):
+        return table(spark, name, [{"title": " ".join(chance.sample(words, 20))} for _ in range(1000)])
+
+    monkeypatch.setattr(title_matching, "salted_join", counting)
+
+    assert best_title_matches(titles("enriched_ads"), titles("target_catalog")).count() == 0
+    assert 0 < sum(n_met) < 0.005 * 1000**2
