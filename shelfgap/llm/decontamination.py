@@ -173,7 +173,9 @@ def _search_texts(texts: list[bytes], indexed: _IndexedItems, criteria: LeakCrit
     return pa.array(leaks, pa.list_(_LEAK))
 
 
-def _retrieve(words: Words, indexed: _IndexedItems, threshold: float) -> dict[int, dict[int, float]]:
+def _retrieve(
+    words: Words, indexed: _IndexedItems, threshold: float
+) -> dict[int, dict[int, float]]:
     """For each text, the items that one of its passages retrieves, with their best scores."""
     text, place, terms = _terms(words)
     term = indexed.index.term_numbers(terms)

@@ -49,7 +49,8 @@ def embedding_duplicate_groups(
 
     A row links with nothing if its label is null, or if its vector is null, empty or zero or has a
     null or non-finite component. Repeated rows link with each other. ``component_id`` is the
-    smallest id that links lead to, null only if all of those are, and ``kept`` says it is the row's.
+    smallest id that links lead to, null only if all of those are, and ``kept`` says it is the
+    row's.
     """
     require_columns(embeddings, ["vec_id", "embedding", "label"], "embeddings")
     if not (0 < min_cosine < 1 and 0 < recall < 1):
@@ -80,9 +81,9 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
         .agg(
             F.min("vec_id").alias("first_id"),
             F.count("*").alias("copies"),
-            F.first(F.struct("label", "embedding")).alias("any"),
+            F.first(F.struct("label", "embedding")).alias("vector"),
         )
-        .selectExpr("monotonically_increasing_id() AS node", "digest", "first_id", "copies", "any.*")
+        .selectExpr("monotonically_increasing_id() AS node", "* EXCEPT (vector)", "vector.*")
     )
 
 
@@ -120,7 +121,9 @@ def _encode_nodes(
     return scoped.mapInArrow(encode, "node long, scope long, keys array<long>, radius long")
 
 
-def _link_nodes(nodes: DataFrame, codes: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
+def _link_nodes(
+    nodes: DataFrame, codes: DataFrame, min_cosine: float, block_size: int
+) -> DataFrame:
     """For each ``digest``, the ``n_links`` of its rows and the smallest ``id`` that they reach."""
     entries = codes.selectExpr("node", "scope", "posexplode(keys) AS (table, key)").selectExpr(
         f"(xxhash64(scope, key) << {_TABLE_BITS}) + table AS bucket", "node"
@@ -155,7 +158,7 @@ def _link_nodes(nodes: DataFrame, codes: DataFrame, min_cosine: float, block_siz
 
 
 def _gather_balls(members: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
-    """Each candidate with its ``group``: its weightiest pivot if that is near enough, else itself."""
+    """Each candidate with its ``group``: its weightiest pivot if near enough, else itself."""
 
     def dot(a: str, b: str) -> str:
         return f"aggregate(zip_with({a}, {b}, (x, y) -> double(x) * y), 0D, (sum, x) -> sum + x)"
@@ -184,8 +187,7 @@ def _rerank(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa
                 ends = np.stack([a[some], b[some]])[:, linked]
                 np.add.at(n_links, ends, copies[ends[::-1]])
                 root = smallest_reachable(len(tiles), *root[ends])[root]
-        found = n_links > 0
-        yield pa.record_batch({"node": node[found], "n": n_links[found], "other": node[root[found]]})
+        yield pa.record_batch({"node": node, "n": n_links, "other": node[root]}).filter(n_links > 0)
 
 
 def _hamming_neighbours(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

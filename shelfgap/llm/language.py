@@ -1,8 +1,8 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Each language has a Bloom filter of the n-grams that are typical of it. All filters use the same hash
-functions and are stored side by side, so one lookup returns a bit mask of all languages that have an
-n-gram. A text's language is the one with the most set bits, less those expected by chance.
+Each language has a Bloom filter of the n-grams that are typical of it. All filters use the same
+hash functions and are stored side by side, so one lookup returns a bit mask of all languages that
+have an n-gram. A text's language is the one with the most set bits, less those expected by chance.
 """
 
 from collections.abc import Iterator
@@ -80,9 +80,9 @@ def identify_language(
 ) -> Column:
     """A struct of the likeliest ``lang`` of a whole text and the ``score`` for it, from 0 to 1.
 
-    The score estimates the share of the text's n-grams that are typical of that language. A tie goes
-    to the first language by name. A text that is null or has no letter is ``und`` with score 0, and
-    so is every text if no language was learned.
+    The score estimates the share of the text's n-grams that are typical of that language. A tie
+    goes to the first language by name. A text that is null or has no letter is ``und`` with score
+    0, and so is every text if no language was learned.
     """
     shared = spark.sparkContext.broadcast(vars(filters))
 

@@ -18,7 +18,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, in
     Rows that tie may come in any order, and a great many of them are spread over several ranges.
     """
     position = [f"order_{index}" for index in range(len(order))]
-    placed = rows.select(F.struct("*"), *order, F.spark_partition_id()).toDF("row", *position, "tie")
+    placed = rows.select(F.struct("*"), *order, F.spark_partition_id())
+    placed = placed.toDF("row", *position, "tie")
     ordered = placed.repartitionByRange(*position, "tie").sortWithinPartitions(*position)
     ordered = ordered.select("row", F.monotonically_increasing_id().alias("place"))
     stored, n_rows = materialise_counted(ordered, "ordered")

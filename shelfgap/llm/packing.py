@@ -6,7 +6,8 @@ tiers, and each training step gets sequences of one tier and similar cost (Yao e
 balance packing", 2025).
 
 Documents are dealt into pools by a hash, which mixes sources and makes the result independent of
-how the input is partitioned. Each pool is tokenised and packed in one go, so ids are never shuffled.
+how the input is partitioned. Each pool is tokenised and packed in one go, so ids are never
+shuffled.
 """
 
 from bisect import bisect_right, insort
@@ -104,7 +105,9 @@ def step_groups(sequences: DataFrame, step_tokens: int = 65_536) -> DataFrame:
     )
 
 
-def plan_sequences(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[tuple[int, list[Piece]]]:
+def plan_sequences(
+    lengths: Sequence[int], tiers: Sequence[int]
+) -> Iterator[tuple[int, list[Piece]]]:
     """The tier and the pieces of each sequence for documents of these lengths.
 
     The longest waiting piece opens a sequence in the shortest of the ascending ``tiers`` that holds

@@ -39,8 +39,8 @@ def format_preferences(
     further rows, whose texts join up in ``part`` order, so no conversation has to fit in one task.
 
     A null text is empty, a null role is ``unknown`` and a null turn comes first. Repeated rows
-    count once; different rows with one turn number are ordered by role, then by a hash. A row without a
-    ``conv_id`` or a valid ``side`` belongs to no pair. Other columns are ignored.
+    count once; different rows with one turn number are ordered by role, then by a hash. A row
+    without a ``conv_id`` or a valid ``side`` belongs to no pair. Other columns are ignored.
     """
     require_columns(turns, ["conv_id", "side", "turn", "role", "text"], "turns")
     messages = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES)).selectExpr(

@@ -61,7 +61,8 @@ def fit_quantiser(
     half_chord = math.sqrt((1 - min_cosine) / 2 / (1 - centre @ centre))
     flip = min(max(2 * math.asin(min(half_chord, 1)) / math.pi, 0.01), 0.5)
     # Keys never get so long that a pair shares fewer than one in twenty.
-    key_bits = min((_CELLS_PER_VECTOR * n_vectors + 255).bit_length(), int(math.log(0.05, 1 - flip)))
+    longest_key = int(math.log(0.05, 1 - flip))
+    key_bits = min((_CELLS_PER_VECTOR * n_vectors + 255).bit_length(), longest_key)
     n_bits = key_bits * math.ceil(math.log(1 - recall, 1 - (1 - flip) ** key_bits))
 
     random = np.random.default_rng(seed)

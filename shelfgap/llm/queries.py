@@ -143,7 +143,8 @@ def sequence_pieces(sequences: DataFrame, content: str = "ids") -> DataFrame:
         "sequence_id",
         "piece.offset",
     )
-    return pieces.join(step_groups(sequences), "sequence_id").select(*pieces.columns, "tier", "step")
+    stepped = pieces.join(step_groups(sequences), "sequence_id")
+    return stepped.select(*pieces.columns, "tier", "step")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,7 +188,8 @@ def _route_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     """Send each distinct piece of text once, with all the places where this task found it.
 
     A piece found twice is known to recur, so any shard can locate it and its places are scattered.
-    Its own shard only hears of it once, which keeps a passage in a third of all rows from piling up.
+    Its own shard only hears of it once, which keeps a passage in a third of all rows from piling
+    up.
     """
     places, announced = defaultdict(list), set()
 
@@ -216,7 +217,7 @@ def _route_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _cut_pieces(batch: pa.RecordBatch, window: int) -> Iterator[tuple[int, bytes, tuple]]:
-    """Route, text and place of each suspect stretch or, if it is crowded, of each of its windows."""
+    """Route, text and place of each suspect stretch or, if it is crowded, of its windows."""
     words = split_words([b" ".join(text.split()) for text in as_bytes(batch["text"])])
     hashes = words.hashes()
     found = _find_stretches(words, hashes, window)
@@ -293,7 +294,7 @@ def _in_documents(places: pa.ListArray, start: np.ndarray, end: np.ndarray) -> p
 
 
 def _cut_matches(texts: list[bytes], matches: pa.ListArray) -> pa.StructArray:
-    """Unite the matches of each text into spans and cut them; an untouched text is not sent back."""
+    """Unite each text's matches into spans and cut them; an untouched text is not sent back."""
     words = split_words(texts)
     text = np.repeat(np.arange(len(texts)), pc.list_value_length(matches).fill_null(0))
     within = matches.flatten().to_numpy()

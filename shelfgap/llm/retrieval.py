@@ -77,7 +77,8 @@ class BlockMaxIndex:
             target = np.where(worthy, pivot + 1, np.minimum.reduceat(change, firsts))
             target = np.maximum(entry, target[group])
             alive = target < self.n_entries
-            query, cursor = query[alive], np.searchsorted(self.keys, (term * stride + target)[alive])
+            query = query[alive]
+            cursor = np.searchsorted(self.keys, (term * stride + target)[alive])
         return found
 
 

@@ -140,7 +140,8 @@ def lasso_logistic(
 ) -> tuple[float, np.ndarray]:
     """Intercept and weights that minimise the mean log loss plus ``penalty`` times their L1 norm.
 
-    ``design`` is boolean. The solver is cyclic coordinate descent with Newton steps of limited size.
+    ``design`` is boolean. The solver is cyclic coordinate descent with Newton steps of limited
+    size.
     """
     patterns, counts = np.unique(np.column_stack([design, labels > 0]), axis=0, return_counts=True)
     share, target = counts / len(labels), patterns[:, -1]

@@ -162,7 +162,7 @@ def _describe(texts: list[bytes]) -> pa.StructArray:
 
 
 def _features(n_words: np.ndarray, text: np.ndarray, term: np.ndarray, n: np.ndarray) -> Features:
-    """Further uses count less, and so do uses in a long text, where a term may turn up by chance."""
+    """Further uses count less, as do uses in a long text, where a term may turn up by chance."""
     return Features(len(n_words), text, term, np.sqrt(n / (1 + n_words[text] / 200)))
 
 
@@ -191,7 +191,8 @@ def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[Features,
         hashes, n = lists.flatten().flatten()
         term = find_sorted(terms, hashes.to_numpy())
         bounds = bounds_of(term >= 0)[bounds_of(pc.list_value_length(lists).to_numpy())]
-        return as_lists(pa.StructArray.from_arrays([term, n], ["term", "n"]).filter(term >= 0), bounds)
+        numbered = pa.StructArray.from_arrays([term, n], ["term", "n"])
+        return as_lists(numbered.filter(term >= 0), bounds)
 
     uses = F.arrow_udf(keep_chosen, _USES)("about.uses").alias("uses")
     table = examples.select("confirmed", "draw", "about.n_words", uses).toArrow()

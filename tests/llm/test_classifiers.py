@@ -30,7 +30,8 @@ def values(spark, texts, column) -> list:
 def test_statistics_of_a_small_text(spark):
     small, empty, null = values(spark, ["Éa éa éa,\nx1 x1 #", "", None], text_statistics("text"))
 
-    assert small == pytest.approx((6, 2, 3, 8 / 12, 1 / 8, 2 / 12, 1 / 12, 1 / 12, 5 / 6, 5 / 6, 1 / 6, 0))
+    of_characters, of_words = (8 / 12, 1 / 8, 2 / 12, 1 / 12, 1 / 12), (5 / 6, 5 / 6, 1 / 6, 0)
+    assert small == pytest.approx((6, 2, 3, *of_characters, *of_words))
     assert set(empty) == set(null) == {0}
 
 
@@ -121,7 +122,7 @@ def test_languages_are_told_apart_even_by_crowded_filters(spark, slot_bits):
 
     wanted = list(SYLLABLES) * 10
     texts = [prose(chance, 15, SYLLABLES[lang]).title() for lang in wanted]
-    mostly_late = f"{prose(chance, 30_000, SYLLABLES['aa'])} {prose(chance, 90_000, SYLLABLES['cc'])}"
+    mostly_late = prose(chance, 30_000, SYLLABLES["aa"]) + prose(chance, 90_000, SYLLABLES["cc"])
     foreign = "".join(chr(0x4E00 + chance.randrange(9000)) for _ in range(3000))
     odd = [mostly_late, foreign, None, "", "12 ?! \u0301"]
     guesses = values(spark, texts + odd, identify_language(spark, filters))

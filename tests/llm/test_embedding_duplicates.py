@@ -48,7 +48,8 @@ def test_links_and_groups_are_those_of_all_pairs(spark, block_size):
     rows += [(900, centres[0], 2), (901, centres[0], None), (902, centres[0], None)]
     rows += [(None, centres[7], 1), rows[8]]
 
-    found = embedding_duplicate_groups(embeddings(spark, rows), recall=1 - 1e-9, block_size=block_size)
+    table = embeddings(spark, rows)
+    found = embedding_duplicate_groups(table, recall=1 - 1e-9, block_size=block_size)
 
     assert Counter(map(tuple, found.collect())) == brute_force(rows)
 

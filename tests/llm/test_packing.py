@@ -85,7 +85,7 @@ def test_sequences_round_trip_whatever_the_layout_and_steps_are_balanced(spark):
     assert sum(len(sequence.ids) < 4 * sequence.tier for sequence in packed) <= 4
     assert packed == sorted(again.collect())
 
-    steps = sorted((s.tier, s.attention_cost, s.step) for s in step_groups(sequences, 512).collect())
+    steps = sorted(step_groups(sequences, 512).select("tier", "attention_cost", "step").collect())
     sizes = defaultdict(list)
     for number, ((tier, step), members) in enumerate(groupby(steps, lambda s: (s[0], s[2]))):
         assert step == number

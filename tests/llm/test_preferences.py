@@ -10,7 +10,8 @@ from tests.support.tables import physical_plan
 
 
 def turns(spark, rows):
-    table = small_table(spark, rows, "conv_id long, side string, turn long, role string, text string")
+    schema = "conv_id long, side string, turn long, role string, text string"
+    table = small_table(spark, rows, schema)
     return table.selectExpr("*", "'own' AS prompt", "'own' AS part", "'own' AS chosen")
 
 
@@ -68,7 +69,7 @@ def test_pairs_with_nulls_repeats_and_missing_sides(spark, turns_per_part):
 
 
 def test_tied_turns_are_all_kept_in_one_order_and_no_rows_give_no_pairs(spark):
-    rows = [(1, side, 0, "user", text) for side, texts in zip(SIDES, ["abc", "cab"]) for text in texts]
+    rows = [(1, side, 0, "user", t) for side, texts in zip(SIDES, ["abc", "cab"]) for t in texts]
 
     (row,) = format_preferences(turns(spark, rows)).collect()
 

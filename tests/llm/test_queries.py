@@ -1,4 +1,4 @@
-"""The corpus queries and the pipeline on the standard tables, on empty ones and on planted cases."""
+"""The corpus queries and the pipeline on standard tables, empty ones and planted cases."""
 
 import zlib
 from random import Random
