@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the standard tables, and works on
-all that the stage before it kept. All but the last return the columns that they were given, whatever
-those are called. An empty table passes through every stage.
+all that the stage before it kept. All but the last return the columns that they were given,
+whatever those are called. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to ``documents``, storing what each one keeps as Parquet for the next."""
+    """Apply the ``STAGES`` to ``documents``, storing each result as Parquet for the next."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
