@@ -57,8 +57,8 @@ def catalog_number_coverage(sightings: DataFrame, catalog: DataFrame) -> DataFra
 def _already_counted(cases: DataFrame, supply: DataFrame) -> DataFrame:
     """For each case, how many ads with its ``number`` also have one of ``more_popular``.
 
-    Ads and cases meet only on a pair of numbers that both have. The more ads a number has, the fewer
-    numbers are more popular, and so the fewer cases it has.
+    Ads and cases meet only on a pair of numbers that both have. The more ads a number has, the
+    fewer numbers are more popular, and so the fewer cases it has.
     """
     wanted = cases.withColumn("other", F.explode("more_popular"))
     pairs = materialise(wanted.select(_PAIR).distinct(), "wanted-pairs")
@@ -95,7 +95,8 @@ def _listed_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
     degrees = pairs.groupBy("number").agg(F.expr("count(*) AS n_partners"))
     starts = salted_join(members, degrees, ["number"], salt_by=["set"])
     others = members.select("set", F.col("number").alias("other"))
-    by_set = starts.where("set_size <= n_partners").join(others, "set").join(pairs, _PAIR, "left_semi")
+    by_set = starts.where("set_size <= n_partners").join(others, "set")
+    by_set = by_set.join(pairs, _PAIR, "left_semi")
     by_catalog = starts.where("set_size > n_partners").join(pairs, "number")
     by_catalog = by_catalog.join(others, ["set", "other"], "left_semi")
     return by_set.unionByName(by_catalog).select("set", "n_ads", *_PAIR)

@@ -48,7 +48,7 @@ def gap_search_evidence(sightings: DataFrame, catalog: DataFrame, pages: DataFra
 
 
 def _worded_gaps(coverage: DataFrame) -> DataFrame:
-    """The missing keys with their phrase and qualifier, which is ``''`` where no word would help."""
+    """The missing keys with their phrase and qualifier, which is ``''`` where no word helps."""
     levels = F.filter(F.array(*map(words_of, reversed(KEY))), lambda words: F.size(words) > 0)
     wider_words = f"array_except(flatten(slice(levels, 2, {len(KEY)})), get(levels, 0))"
     options = coverage.withColumn("levels", levels).selectExpr(

@@ -85,8 +85,8 @@ def gap_spells(sightings: DataFrame, catalog: DataFrame, min_days: int = 14) ->
 def gap_changes(sightings: DataFrame, catalog: DataFrame, days: int = 7) -> DataFrame:
     """The gaps that ``opened`` or ``closed`` in the last ``days`` dates, against as many before.
 
-    There is one row for each of the ``n_ads`` ads that now cover a closed gap, or that used to cover
-    an opened one, with the time when it was last seen under that key.
+    There is one row for each of the ``n_ads`` ads that now cover a closed gap, or that used to
+    cover an opened one, with the time when it was last seen under that key.
     """
     start = _calendar(sightings).stop - days
 

@@ -3,9 +3,9 @@
 Similarity is shared tokens over all distinct tokens. Titles are made of few, common words, so a
 scheme that pairs up titles with a word in common grows with the square of the data.
 
-With their tokens sorted rarest first, two similar titles have their first few common tokens near the
-front. So every title is filed under each *signature* that those tokens could form, and only titles
-with a whole signature in common meet. No match is missed.
+With their tokens sorted rarest first, two similar titles have their first few common tokens near
+the front. So every title is filed under each *signature* that those tokens could form, and only
+titles with a whole signature in common meet. No match is missed.
 """
 
 from fractions import Fraction
@@ -155,7 +155,7 @@ def _candidates(profiles: DataFrame, least: Fraction, threshold: float) -> DataF
 
 
 def _signatures(profiles: DataFrame) -> DataFrame:
-    """Each title with every choice of its first ``width`` common tokens, as the XOR of their hashes.
+    """Each title with every choice of its first ``width`` common tokens, as an XOR of hashes.
 
     Tokens that a choice passes over are not common, so the title can then share ``most`` at most.
     """

@@ -41,8 +41,9 @@ def open_pages(
 def read_html_folder(spark: SparkSession, folder: str, pattern: str = HTML_NAMES) -> DataFrame:
     """All files below ``folder`` whose name matches ``pattern``.
 
-    Files that are empty, vanish or cannot be read are skipped. One that is not valid UTF-8 fails the
-    job. Spark hides names that start with ``_`` or ``.``; give those to :func:`read_html_files`.
+    Files that are empty, vanish or cannot be read are skipped. One that is not valid UTF-8 fails
+    the job. Spark hides names that start with ``_`` or ``.``; give those to
+    :func:`read_html_files`.
     """
     files = spark.read.load(
         folder,
@@ -90,7 +91,8 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 paths = batch["path"][start : start + _FILES_AT_ONCE].to_pylist()
                 names = pa.array([path.rsplit("/", 1)[-1] for path in paths], pa.string())
                 texts = pa.array(list(pool.map(opener.read_text, paths)), pa.string())
-                yield pa.record_batch({"path": paths, "file_name": names, "html": texts}).drop_null()
+                files = pa.record_batch({"path": paths, "file_name": names, "html": texts})
+                yield files.drop_null()
 
 
 class FileOpener:

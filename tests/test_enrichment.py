@@ -226,7 +226,8 @@ def test_each_wave_reads_only_its_own_files(spark):
     waves = list(split_into_waves(requests, 4))
 
     assert len({file for wave in waves for file in wave.inputFiles()}) == 4
-    assert all(len(wave.inputFiles()) == 1 and "Filter" not in physical_plan(wave) for wave in waves)
+    assert all(len(wave.inputFiles()) == 1 for wave in waves)
+    assert not any("Filter" in physical_plan(wave) for wave in waves)
     assert bag(row for wave in waves for row in wave.collect()) == bag(requests)
 
 
@@ -332,8 +333,8 @@ def test_expired_title_is_sent_again_under_the_same_log(spark, service, tmp_path
     def look_up(cache_name: str, label: str, expiry: datetime):
         cache = LabelCache(spark, str(tmp_path / cache_name))
         answering = service.answering(lambda _: [{"group0": label}])
-        log_dir = str(tmp_path / "log")
-        return enrich_with_cache(one_run(spark, "a"), cache, answering, expiry, log_dir=log_dir).first()
+        listings, log_dir = one_run(spark, "a"), str(tmp_path / "log")
+        return enrich_with_cache(listings, cache, answering, expiry, log_dir=log_dir).first()
 
     first = look_up("cache", "old", START)
     resumed = look_up("lost-cache", "unused", START)

@@ -59,7 +59,8 @@ def test_long_titles_from_few_words_seldom_meet(spark, monkeypatch):
         return joined
 
     def titles(name: str):
-        return table(spark, name, [{"title": " ".join(chance.sample(words, 20))} for _ in range(1000)])
+        rows = [{"title": " ".join(chance.sample(words, 20))} for _ in range(1000)]
+        return table(spark, name, rows)
 
     monkeypatch.setattr(title_matching, "salted_join", counting)
 

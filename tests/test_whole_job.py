@@ -48,7 +48,9 @@ def test_rerun_after_a_stop_replaces_every_output(run, service, out_dir):
 def test_stopped_and_resumed_job_reports_each_call_once(run, service, tmp_path):
     policy = replace(NO_WAITS, batch_size=1, batches_per_commit=1, senders=1)
     sent = tmp_path / "requests"
-    refusing = service.answering(lambda _: 401 if len([*sent.iterdir()]) == 3 else None, policy=policy)
+    refusing = service.answering(
+        lambda _: 401 if len([*sent.iterdir()]) == 3 else None, policy=policy
+    )
     html, log_dir = page("pump", "gear", "seal", "hose"), str(tmp_path / "log")
 
     with pytest.raises(AuthenticationError):
@@ -137,7 +139,7 @@ def test_stages_run_alone_give_the_outputs_of_the_whole_job(spark, tmp_path, cap
         assert outputs[0] == outputs[1]
 
 
-def test_command_line_takes_a_list_of_files_in_another_markup_and_writes_json(spark, tmp_path, capsys):
+def test_command_line_takes_listed_files_in_another_markup_to_json(spark, tmp_path, capsys):
     (tmp_path / "_saved").write_text('<p lot="9"><b role="name">Pump</b></p>')
     (tmp_path / "list.txt").write_text(f"{tmp_path}/_saved\n{tmp_path}/absent\n")
     (tmp_path / "catalog.csv").write_text("group0,group1,group2\npump,,\ngear,,\n")
