@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents, found with b-bit MinHash and confirmed on full sets.
 
 Documents with equal sets become one *node*. Nodes that share a band are candidates, their packed
-signatures estimate how similar they are, and the likely pairs are confirmed on the words themselves.
-Candidates are visited as ``shelfgap.llm.buckets`` describes, skipping only pairs that are already
-connected or that cannot reach the threshold.
+signatures estimate how similar they are, and the likely pairs are confirmed on the words
+themselves. Candidates are visited as ``shelfgap.llm.buckets`` describes, skipping only pairs that
+are already connected or that cannot reach the threshold.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from shelfgap.llm.arrays import (
     as_bytes,
     as_lists,
     as_matrix,
+    bounds_of,
     rows_as_lists,
     run_starts,
     text_batches,
@@ -28,12 +29,13 @@ from shelfgap.llm.arrays import (
 from shelfgap.llm.buckets import lay_tiles, open_blocks, shared_buckets, tile_batches, tile_pairs
 from shelfgap.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, keyed
 from shelfgap.llm.minhash import MinHash, set_digest
-from shelfgap.operators.components import connected_components
+from shelfgap.operators.components import connected_components, smallest_reachable
 from shelfgap.operators.skew import salted_join
 from shelfgap.session import ship_code_with_tasks
 from shelfgap.sources.workspace import materialise, materialise_counted
 
 _SHINGLES_PER_SHARE = 20_000
+_CELLS_IN_MEMORY = 2**21
 
 
 def near_duplicate_groups(
@@ -162,10 +164,12 @@ def _confirm(pairs: DataFrame, details: DataFrame, minhash: MinHash) -> DataFram
 
 
 def _likely_pairs(blocks: DataFrame, details: DataFrame, minhash: MinHash) -> DataFrame:
-    """The candidates from different groups that are worth confirming.
+    """Enough similar pairs to connect all groups that have one between them.
 
-    Documents that only share a template crowd into buckets without being similar. They drop out
-    before any pair is formed, because too many of their shingles are in no other candidate.
+    Documents that only share a template crowd into buckets without being similar. Most drop out
+    before any pair is formed, because too many of their shingles are in no other candidate. The
+    rest take their hashed sets along to the tiles, so a tile gives out fewer pairs than it has
+    rows.
     """
     involved = details.join(blocks, "node", "left_semi")
     (n_shingles,) = involved.selectExpr("sum(n_shingles)").first()
@@ -182,11 +186,12 @@ def _likely_pairs(blocks: DataFrame, details: DataFrame, minhash: MinHash) -> Da
         .groupBy("node")
         .agg(F.sum("n").alias("n_private"))
     )
+    hashed = text_function(partial(_hashed_sets, minhash=minhash), "array<long>")("text")
     n_shared = F.expr("n_shingles - coalesce(n_private, 0)")
     hopeful = (
         details.join(private, "node", "left")
         .where(minhash.is_similar(n_shared, n_shared, F.col("n_shingles")))
-        .select("node", "n_shingles", n_shared.alias("n_shared"), "signature")
+        .select("node", "n_shingles", n_shared.alias("n_shared"), "signature", hashed.alias("set"))
     )
     tiles = lay_tiles(blocks.join(hopeful, "node"))
     return tiles.mapInArrow(partial(_screen, minhash=minhash), "node long, other long").distinct()
@@ -225,13 +230,45 @@ def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(pc.value_counts(owners[owners >= 0]).flatten(), ["node", "n"])
 
 
+def _hashed_sets(texts: list[bytes], minhash: MinHash) -> pa.ListArray:
+    sets = minhash.hashed_sets(texts)
+    return as_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+
+
 def _screen(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
+    """A spanning forest of the similar pairs in each batch of tiles."""
     for tiles in tile_batches(batches):
         node, size, shared = (tiles[name].to_numpy() for name in ("node", "n_shingles", "n_shared"))
         signatures = as_matrix(tiles["signature"])
-        for a, b in tile_pairs(tiles):
-            possible = minhash.is_similar(np.minimum(shared[a], shared[b]), size[a], size[b])
-            a, b = a[possible], b[possible]
-            likely = minhash.estimate(signatures[a], signatures[b]) >= minhash.least_estimate
-            ends = np.sort([node[a[likely]], node[b[likely]]], axis=0)
-            yield pa.record_batch({"node": ends[0], "other": ends[1]})
+        group = np.unique(tiles["group"], return_inverse=True)[1]
+        for pairs in map(np.stack, tile_pairs(tiles)):
+            possible = minhash.is_similar(shared[pairs].min(axis=0), *size[pairs])
+            pairs = pairs[:, possible & np.not_equal(*group[pairs])]
+            pairs = pairs[:, minhash.estimate(*signatures[pairs]) >= minhash.least_estimate]
+            pairs = pairs[:, minhash.is_similar(_count_common(tiles, pairs), *size[pairs])]
+            while pairs.size:
+                # Each group takes one link to a lower one, which cannot close a cycle.
+                links = pairs[:, np.unique(group[pairs].max(axis=0), return_index=True)[1]]
+                yield pa.record_batch(list(np.sort(node[links], axis=0)), ["node", "other"])
+                group = smallest_reachable(len(tiles), *group[links])[group]
+                pairs = pairs[:, np.not_equal(*group[pairs])]
+
+
+def _count_common(tiles: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
+    """The size of each pair's intersection, from each tile's matrix of rows by shingles."""
+    counts = np.zeros(pairs.shape[1], np.int64)
+    firsts = np.flatnonzero(run_starts(tiles["tile"].to_numpy()[pairs[0]])).tolist()
+    for of_tile in map(slice, firsts, [*firsts[1:], None]):
+        rows, (a, b) = np.unique(pairs[:, of_tile], return_inverse=True)
+        sets = tiles["set"].take(rows)
+        shingle = sets.flatten().dictionary_encode().indices.to_numpy()
+        in_several = np.bincount(shingle) > 1
+        row = pc.list_parent_indices(sets).to_numpy()[in_several[shingle]]
+        column = (np.cumsum(in_several) - 1)[shingle[in_several[shingle]]]
+        n_columns, width = int(in_several.sum()), _CELLS_IN_MEMORY // len(rows)
+        for first in range(0, n_columns, width):
+            within = (column >= first) & (column < first + width)
+            matrix = np.zeros((len(rows), min(width, n_columns - first)), np.float32)
+            matrix[row[within], column[within] - first] = 1
+            counts[of_tile] += (matrix @ matrix.T)[a, b].astype(np.int64)
+    return counts

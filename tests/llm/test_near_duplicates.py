@@ -60,6 +60,7 @@ def test_crowds_of_near_copies_and_of_templates_need_few_comparisons(spark, monk
     base, template = words(chance, 100), prose(chance, 80)
     texts = [" ".join(base), *[edited(chance, base, 2) for _ in range(1500)]]
     texts += [f"{template} {prose(chance, 14)}" for _ in range(1500)]
+    texts += [f"{text} again" for text in texts[-500:]]
     n_compared, confirm = [], near_duplicates._confirm
 
     def counting(pairs, *arguments):
