@@ -73,8 +73,8 @@ def pack_documents(
     require_columns(documents, ["doc_id", "text"], "documents")
     ship_code_with_tasks()
     context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    pack = partial(_pack_pools, definition=definition, end_id=end_id, tiers=sorted(tiers))
+    shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+    pack = partial(_pack_pools, shared=shared, end_id=end_id, tiers=sorted(tiers))
     sequences = _deal_into_pools(documents, pool_size).mapInArrow(pack, _SEQUENCE_SCHEMA)
     return materialise(sequences, "sequences", compression="zstd")
 
@@ -150,9 +150,12 @@ def _deal_into_pools(documents: DataFrame, pool_size: int) -> DataFrame:
 
 
 def _pack_pools(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, tiers: Sequence[int]
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, tiers: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordTokenizer(definition.value)
+    # A worker keeps its copy of a broadcast between tasks, and with it the words it has encoded.
+    if "tokenizer" not in shared.value:
+        shared.value["tokenizer"] = WordTokenizer(shared.value["definition"])
+    tokenizer = shared.value["tokenizer"]
     rows = (
         row
         for batch in text_batches(batches)

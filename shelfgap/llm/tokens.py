@@ -1,40 +1,50 @@
 """Tokenising with a ``tokenizers`` file, each distinct word only once where that is exact."""
 
-import re
+import string
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import chain
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfgap.llm.arrays import SLICE_BYTES, bounds_of, chunks, group_sums, ranges
+from shelfgap.llm.words import Words, split_words
 
-_WORDS_PER_CALL = 256
+# Below this code point lie Latin, Greek and Cyrillic, whose letters never merge with each other.
+_END_OF_ALPHABETS = 0x530
 
-_TRAILING_STOP = re.compile(rb"[.,](?<=[A-Za-z].)")
-# Shows whether white space and a stop after a letter always end a token.
-_PROBE = b"It's  one,two.\tThree ,\n\n4.5 e.g.\r\nx\x0by\x0cz caf\xc3\xa9. end.) "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_STOP = np.isin(np.arange(256), list(b'.,;:!?")#$%&*'))
+# Shows whether white space, and a stop after a letter, always end a token.
+_PROBE = b"It's  a,b.\tThree ,\n\n4.5 e.g.\r\nx\x0by\x0cz caf\xc3\xa9. a;b:c!d?e\"f)g#h$i%j&k*. "
 
 
 class WordTokenizer:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
     Many tokenizers drop white space and treat each word on its own. Their texts are cut into words,
-    and only the distinct words are encoded. Any other tokenizer is given the whole texts.
+    and the ids of each word are remembered under its 64-bit hash, for up to ``max_words`` words at
+    a time. Any other tokenizer is given the whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, max_words: int = 1_500_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._spellings = _letter_spellings(self._tokenizer)
+        self._max_words = max_words
+        self._forget()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = [_PROBE + "".join(added).encode()]
+        probe = [_PROBE + " ".join(added).encode()]
         self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the number of ids of each text."""
-        return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
+        """The ids of one or more texts in a row, and the number of ids of each text."""
+        encode = self._encode_words if self.by_word else self._encode_whole
+        slices = chunks(np.array([len(text) + 1 for text in texts]), SLICE_BYTES)
+        ids, counts = zip(*(encode(texts[some]) for some in slices))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def _encode_whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         decoded = (text.decode(errors="replace") for text in texts)
@@ -43,31 +53,73 @@ class WordTokenizer:
         return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
 
     def _encode_words(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        slices = chunks(np.array([len(text) + 1 for text in texts]), SLICE_BYTES)
-        words, bounds = zip(*(_cut_into_words(texts[some]) for some in slices))
-        words = pa.chunked_array(words).unify_dictionaries().chunks
-        word_ids, sizes = self._encode_each(words[0].dictionary)
-        starts = bounds_of(sizes)
-
-        ids, counts = [], []
-        for of_slice, edges in zip(words, bounds):
-            used = of_slice.indices.to_numpy()
-            ids.append(word_ids[ranges(starts[used], sizes[used])[1]])
-            counts.append(group_sums(sizes[used], edges))
-        return np.concatenate(ids), np.concatenate(counts)
-
-    def _encode_each(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            joined = b" ".join(words[first : first + _WORDS_PER_CALL].to_numpy(False))
-            some = joined.decode(errors="replace").split(" ")
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(sizes)
-
-
-def _cut_into_words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    spaced = pa.array([_TRAILING_STOP.sub(rb" \g<0>", text) for text in texts], pa.binary())
-    words = pc.ascii_split_whitespace(spaced.view(pa.string()))
-    return words.flatten().view(pa.binary()).dictionary_encode(), words.offsets.to_numpy().copy()
+        words = _cut_into_words(texts)
+        hashes = words.hashes() | 1
+        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int32)]
+        for some in chunks(np.ones(len(hashes), int), self._max_words // 8):
+            if self._n_words >= self._max_words or self._n_ids >= 8 * self._max_words:
+                self._forget()
+            slots = self._claim_slots(hashes[some])
+            unknown = np.flatnonzero(self._spans[slots, 0] < 0)
+            new_slots, first = np.unique(slots[unknown], return_index=True)
+            new = some.start + unknown[first]
+            spelled = map(slice, words.starts[new].tolist(), words.ends[new].tolist())
+            self._learn(new_slots, [words.data[span].decode(errors="replace") for span in spelled])
+            start, size = self._spans.take(slots, axis=0).T
+            ids.append(self._ids[ranges(start, size)[1]])
+            sizes.append(size)
+        return np.concatenate(ids), group_sums(np.concatenate(sizes), words.bounds)
+
+    def _forget(self) -> None:
+        """Start an empty hash table: per slot a word's hash, and the start and size of its ids."""
+        self._hashes = np.zeros(2 * self._max_words + 1, np.uint64)
+        self._spans = np.full((len(self._hashes), 2), -1, np.int32)
+        self._ids = np.empty(0, np.uint32)
+        self._n_words = self._n_ids = 0
+
+    def _claim_slots(self, hashes: np.ndarray) -> np.ndarray:
+        slots, searching = (hashes % len(self._hashes)).view(np.int64), np.arange(len(hashes))
+        while len(searching := searching[self._hashes[slots[searching]] != hashes[searching]]):
+            is_free = self._hashes[slots[searching]] == 0
+            self._hashes[slots[searching[is_free]]] = hashes[searching[is_free]]
+            slots[searching] = (slots[searching] + ~is_free) % len(self._hashes)
+        return slots
+
+    def _learn(self, slots: np.ndarray, words: list[str]) -> None:
+        # A word of plain letters is one piece, and can skip the costly steps before the model.
+        letters, model = frozenset(map(chr, self._spellings)), self._tokenizer.model
+        ids = [
+            [token.id for token in model.tokenize(word.translate(self._spellings))]
+            if letters.issuperset(word)
+            else self._tokenizer.encode(word, add_special_tokens=False).ids
+            for word in words
+        ]
+        sizes = list(map(len, ids))
+        bounds = self._n_ids + bounds_of(sizes)
+        if bounds[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, bounds[-1] * 3 // 2)
+        self._ids[bounds[0] : bounds[-1]] = list(chain.from_iterable(ids))
+        self._spans[slots] = np.column_stack([bounds[:-1], sizes])
+        self._n_words, self._n_ids = self._n_words + len(words), bounds[-1]
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model gets to see each letter that never ends a piece, by code point."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS))):
+        normal = tokenizer.normalizer.normalize_str(f"{letter} a{letter}{letter}a")
+        alone, *among = (piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        if among == [f"a{alone}{alone}a"]:
+            spellings[ord(letter)] = alone
+    return spellings
+
+
+def _cut_into_words(texts: Sequence[bytes]) -> Words:
+    words = split_words(texts)
+    codes = np.frombuffer(words.data, np.uint8)
+    stops = np.flatnonzero(_IS_STOP.take(codes))
+    cuts = stops[_IS_LETTER[codes[stops - 1]]]
+    starts, ends = (np.sort(np.append(at, cuts), stable=True) for at in (words.starts, words.ends))
+    return replace(words, starts=starts, ends=ends, bounds=np.searchsorted(starts, words.offsets))

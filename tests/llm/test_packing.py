@@ -27,7 +27,7 @@ def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_ids_are_those_of_encoding_each_whole_text(name):
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
-    plain, fast = Tokenizer.from_str(definition), WordTokenizer(definition)
+    plain, fast = Tokenizer.from_str(definition), WordTokenizer(definition, max_words=64)
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
@@ -37,6 +37,8 @@ def test_ids_are_those_of_encoding_each_whole_text(name):
         assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
     check()
+    alphabets = " ".join(f"{c} J{c}s {c}Σ{c}. {c * 2}" for c in map(chr, range(0x600)))
+    assert fast.encode([alphabets.encode()])[0].tolist() == plain.encode(alphabets).ids
     assert fast.by_word == (name == TOKENIZER_FILE)
 
 
