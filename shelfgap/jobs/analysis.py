@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfgap.columns import KEY
 from shelfgap.operators.coverage import (
+    COVERAGE_COUNTS,
     gap_details,
     key_coverage,
     priority_order,
-    summarise_coverage,
+    with_coverage_percentage,
 )
 from shelfgap.sources.csv_files import table_or_csv
 from shelfgap.sources.exports import write_csv
+from shelfgap.sources.tables import small_table
 from shelfgap.sources.workspace import materialise
 
 
@@ -38,7 +41,9 @@ def run_analysis(
     the gaps and the report together.
     """
     catalog = table_or_csv(spark, catalog)
-    coverage = materialise(key_coverage(table_or_csv(spark, listings), catalog, keys), "coverage")
+    coverage, tally = key_coverage(table_or_csv(spark, listings), catalog, keys), Observation()
+    coverage = materialise(coverage.observe(tally, *map(F.expr, COVERAGE_COUNTS)), "coverage")
+    counts = small_table(spark, [tally.get.values()], ", ".join(f"{n} bigint" for n in tally.get))
     gaps = gap_details(coverage.where("NOT covered").drop("covered"), catalog, keys)
     write_csv(gaps.orderBy(priority_order(gaps)).drop("frequency"), f"{out_dir}/gaps")
-    return Analysis(gaps, summarise_coverage(coverage))
+    return Analysis(gaps, with_coverage_percentage(counts))

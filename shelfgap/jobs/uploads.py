@@ -13,7 +13,7 @@ from shelfgap.operators.uploads import (
     upload_changes,
 )
 from shelfgap.sources.exports import write_csv
-from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.stored import KeyedTable
 from shelfgap.sources.workspace import materialise
 
 
@@ -40,10 +40,11 @@ class UploadedCatalog:
     """The stored records of each file name's current upload, and of the one before it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = StoredTable(
+        self._versions = KeyedTable(
             spark,
             path,
             f"file_name string, file_id bigint, uploaded_at timestamp_ntz, records {RECORDS_TYPE}",
+            key=["file_name"],
             merge=lambda rows: newest_uploads(rows, 2).dropDuplicates(["file_name", "file_id"]),
         )
 

@@ -18,6 +18,12 @@ from shelfgap.operators.skew import salted_join
 # The reason printed beside every gap: "absent".
 REASON = "отсутствует"
 
+COVERAGE_COUNTS = [
+    "count(*) AS total_combinations",
+    "count_if(covered) AS covered_combinations",
+    "count_if(NOT covered) AS missing_combinations",
+]
+
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """The keys that occur in a catalog or among listings."""
@@ -71,11 +77,11 @@ def coverage_report(
 
 def summarise_coverage(coverage: DataFrame) -> DataFrame:
     """The one-row report from the result of :func:`key_coverage`."""
-    counts = coverage.selectExpr(
-        "count(*) AS total_combinations",
-        "count_if(covered) AS covered_combinations",
-        "count_if(NOT covered) AS missing_combinations",
-    )
+    return with_coverage_percentage(coverage.selectExpr(*COVERAGE_COUNTS))
+
+
+def with_coverage_percentage(counts: DataFrame) -> DataFrame:
+    """Complete a row of the ``COVERAGE_COUNTS`` to the report."""
     share = percentage("covered_combinations", "total_combinations")
     return counts.withColumn("coverage_percentage", hundredths(share))
 

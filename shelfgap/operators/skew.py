@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.columns import quoted
@@ -69,6 +69,14 @@ def _hash(group: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, group))})"
 
 
+def _count(rows: DataFrame) -> int:
+    """``rows.count()`` without its shuffle, which costs a small table as much as the scan."""
+    tally = Observation()
+    counted = rows.selectExpr("1").observe(tally, F.expr("count(*) AS n"))
+    counted.write.save(format="noop", mode="append")
+    return tally.get["n"]
+
+
 def find_hot_groups(
     rows: DataFrame,
     group: Sequence[str],
@@ -83,7 +91,7 @@ def find_hot_groups(
     splitting titles into words, pass that step as ``expanded_by`` to run it on the sample alone.
     Where each row of a hot group makes about ``fan_out`` rows of work, slices are that much finer.
     """
-    n_rows = rows.count()
+    n_rows = _count(rows)
     n_slices = min(n_rows * fan_out // slice_rows(rows.sparkSession), n_rows, _MAX_SLICES)
     if n_slices <= _MIN_SLICES:
         return None
@@ -93,7 +101,7 @@ def find_hot_groups(
         # Thinned evenly to its bound, so that every part of the table keeps its share.
         sample = expanded_by(sample)
         bound = _MAX_SLICES * per_slice
-        sample = sample.sample(bound / max(sample.count(), bound), seed=2)
+        sample = sample.sample(bound / max(_count(sample), bound), seed=2)
     cuts = (
         sample.select(sort_position(group, order).alias("position"))
         .selectExpr("sort_array(collect_list(position)) AS sample")
