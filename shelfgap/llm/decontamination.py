@@ -77,7 +77,8 @@ def find_leaks(
 
     ``items`` has ``(item_id, question, answer)``. ``leaks`` is a sorted array of ``(item_id, bm25,
     question_overlap, answer_overlap)``, empty for a clean, null or empty text. A null question or
-    answer is empty, and repeated items count once. Each document row is judged by its own text.
+    answer is empty, and repeated items count once. Each document row is judged by its own whole
+    text, whatever its id and other columns, and an empty table gives no rows.
 
     One index holds about ``index_bytes`` of items. Each further index costs one more scan of the
     documents, whose findings are joined back.

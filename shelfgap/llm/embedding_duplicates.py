@@ -50,7 +50,7 @@ def embedding_duplicate_groups(
     A row links with nothing if its label is null, or if its vector is null, empty or zero or has a
     null or non-finite component. Repeated rows link with each other. ``component_id`` is the
     smallest id that links lead to, null only if all of those are, and ``kept`` says it is the
-    row's.
+    row's. Other columns are ignored, and an empty table gives no rows.
     """
     require_columns(embeddings, ["vec_id", "embedding", "label"], "embeddings")
     if not (0 < min_cosine < 1 and 0 < recall < 1):

@@ -82,7 +82,8 @@ def identify_language(
 
     The score estimates the share of the text's n-grams that are typical of that language. A tie
     goes to the first language by name. A text that is null or has no letter is ``und`` with score
-    0, and so is every text if no language was learned.
+    0, and so is every text if no language was learned. Being a column, it treats repeated rows
+    alike, needs no shuffle and clashes with no name.
     """
     shared = spark.sparkContext.broadcast(vars(filters))
 

@@ -64,7 +64,8 @@ def pack_documents(
     A document is its token ids and then ``end_id``; a null or empty text is that id alone. ``ids``
     are little-endian unsigned 32-bit numbers. ``pieces`` tell for each part of a sequence its
     ``doc_id``, ``start`` and ``length`` within the ``doc_tokens`` of that document, and ``offset``
-    within the sequence. Every row is packed, whether or not its id is null or repeated.
+    within the sequence. Every row is packed, however long, whether or not its id is null or
+    repeated. Other columns are ignored, and an empty table gives no sequences.
 
     Sequences are exactly as long as their tier, except the last of each pool of about
     ``pool_size`` documents. Sequence ids are unique but not consecutive. They are reproducible,

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.columns import literal, require_columns
+from shelfgap.operators.ordered import OrderedGroups, rows_before
+from shelfgap.operators.skew import small_lookup_join
+from shelfgap.sources.workspace import materialise
 
 SIDES = ("chosen", "rejected")
 _PART = ["conv_id", "part"]
@@ -35,22 +38,24 @@ def format_preferences(
     completion, and ``<side>_mask`` lists the ranges of characters there that carry loss. ``usable``
     says that both completions have some, which they do not if the sides are equal or one is absent.
 
-    A pair is one row, with ``part`` 0. Only turn numbers from ``turns_per_part`` on continue in
-    further rows, whose texts join up in ``part`` order, so no conversation has to fit in one task.
+    A pair is one row, with ``part`` 0. Only one with more than ``turns_per_part`` different turns
+    continues in further rows, whose texts join up in ``part`` order, so no conversation has to fit
+    in one task. Texts of any length stay whole.
 
     A null text is empty, a null role is ``unknown`` and a null turn comes first. Repeated rows
     count once; different rows with one turn number are ordered by role, then by a hash. A row
-    without a ``conv_id`` or a valid ``side`` belongs to no pair. Other columns are ignored.
+    without a ``conv_id`` or a valid ``side`` belongs to no pair. Other columns are ignored, and an
+    empty table gives no rows.
     """
     require_columns(turns, ["conv_id", "side", "turn", "role", "text"], "turns")
     messages = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES)).selectExpr(
         "conv_id",
-        f"greatest(turn, 0) DIV {turns_per_part} AS part",
         "side",
         "turn",
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
     )
+    messages = _cut_into_parts(messages.withColumn("draw", F.xxhash64("text")), turns_per_part)
     trained = f"message -> message.role = {literal(template.trained_role)}"
     return (
         _gather_sides(messages, "text")
@@ -67,9 +72,21 @@ def format_preferences(
     )
 
 
+def _cut_into_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``. Ranks are worked out on hashes; only those past the first part join back."""
+    order = ["turn", "role", "draw"]
+    keyed = messages.withColumn("message_key", F.xxhash64(*order))
+    once = keyed.select("conv_id", "message_key", *order).distinct()
+    ranked = OrderedGroups(["conv_id"], order, keyed).with_columns(once, rank=rows_before())
+    later = ranked.selectExpr("conv_id", "message_key", f"rank DIV {turns_per_part} AS part")
+    later = materialise(later.where("part > 0"), "later-turns")
+    placed = small_lookup_join(keyed, later, ["conv_id", "message_key"], "left", salt_by=["side"])
+    return placed.fillna(0, ["part"])
+
+
 def _gather_sides(messages: DataFrame, content: str) -> DataFrame:
     """Per part, the sorted messages of each side, with ``content`` standing for their text."""
-    message = f"struct(turn, role, xxhash64(text) AS draw, {content} AS text)"
+    message = f"struct(turn, role, draw, {content} AS text)"
     return messages.groupBy(*_PART).agg(
         *[
             F.expr(f"sort_array(collect_set(if(side = '{side}', {message}, NULL)))").alias(side)

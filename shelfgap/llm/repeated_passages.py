@@ -66,7 +66,7 @@ def cut_repeated_passages(
     one document and those in repeated rows included. There is one row per input row: ``row``, the
     input as a struct; ``text``, what is left, with its own white space; ``n_words``; ``n_removed``;
     and ``spans``, the removed ranges of words. A null text stays null and has no words. Ids may be
-    null or repeated.
+    null or repeated, texts of any length are read whole, and an empty table gives no rows.
 
     An anchor with more than ``crowded`` stretches is spread over the shards window by window. That
     balances the work and never changes the result.

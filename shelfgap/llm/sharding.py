@@ -51,7 +51,7 @@ def assign_shards(
     Shards differ by at most one row. The result depends only on the ``identity`` columns and the
     ``seed``, not on the order or partitioning of the input. Nulls are ordinary values. Rows with
     equal identity each get a slot, but may swap them between runs. Input columns named ``shard`` or
-    ``slot`` are replaced.
+    ``slot`` are replaced. An empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")

@@ -75,3 +75,11 @@ def test_tied_turns_are_all_kept_in_one_order_and_no_rows_give_no_pairs(spark):
 
     assert (row.n_prompt_turns, row.chosen, row.rejected, row.usable) == (3, "", "", False)
     assert format_preferences(turns(spark, [])).count() == 0
+
+
+def test_one_id_with_most_rows_is_cut_into_bounded_parts(spark, as_if_huge):
+    rows = [(1, side, n % 2, "user", f"t{n}") for side in SIDES for n in range(200)]
+
+    parts = format_preferences(turns(spark, rows), turns_per_part=50).collect()
+
+    assert sorted((row.part, row.n_prompt_turns) for row in parts) == [(n, 50) for n in range(4)]
