@@ -18,8 +18,8 @@ from shelfgap.operators.skew import salted_join
 from shelfgap.sources.workspace import materialise
 
 # A signature has as many tokens as it can, up to this width, while a title needs no more than so
-# many signatures for each of its tokens. A typical title has a dozen in all.
-_MAX_WIDTH = 4
+# many signatures for each of its tokens. A typical title has a few dozen in all.
+_MAX_WIDTH = 6
 _SIGNATURES_PER_TOKEN = 16
 
 # Listings with the same signature, size and number of tokens from there on.
