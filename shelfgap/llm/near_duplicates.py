@@ -46,7 +46,8 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the row's
     own. A text that is null or has no words links with nothing. Every row is judged by its own
     text, so a repeated row is repeated in the result. A null id is never the smallest, unless its
-    group has no other.
+    group has no other. Texts of any length count whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     groups = _group_rows(keyed(documents), minhash, block_size)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
@@ -117,22 +118,23 @@ def _sketch(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.
 def _link_nodes(nodes: DataFrame, rows: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     """The connected components of the nodes that are similar to another one."""
     entries = nodes.selectExpr("explode(bands) AS bucket", "node")
-    members = materialise(shared_buckets(entries), "candidates")
+    followers = shared_buckets(entries).where("node <> pivot")
+    stars = materialise(followers.selectExpr("node", "pivot AS other").distinct(), "stars")
+    candidates = stars.selectExpr("explode(array(node, other)) AS node").distinct()
     # The corpus is shuffled once, for the texts of the candidates; all later steps read those.
     details = (
-        nodes.join(members, "node", "left_semi")
+        nodes.join(candidates, "node", "left_semi")
         .join(rows.select(*ROW_KEY, "row.text").dropDuplicates(ROW_KEY), ROW_KEY)
         .select("node", "first_id", "n_shingles", "signature", "text")
     )
     details = materialise(details, "candidate-texts")
 
-    followers = members.where("node <> pivot")
-    stars = materialise(followers.selectExpr("node", "pivot AS other").distinct(), "stars")
     links = materialise(_confirm(stars, details, minhash), "links")
     components = connected_components(links)
 
-    grouped = followers.join(components, "node", "left").selectExpr(
-        "bucket", "node", "coalesce(component, node) AS group"
+    # Buckets with the same pivot hold much the same nodes, so they are compared as one.
+    grouped = stars.join(components, "node", "left").selectExpr(
+        "other AS bucket", "node", "coalesce(component, node) AS group"
     )
     blocks, n_open = materialise_counted(open_blocks(grouped, block_size), "blocks")
     if not n_open:
