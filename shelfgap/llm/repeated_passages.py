@@ -43,6 +43,7 @@ from shelfgap.sources.workspace import materialise
 # An automaton searches the children of a state one by one, so small shards are the fastest.
 _SHARD_BYTES = 128 * 1024
 _PLACES_IN_MEMORY = 100_000
+_PIECES_PER_CONVOY = 256
 # The words of a shard are spelled as the code points from here on, past the surrogates.
 _FIRST_SYMBOL = 0xE000
 _MAX_WORDS_PER_ANCHOR = 500_000
@@ -187,21 +188,24 @@ def _match_phrases(suspects: DataFrame, window: int) -> DataFrame:
 def _route_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Send each distinct piece of text once, with all the places where this task found it.
 
-    A piece found twice is known to recur, so any shard can locate it and its places are scattered.
-    Its own shard only hears of it once, which keeps a passage in a third of all rows from piling
-    up.
+    A piece found twice is known to recur, so any shard can locate it. Such pieces go to arbitrary
+    shards in convoys of neighbours, whose matches unite there. A piece's own shard only hears of it
+    once, which keeps a passage in a third of all rows from piling up.
     """
     places, announced = defaultdict(list), set()
 
     def send() -> pa.RecordBatch:
-        rows = []
+        rows, convoy, n_confirmed = [], 0, 0
         if len(announced) > _PLACES_IN_MEMORY:
             announced.clear()
         for piece, found in places.items():
             if len(found) == 1 and piece not in announced:
                 rows.append((*piece, False, found))
                 continue
-            rows.append((hash(found[0]), piece[1], True, list(set(found))))
+            if n_confirmed % _PIECES_PER_CONVOY == 0:
+                convoy = hash(found[0])
+            n_confirmed += 1
+            rows.append((convoy, piece[1], True, list(set(found))))
             if piece not in announced:
                 rows.append((*piece, True, []))
                 announced.add(piece)
@@ -287,10 +291,21 @@ def _recurring_phrases(
 
 
 def _in_documents(places: pa.ListArray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """Turn matches within pieces into matches at all the places of those pieces."""
-    doc_key, text_key, offset = places.flatten().flatten()
+    """Turn matches within pieces into united matches at all the places of those pieces."""
+    *key, offset = (field.to_numpy() for field in places.flatten().flatten())
     start, end = (np.repeat(at, pc.list_value_length(places)) + offset for at in (start, end))
-    return pa.record_batch({"doc_key": doc_key, "text_key": text_key, "match": start << 32 | end})
+    start, end, *key = _unite(start, end, *key)
+    return pa.record_batch([*key, start << 32 | end], [*ROW_KEY, "match"])
+
+
+def _unite(start: np.ndarray, end: np.ndarray, *owner: np.ndarray) -> list[np.ndarray]:
+    """The same columns, sorted, with the ranges of an owner made one where they touch."""
+    by_start = np.lexsort([start, *owner])
+    start, end = start[by_start], end[np.lexsort([end, *owner])]
+    owner = [column[by_start] for column in owner]
+    opens = run_starts(*owner)
+    opens[1:] |= start[1:] > end[:-1]
+    return [start[opens], end[np.roll(opens, -1)], *(column[opens] for column in owner)]
 
 
 def _cut_matches(texts: list[bytes], matches: pa.ListArray) -> pa.StructArray:
@@ -298,11 +313,8 @@ def _cut_matches(texts: list[bytes], matches: pa.ListArray) -> pa.StructArray:
     words = split_words(texts)
     text = np.repeat(np.arange(len(texts)), pc.list_value_length(matches).fill_null(0))
     within = matches.flatten().to_numpy()
-    start = np.sort(words.bounds[text] + (within >> 32))
-    end = np.sort(words.bounds[text] + (within & 0xFFFFFFFF))
-    opens = run_starts(text)
-    opens[1:] |= start[1:] > end[:-1]
-    text, start, end = text[opens], start[opens], end[np.roll(opens, -1)]
+    start, end = words.bounds[text] + np.stack([within >> 32, within & 0xFFFFFFFF])
+    start, end, text = _unite(start, end, text)
 
     # A span takes the white space after it along.
     next_word = np.append(words.starts, len(words.data))[end]
