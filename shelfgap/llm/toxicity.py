@@ -26,7 +26,13 @@ _STEM_BYTES = (4, 6)
 # A slice has fewer than 2**20 texts, so the text's number fits above this much of a term's hash.
 _TERM_BITS = 43
 _SCREEN_CELLS = 2**18
-_MIN_Z_SCORE = 4
+# Uses count half in a text of this many words, since a long text may have a term by chance.
+_HALVING_WORDS = 200
+# As evidence for a term, one text counts for no more than this many uses.
+_MAX_USES = 4
+# Every term starts with this many uses that tell nothing, which a coincidence cannot outweigh.
+_NEUTRAL_USES = 3
+_MIN_Z_SCORE = 2.5
 _STEPS = 300
 _LEARNING_RATE = 0.1
 _L1_PENALTY, _L2_PENALTY = 1e-4, 5e-4
@@ -162,21 +168,34 @@ def _describe(texts: list[bytes]) -> pa.StructArray:
 
 
 def _features(n_words: np.ndarray, text: np.ndarray, term: np.ndarray, n: np.ndarray) -> Features:
-    """Further uses count less, as do uses in a long text, where a term may turn up by chance."""
-    return Features(len(n_words), text, term, np.sqrt(n / (1 + n_words[text] / 200)))
+    """Further uses of a term in one text count less than the first."""
+    return Features(len(n_words), text, term, np.sqrt(_discounted(n, n_words[text])))
+
+
+def _discounted(n_uses, n_words):
+    """Uses weighed by the length of their text; for arrays or columns."""
+    return n_uses / (1 + n_words / _HALVING_WORDS)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose share of the confirmed texts is most surely above that of the unlabelled."""
+    """The terms that the confirmed texts most surely use more often than the unlabelled ones.
+
+    Uses are counted, not texts. A language with a handful of confirmed texts then yields the stems
+    that they keep using, and not the many rare words that two long ones happen to share.
+    """
     (share,) = examples.selectExpr("avg(int(confirmed))").first()
     if share in (None, 0, 1):
         return np.empty(0, np.int64)
-    n_texts, n_confirmed = F.count("*"), F.count_if("confirmed")
-    z_score = (n_confirmed - n_texts * share) / F.sqrt(n_texts * share * (1 - share))
+    # Decimals add up exactly, so the choice does not depend on the order in which tasks finish.
+    uses = F.least(_discounted(F.col("n"), F.col("n_words")), F.lit(_MAX_USES)).cast("decimal(7,6)")
+    in_all = F.sum(uses).cast("double")
+    in_confirmed = F.sum(F.when(F.col("confirmed"), uses)).cast("double")
+    deviation = F.sqrt((in_all + _NEUTRAL_USES) * share * (1 - share))
+    z_score = (in_confirmed - in_all * share) / deviation
     best = (
-        examples.selectExpr("confirmed", "explode(about.uses.term) AS term")
+        examples.selectExpr("confirmed", "about.n_words", "inline(about.uses)")
         .groupBy("term")
-        .agg(F.when(n_confirmed > 1, z_score).alias("z"))
+        .agg(F.when(F.count_if("confirmed") > 1, z_score).alias("z"))
         .where(F.col("z") > _MIN_Z_SCORE)
         .orderBy(F.desc("z"), "term")
         .limit(max_terms)
