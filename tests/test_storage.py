@@ -114,6 +114,38 @@ def test_replay_after_compaction_still_gets_its_own_rows(spark, out_dir):
     assert names.superseded() == []
 
 
+def test_many_additions_are_united_into_few_folders(spark, out_dir):
+    def part(n: int):
+        return spark.range(1, numPartitions=1).selectExpr(f"{n} AS n", f"{n % 2} AS week")
+
+    numbers = StoredTable(spark, out_dir, "n int, week int", partition_by=["week"], fan_in=3)
+    for n in range(13):
+        numbers.add(part(n), n)
+        for folder in numbers.superseded():
+            Path(folder.removeprefix("file:"), "_SUCCESS").unlink()
+
+    # Nine additions, three, and the last one.
+    assert len(numbers.folders()) == 3
+    assert bag(numbers.add(part(12), 12)) == bag([(12, 0)])
+    assert bag(numbers.read()) == bag((n, n % 2) for n in range(13))
+    assert bag(numbers.read(before=12)) == bag((n, n % 2) for n in range(12))
+
+
+def test_addition_that_fails_after_uniting_can_be_made_again(spark, out_dir):
+    names = StoredTable(spark, out_dir, "name string", fan_in=2)
+    for name in "ab":
+        names.add(one(spark, name))
+
+    with pytest.raises(Exception, match="stop"):
+        names.add(spark.range(1).selectExpr("string(raise_error('stop')) AS name"))
+    assert bag(names.read()) == bag("ab")
+    names.add(one(spark, "c"))
+
+    assert len(names.folders()) == 2
+    assert bag(names.read()) == bag("abc")
+    assert bag(names.read(before=1)) == bag("a")
+
+
 def test_earlier_output_outlives_a_failed_write_and_is_kept_when_replaced(spark, tmp_path, out_dir):
     write_csv(one(spark, "first"), out_dir)
 
