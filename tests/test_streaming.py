@@ -16,7 +16,7 @@ from shelfgap.columns import KEY
 from shelfgap.plans import streams, streams_sql
 from shelfgap.sources.stored import PartedTable
 from shelfgap.sources.tables import SCHEMAS, stream_table
-from shelfgap.streaming.deliveries import Ledger, follow
+from shelfgap.streaming.deliveries import Ledger, follow, start
 from shelfgap.streaming.lookups import CacheEnrichment, LookupHealth, ReplyMatcher
 from shelfgap.streaming.pages import GapWatch, append_listings
 from shelfgap.streaming.sightings import CoveredKeys, CurrentListings, DailyCounts, ListingSpells
@@ -211,3 +211,21 @@ def test_job_can_keep_running(spark, tmp_path, out_dir):
         query.stop()
 
     assert bag(job.ads.read().select("ad_id")) == bag([("1",), ("2",)])
+
+
+def test_long_stream_drops_copies_across_united_parts(spark, tmp_path, out_dir):
+    inbox, schema = str(tmp_path / "inbox"), "id bigint, seen_at timestamp_ntz"
+    seen_at = "TIMESTAMP_NTZ '2025-01-06' + make_dt_interval(int(id)) AS seen_at"
+    # One file per delivery: a new row, and a copy of the first one.
+    files = spark.range(18, numPartitions=18).selectExpr("explode(array(id, 0)) AS id")
+    files.selectExpr("id", seen_at).write.parquet(inbox)
+    ledger = Ledger(spark, f"{out_dir}/ledger", schema, identity=["id"], time="seen_at")
+
+    def admit(delivery, number):
+        ledger.admit(delivery, number)
+
+    arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    start(arriving.writeStream.foreachBatch(admit), out_dir)
+
+    assert bag(ledger.read().select("id")) == bag((n,) for n in range(18))
+    assert len(ledger.table.folders()) == 3
