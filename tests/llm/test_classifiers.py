@@ -1,5 +1,6 @@
 """Quality, toxicity and language on held-out texts. The junk and the insults are made up."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -100,6 +101,25 @@ def test_toxicity_is_learned_when_most_toxic_texts_are_unlabelled(spark):
     assert scores[-1] == scores[-2] == min(scores)
 
 
+def test_few_confirmed_texts_teach_their_stem_and_not_their_coincidences(spark):
+    chance = Random(11)
+
+    def text(n_words: int, toxic: bool) -> str:
+        insults = [f"zorb{ending}" for ending in words(chance, toxic * (3 + n_words // 100))]
+        return " ".join(words(chance, n_words) + insults)
+
+    # The confirmed texts are long, so that they share many rare words by chance.
+    texts = [text(1500 if n < 5 else 100, n < 40) for n in range(400)]
+    confirmed = small_table(spark, [(n,) for n in range(5)], "doc_id long")
+
+    model = fit_toxicity(documents(spark, enumerate(texts)), confirmed, prior=0.1)
+
+    without_insults = [re.sub(r" zorb\w+", "", toxic) for toxic in texts[:5]]
+    unseen = [*[text(400, n < 20) for n in range(60)], *without_insults]
+    scores = values(spark, unseen, toxicity_score(model))
+    assert [score >= 0.3 for score in scores] == [n < 20 for n in range(len(unseen))]
+
+
 def test_risk_on_clean_texts_is_not_driven_below_zero():
     # Each confirmed text has a term of its own, which a plain PU risk would learn by heart.
     confirmed = np.arange(500) < 100
