@@ -18,7 +18,7 @@ from shelfgap.jobs.exports import export_and_profile, export_json, export_wide_c
 from shelfgap.jobs.label_cache import LabelCache, enrich_with_cache
 from shelfgap.operators.call_log import lookup_stats, rate_violations, returned_fields
 from shelfgap.plans.enrichment import lookup_throttled
-from shelfgap.service.client import AuthenticationError
+from shelfgap.service.client import AuthenticationError, call_service, ready_requests
 from shelfgap.service.policy import CallPolicy
 from tests.support.services import NO_WAITS
 from tests.support.tables import (
@@ -220,6 +220,17 @@ def test_throttled_lookup_breaks_its_limit_without_pacing(spark, sample_dir, mon
     assert not all(call.within_rate for call in lookup_throttled(spark, sample_dir).collect())
 
 
+def test_senders_get_equal_shares_of_a_wave(spark, service):
+    answering = service.answering(policy=replace(NO_WAITS, senders=4))
+    wave = spark.range(64, numPartitions=1).selectExpr(
+        "id AS run_id", "0L AS batch_no", "array('a') AS titles", """'{"data":[]}' AS body"""
+    )
+
+    calls = call_service(ready_requests(wave, answering), answering)
+
+    assert bag(calls.groupBy("sender").count()) == bag((sender, 16) for sender in range(4))
+
+
 def test_each_wave_reads_only_its_own_files(spark):
     requests = spark.range(100).selectExpr("id AS run_id", "0L AS batch_no")
 
