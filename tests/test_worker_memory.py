@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfgap.jobs.enrichment import classify
-from shelfgap.plans import extraction
+from shelfgap.plans import extraction, streams
 from shelfgap.service.policy import CallPolicy
 from tests.support.tables import key, page, save_table, settings
 
@@ -78,3 +78,9 @@ def test_portion_size_of_the_session_is_kept_and_cuts_no_page(spark, bulky_dir,
     with settings(spark, {BATCH_BYTES: "50000b"}):
         assert extraction.card_audit(spark, bulky_dir).where("verdict = 'kept'").count() == n_pages
         assert spark.conf.get(BATCH_BYTES) == "50000b"
+
+
+def test_gap_watch_takes_pages_in_portions(spark, bulky_dir):
+    gaps = streams.stream_pages_to_gaps(spark, bulky_dir)
+
+    assert [gap.group0 for gap in gaps.collect()] == ["belts"]
