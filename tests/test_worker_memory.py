@@ -88,3 +88,9 @@ def test_gap_watch_takes_pages_in_portions(spark, bulky_dir):
 
 def test_sql_function_takes_pages_in_portions(spark, bulky_dir, n_pages):
     assert extraction.explode_cards(spark, bulky_dir).where("title = 'Pump'").count() == n_pages
+
+
+def test_listing_stream_takes_pages_in_portions(spark, bulky_dir, n_pages):
+    listings = streams.stream_extract_listings(spark, bulky_dir)
+
+    assert listings.where("title = 'Pump'").count() == n_pages
