@@ -94,3 +94,9 @@ def test_listing_stream_takes_pages_in_portions(spark, bulky_dir, n_pages):
     listings = streams.stream_extract_listings(spark, bulky_dir)
 
     assert listings.where("title = 'Pump'").count() == n_pages
+
+
+def test_scan_by_site_takes_pages_in_portions(spark, bulky_dir, n_pages):
+    (day,) = extraction.page_yield_monitor(spark, bulky_dir).collect()
+
+    assert (day.n_pages, day.n_listings, day.n_ads) == (n_pages, n_pages, 1)
