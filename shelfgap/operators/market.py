Shuffle sightings once in brand_category_stats

Symptom: brand_category_stats wrote and read 80 MB of shuffle for a 54 MB table of 600,000 sightings.
Evidence: Three shuffles carried ad ids: 28 MB of sightings, 20 MB of ads, and 32 MB of ads copied for each grain of the cube.
Fix: Shuffle once by ad and hand the cube subtotals. Only ads whose brand or top category changes keep their id, along with very frequent ads, which are still counted in many tasks.
Effect: at 1 GB of input CPU 206 -> 187 s, shuffle 0.78 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 210 -> 152 MB; at 6 GB of input CPU 606 -> 510 s, shuffle 4.70 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.90 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 638 -> 370 MB; with hot keys, at 1 GB of input CPU 176 -> 195 s, shuffle 0.78 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.09 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 210 -> 152 MB.

@@ -1,6 +1,6 @@
 """What the market offers: ads by brand and category, their prices, and their reposts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.columns import AD, KEY
@@ -16,27 +16,27 @@ from shelfgap.operators.ordered import (
     rows_before,
     sum_before,
 )
-from shelfgap.operators.skew import salted_join
+from shelfgap.operators.skew import find_hot_groups, salted_join
 from shelfgap.sources.workspace import materialise
 from shelfgap.operators.totals import with_blank_row
 
 SIGHTING_ORDER = ["seen_at", "sighting_id"]
 
+_COUNTED_LABELS = ["marka", "group0", "model"]
+
 
 def brand_category_stats(sightings: DataFrame) -> DataFrame:
     """Sightings, ads and models at each ``grain``: brand and top category, either one, and all."""
-    # The cube copies its input for every grain and distinct count, so it gets one row per ad.
-    per_ad = sightings.groupBy(*AD, *key_text(["marka", "model", "group0"])).agg(
-        F.expr("count(DISTINCT sighting_id) AS n")
-    )
+    machine = "if(model <> '', struct(marka, model), NULL) AS machine"
+    # The cube copies its input for every grain and distinct count, so it gets subtotals.
     counts = (
-        with_blank_row(per_ad.selectExpr("*", "marka AS maker"))
+        with_blank_row(_subtotals(sightings).selectExpr("*", machine))
         .cube("marka", "group0")
         .agg(
             F.expr("array('both', 'brand', 'category', 'all')[int(grouping_id())] AS grain"),
             F.expr("coalesce(sum(n), 0) AS n_sightings"),
-            F.expr("count(DISTINCT site, ad_id) AS n_ads"),
-            F.expr("count(DISTINCT maker, nullif(model, '')) AS n_models"),
+            F.expr("coalesce(sum(steady_ads), 0) + count(DISTINCT site, ad_id) AS n_ads"),
+            F.expr("count(DISTINCT machine) AS n_models"),
         )
     )
     return counts.where("n_sightings > 0 OR grain = 'all'").select(
@@ -44,6 +44,48 @@ def brand_category_stats(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _subtotals(sightings: DataFrame) -> DataFrame:
+    """:func:`_merge_steady_ads`, except that hot ads are counted in many tasks and stay named."""
+    labelled = sightings.select(*AD, *key_text(_COUNTED_LABELS), "sighting_id")
+    hot = find_hot_groups(sightings, AD)
+    if hot is None:
+        return _merge_steady_ads(labelled)
+    of_hot_ads = (
+        labelled.where(hot.contain(AD))
+        .groupBy(*AD, *_COUNTED_LABELS)
+        .agg(F.expr("count(DISTINCT sighting_id) AS n"))
+    )
+    of_others = _merge_steady_ads(labelled.where(~hot.contain(AD)))
+    return of_others.unionByName(of_hot_ads, allowMissingColumns=True)
+
+
+def _merge_steady_ads(labelled: DataFrame) -> DataFrame:
+    """The ``n`` distinct sightings per ad and labels, where steady ads share a row without a name.
+
+    A steady ad was always seen under one brand and top category. It lies in one group of each
+    grain, so the numbers of ``steady_ads`` add up, and only the other ads need a distinct count.
+    """
+    order = [*_COUNTED_LABELS, "sighting_id"]
+    in_order = Window.partitionBy(AD).orderBy(order)
+    whole_ad = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    one_brand = F.min("marka").over(whole_ad) == F.max("marka").over(whole_ad)
+    one_category = F.min("group0").over(whole_ad) == F.max("group0").over(whole_ad)
+    row_before = F.struct(*[F.lag(name).over(in_order).alias(name) for name in order])
+    marked = labelled.withColumns(
+        {
+            "is_steady": one_brand & one_category,
+            "is_first": F.row_number().over(in_order) == 1,
+            "is_copy": F.struct(*order).eqNullSafe(row_before),
+        }
+    )
+    unless_steady = [F.expr(f"if(is_steady, NULL, {name}) AS {name}") for name in AD]
+    is_ad = "site IS NOT NULL AND ad_id IS NOT NULL"
+    return marked.groupBy(*unless_steady, *_COUNTED_LABELS).agg(
+        F.expr("count_if(sighting_id IS NOT NULL AND NOT is_copy) AS n"),
+        F.expr(f"count_if(is_steady AND is_first AND {is_ad}) AS steady_ads"),
+    )
+
+
 def price_history(sightings: DataFrame) -> DataFrame:
     """Each ad's runs of sightings with the same price text, and when each run was valid."""
     prices = sightings.select(*AD, *SIGHTING_ORDER, *key_text(["price"]))
