@@ -6,8 +6,8 @@ tiers, and each training step gets sequences of one tier and similar cost (Yao e
 balance packing", 2025).
 
 Documents are dealt into pools by a hash, which mixes sources and makes the result independent of
-how the input is partitioned. Each pool is tokenised and packed in one go, so ids are never
-shuffled.
+how the input is partitioned. They travel to their pools as 16-bit ids if those take less room than
+the text, and are otherwise tokenised on arrival. The sequences are the same either way.
 """
 
 from bisect import bisect_right, insort
@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, ShortType
+from tokenizers import Tokenizer
 
 from shelfgap.columns import require_columns
 from shelfgap.llm.arrays import as_bytes, as_lists, bounds_of, text_batches
@@ -42,6 +44,8 @@ _SEQUENCE_SCHEMA = (
 # A pool of very long documents is packed in several parts of this much text.
 _TEXT_BYTES_IN_MEMORY = 16 * 2**20
 _SEQUENCES_PER_BATCH = 128
+# The beginnings of this many texts show how well the tokenizer suits the corpus.
+_PROBED_TEXTS, _PROBED_CHARACTERS = 200, 1000
 
 
 class Piece(NamedTuple):
@@ -74,9 +78,22 @@ def pack_documents(
     require_columns(documents, ["doc_id", "text"], "documents")
     ship_code_with_tasks()
     context = documents.sparkSession.sparkContext
-    shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
-    pack = partial(_pack_pools, shared=shared, end_id=end_id, tiers=sorted(tiers))
-    sequences = _deal_into_pools(documents, pool_size).mapInArrow(pack, _SEQUENCE_SCHEMA)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenise = partial(_tokenise, shared=context.broadcast({"definition": definition}))
+    pack = partial(_pack_pools, end_id=end_id, tiers=sorted(tiers))
+
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
+    n_pools = texts.count() // pool_size + 1
+    drawn = _with_draw(texts)
+    if _ids_are_smaller(texts, definition):
+        schema = drawn.drop("text").schema.add("text_bytes", "long")
+        schema = schema.add("ids", ArrayType(ShortType(), containsNull=False))
+        tokenised = drawn.mapInArrow(partial(tokenise, id_type=np.int16), schema)
+        sequences = _deal_into_pools(tokenised, n_pools).mapInArrow(pack, _SEQUENCE_SCHEMA)
+    else:
+        sequences = _deal_into_pools(drawn, n_pools).mapInArrow(
+            lambda batches: pack(tokenise(batches, id_type=np.uint32)), _SEQUENCE_SCHEMA
+        )
     return materialise(sequences, "sequences", compression="zstd")
 
 
@@ -133,53 +150,84 @@ def plan_sequences(
         yield tier, pieces
 
 
-def _deal_into_pools(documents: DataFrame, pool_size: int) -> DataFrame:
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
-    n_pools = texts.count() // pool_size + 1
+def _ids_are_smaller(texts: DataFrame, definition: str) -> bool:
+    """Whether all ids fit in 16 bits and, to judge by the first texts, take less room than text."""
+    tokenizer = Tokenizer.from_str(definition)
+    if max(tokenizer.get_vocab().values()) >= 2**16:
+        return False
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    starts = texts.selectExpr(f"left(string(text), {_PROBED_CHARACTERS}) AS text")
+    probe = [text for (text,) in starts.where("text <> ''").take(_PROBED_TEXTS)]
+    n_ids = sum(len(tokenizer.encode(text, add_special_tokens=False)) for text in probe)
+    return 2 * n_ids < sum(len(text.encode()) for text in probe)
+
+
+def _with_draw(texts: DataFrame) -> DataFrame:
     draw = F.xxhash64("doc_id", "text")
     if hot := find_hot_groups(texts, ["doc_id"]):
         spread = F.xxhash64(draw, F.spark_partition_id())
         draw = F.when(hot.contain(["doc_id"]), spread).otherwise(draw)
-    n_tasks = min(n_pools, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return texts.withColumn("draw", draw)
+
+
+def _deal_into_pools(drawn: DataFrame, n_pools: int) -> DataFrame:
+    n_tasks = min(n_pools, int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
-        texts.withColumn("draw", draw)
-        .withColumn("pool", F.pmod("draw", F.lit(n_pools)).cast("int"))
+        drawn.withColumn("pool", F.pmod("draw", F.lit(n_pools)).cast("int"))
         .repartitionById(n_tasks, "pool")
         .sortWithinPartitions("pool", "draw")
         .drop("draw")
     )
 
 
-def _pack_pools(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, tiers: Sequence[int]
+def _tokenise(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, id_type: type
 ) -> Iterator[pa.RecordBatch]:
+    """The same rows with ``text_bytes`` and token ``ids`` instead of their ``text``."""
     # A worker keeps its copy of a broadcast between tasks, and with it the words it has encoded.
     if "tokenizer" not in shared.value:
         shared.value["tokenizer"] = WordTokenizer(shared.value["definition"])
     tokenizer = shared.value["tokenizer"]
-    rows = (
-        row
-        for batch in text_batches(batches)
-        for row in zip(batch["pool"].tolist(), batch["doc_id"].tolist(), as_bytes(batch["text"]))
-    )
+    for batch in text_batches(batches):
+        texts = as_bytes(batch["text"])
+        ids, lengths = tokenizer.encode(texts)
+        yield (
+            batch.drop_columns("text")
+            .append_column("text_bytes", pa.array(map(len, texts), pa.int64()))
+            .append_column("ids", as_lists(ids.astype(id_type), bounds_of(lengths)))
+        )
+
+
+def _pack_pools(
+    batches: Iterator[pa.RecordBatch], end_id: int, tiers: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in _ended_rows(batch, end_id))
     for pool, members in groupby(rows, itemgetter(0)):
         sequence_ids = count(pool << 32)
         for part in _bounded_parts(members):
-            _, doc_ids, texts = zip(*part)
-            ids, lengths = tokenizer.encode(texts)
-            ids = np.insert(ids, np.cumsum(lengths), end_id)
-            of_document = np.split(ids, np.cumsum(lengths + 1))
-            plan = plan_sequences((lengths + 1).tolist(), tiers)
+            _, doc_ids, of_document, _ = zip(*part)
+            plan = plan_sequences([len(ids) for ids in of_document], tiers)
             for planned in batched(plan, _SEQUENCES_PER_BATCH):
                 yield _assemble(planned, sequence_ids, doc_ids, of_document)
 
 
+def _ended_rows(batch: pa.RecordBatch, end_id: int) -> Iterator[tuple]:
+    """``(pool, doc_id, ids, text_bytes)`` of each row, with ``end_id`` after its ids."""
+    # Spark has no unsigned numbers, so the upper half of the 16-bit ids travels as negative ones.
+    unsigned = np.dtype(f"uint{batch['ids'].type.value_type.bit_width}")
+    ids = (own.values.to_numpy().astype(unsigned) for own in batch["ids"])
+    ended = (np.append(own, np.uint32(end_id)) for own in ids)
+    pools, doc_ids, sizes = (batch[name].tolist() for name in ("pool", "doc_id", "text_bytes"))
+    return zip(pools, doc_ids, ended, sizes)
+
+
 def _bounded_parts(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
     part, size = [], 0
     for row in rows:
         part.append(row)
         # Even an empty text takes some room.
-        size += len(row[-1]) + 100
+        size += row[-1] + 100
         if size >= _TEXT_BYTES_IN_MEMORY:
             yield part
             part, size = [], 0

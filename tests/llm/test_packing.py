@@ -1,6 +1,7 @@
 """Packed sequences give back exactly the ids of their documents."""
 
 import os
+import re
 from collections import Counter, defaultdict
 from itertools import groupby
 from pathlib import Path
@@ -10,12 +11,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfgap.llm.packing import pack_documents, plan_sequences, step_groups
 from shelfgap.llm.queries import TOKENIZER_FILE
 from shelfgap.llm.tokens import WordTokenizer
 from tests.llm.corpus import documents, prose
+from tests.support.tables import physical_plan
 
 FRAGMENTS = [*"aBΣİé1.,!' \n\t\x0b\x1c\x85\xa0\u0301\u2003😀", "'s", "the", "<|endoftext|>"]
 
@@ -103,3 +105,68 @@ def test_copies_of_one_row_are_spread_over_pools(spark, as_if_huge):
 
     assert sum(len(sequence.pieces) for sequence in packed) == 400
     assert len(packed) > 3
+
+
+def numbers_tokenizer(path: Path, n_ids: int) -> str:
+    """A tokenizer whose words are the numbers of their own ids. The last is an added token."""
+    tokenizer = Tokenizer(models.WordLevel({str(n): n for n in range(n_ids - 1)}, unk_token="0"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.add_tokens([str(n_ids - 1)])
+    tokenizer.save(str(path))
+    return str(path)
+
+
+def contents(sequences) -> list[tuple[list[int], list[int | None]]]:
+    """The ids of each sequence in order, and the documents of its pieces."""
+    return [
+        (np.frombuffer(sequence.ids, "<u4").tolist(), [piece.doc_id for piece in sequence.pieces])
+        for sequence in sorted(sequences.collect())
+    ]
+
+
+@pytest.fixture(params=[True, False], ids=["as ids", "as text"])
+def either_route(request, monkeypatch) -> None:
+    monkeypatch.setattr("shelfgap.llm.packing._ids_are_smaller", lambda *_: request.param)
+
+
+@pytest.mark.parametrize("text, smaller", [("some plain words", "ids"), ("过滤器", "text")])
+def test_only_the_smaller_of_ids_and_text_is_shuffled(spark, monkeypatch, text, smaller):
+    monkeypatch.setattr("shelfgap.llm.packing.materialise", lambda rows, *_, **__: rows)
+    rows = documents(spark, [(1, None), (2, text)])
+
+    plan = physical_plan(pack_documents(rows, tokenizer_file(), 2))
+
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan)
+    assert re.findall(r"\b(ids|text)#", shuffled) == [smaller]
+
+
+@pytest.mark.parametrize("n_ids", [2**16, 2**16 + 1])
+def test_ids_at_the_limits_of_16_bits_arrive_unchanged(spark, tmp_path, n_ids):
+    ids, end_id = [0, 32_767, 32_768, 65_535, n_ids - 1], 2**32 - 1
+    rows = documents(spark, [(1, " ".join(map(str, ids)))])
+
+    packed = pack_documents(rows, numbers_tokenizer(tmp_path / "numbers.json", n_ids), end_id)
+
+    assert contents(packed) == [([*ids, end_id], [1])]
+
+
+def test_null_empty_and_repeated_rows_keep_their_places(spark, tmp_path, either_route):
+    rows = [(None, None), (1, None), (2, ""), (None, "5 6"), (3, "7"), (3, "7"), (3, "3 4 5 6 7")]
+    numbers = numbers_tokenizer(tmp_path / "numbers.json", 10)
+
+    packed = pack_documents(documents(spark, rows), numbers, 2, (4,), pool_size=4)
+
+    assert contents(packed) == [
+        ([3, 4, 5, 6], [3]),
+        ([5, 6, 2, 2], [None, None]),
+        ([7, 2, 2, 2], [3, 1, 2]),
+        ([7, 2, 7, 2], [3, 3]),
+    ]
+
+
+def test_pool_is_cut_into_parts_by_the_size_of_its_text(spark, tmp_path, either_route):
+    rows = documents(spark, [(1, "7" + " " * 2**23)] * 3)
+
+    packed = pack_documents(rows, numbers_tokenizer(tmp_path / "numbers.json", 10), 2)
+
+    assert contents(packed) == [([7, 2, 7, 2], [1, 1]), ([7, 2], [1])]
